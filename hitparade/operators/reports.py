@@ -24,6 +24,7 @@ from hitparade.operators import counts as C
 from hitparade.operators import stats as S
 from hitparade.operators.membership import term_hit_counts
 from hitparade.operators.ranking import rank_all, top_k
+from hitparade.plans.workspace import checkpointed
 
 REPORT_COLUMNS = ["section", "rank", "key", "n", "pct"]
 
@@ -142,3 +143,13 @@ def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
         "section", F.col("rank").cast("int").alias("rank"), "key",
         F.col("n").cast("bigint").alias("n"), "pct",
     )
+
+
+def chart_report(entries: DataFrame, k: int = 15, stop_words=STOP_WORDS) -> DataFrame:
+    """R1 to R7 (section, rank, key, n, pct) over any entries DataFrame.
+
+    The key statistics are aggregated in one pass and checkpointed, since all
+    seven sections read them.
+    """
+    stats = checkpointed(S.key_stats(entries.select("artist", "title", "flag")))
+    return chart_report_from_stats(stats, entries, k, stop_words)

@@ -21,10 +21,11 @@ from hitparade.operators import entries as E
 from hitparade.operators import lines as L
 from hitparade.operators import membership as M
 from hitparade.operators import reports as R
+from hitparade.operators import slots as SL
 from hitparade.operators import stats as S
 from hitparade.operators import tokens as T
 from hitparade.operators.ranking import rank_all, top_k_per_group
-from hitparade.plans.workspace import checkpointed, new_run_dir, write_table
+from hitparade.plans.workspace import new_run_dir, write_table
 from hitparade.sources.tables import (
     read_entries, read_lines, read_stop_terms, read_watch_terms,
 )
@@ -336,8 +337,7 @@ def quarantine(table: DataFrame) -> DataFrame:
 def report_from_entries(entries: DataFrame, out: str, k: int = 15,
                         stop_words=STOP_WORDS) -> DataFrame:
     """Compute R1 to R7 over entries with one aggregate pass and write them."""
-    stats = checkpointed(S.key_stats(entries.select("artist", "title", "flag")))
-    report = R.chart_report_from_stats(stats, entries, k, stop_words)
+    report = R.chart_report(entries, k, stop_words)
     return write_table(report.coalesce(1), out, sort_within=["section", "rank"])
 
 
@@ -346,3 +346,36 @@ def write_ranked(ranked: DataFrame, out: str) -> DataFrame:
     # rank_all leaves partition i holding ranks before those of partition i + 1,
     # so a sort inside each partition orders the files without another shuffle.
     return write_table(ranked, out, sort_within=["rank"])
+
+
+# ---------------------------------------------------------------- slots
+
+
+def entry_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rule, n: how many typed entries break each data rule."""
+    return SL.quality_check(read_entries(spark, data_dir))
+
+
+def latest_chart_positions(spark: SparkSession, data_dir: str, as_of=None,
+                           out_dir: str | None = None) -> DataFrame:
+    """The current chart: one row per slot, the latest delivered version winning.
+
+    Loads before ``as_of`` (default: halfway between the first and the last
+    load) build the current chart, which is written as a table; the loads from
+    ``as_of`` on are then merged into it and the new version is written
+    beside it. Returns the merged table.
+    """
+    entries = read_entries(spark, data_dir)
+    if as_of is None:
+        span = entries.agg(
+            ((F.unix_micros(F.min("loaded_at").cast("timestamp"))
+              + F.unix_micros(F.max("loaded_at").cast("timestamp"))) / 2).cast("long")
+        )
+        cutoff = F.timestamp_micros(span.scalar()).cast("timestamp_ntz")
+    else:
+        cutoff = F.lit(as_of).cast("timestamp_ntz")
+    out = out_dir or new_run_dir(spark, "latest_chart_positions")
+    first = write_table(SL.latest_per_slot(entries.where(F.col("loaded_at") < cutoff)),
+                        f"{out}/version=1")
+    later = entries.where(F.col("loaded_at") >= cutoff)
+    return write_table(SL.merge_latest(first, later), f"{out}/version=2")
