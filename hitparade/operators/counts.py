@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.text import STOP_WORDS, is_hit, is_stop_word, title_words
+from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, words
 from hitparade.operators.tokens import remove_stop_table
 
 
-def _tokens(entries: DataFrame) -> DataFrame:
-    return entries.select(F.explode(title_words("title")).alias("word"))
+def _tokens(entries: DataFrame, *keep: str) -> DataFrame:
+    # The cleaned title gets its own projection so the regular expression runs
+    # once per row; inside the generator it would run once per use.
+    cleaned = entries.select(*keep, clean("title").alias("_clean"))
+    return cleaned.select(*keep, F.explode(words("_clean")).alias("word"))
 
 
 def token_counts(entries: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def word_counts(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
 def word_counts_by(entries: DataFrame, group: str, stop_words=STOP_WORDS) -> DataFrame:
     """Occurrences of every non-stop title word within each value of ``group``."""
     return (
-        entries.select(group, F.explode(title_words("title")).alias("word"))
+        _tokens(entries, group)
         .where(~is_stop_word("word", stop_words))
         .groupBy(group, "word")
         .agg(F.count(F.lit(1)).alias("n"))

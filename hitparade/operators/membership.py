@@ -14,16 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.text import STOP_WORDS, is_hit, is_stop_word, member_words, title_words
+from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, member_title, words
 from hitparade.operators.counts import distinct_hit_titles, percent
 
 
 def held_words(entries: DataFrame) -> DataFrame:
     """One row per (entry, distinct member word): word, hit."""
-    return entries.select(
-        F.explode(F.array_distinct(member_words("title"))).alias("word"),
-        is_hit("flag").alias("hit"),
-    )
+    # The member title gets its own projection so its regular expressions run
+    # once per row rather than once per use inside the generator.
+    titled = entries.select(member_title("title").alias("_member"), is_hit("flag").alias("hit"))
+    return titled.select(F.explode(F.array_distinct(words("_member"))).alias("word"), "hit")
 
 
 def distinct_terms(terms: DataFrame) -> DataFrame:
@@ -80,15 +80,15 @@ def word_hit_stats(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     toward ``n_entries`` and, for a hit, ``n_hits``), so a single aggregate
     yields all three. Rows: every word of the word counts, i.e. with n > 0.
     """
-    hit = is_hit("flag").cast("long")
+    hit = F.col("hit")
     item = "struct<word:string,occ:bigint,held:bigint,held_hit:bigint>"
     occurrences = F.transform(
-        title_words("title"),
+        words("_clean"),
         lambda w: F.struct(w.alias("word"), F.lit(1).cast("bigint").alias("occ"),
                            F.lit(0).cast("bigint").alias("held"), F.lit(0).cast("bigint").alias("held_hit")),
     )
     holdings = F.transform(
-        F.array_distinct(member_words("title")),
+        F.array_distinct(words("_member")),
         lambda w: F.struct(w.alias("word"), F.lit(0).cast("bigint").alias("occ"),
                            F.lit(1).cast("bigint").alias("held"), hit.alias("held_hit")),
     )
@@ -96,8 +96,13 @@ def word_hit_stats(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
         F.coalesce(occurrences, F.array().cast(f"array<{item}>")),
         F.coalesce(holdings, F.array().cast(f"array<{item}>")),
     )
+    titled = entries.select(
+        clean("title").alias("_clean"),
+        member_title("title").alias("_member"),
+        is_hit("flag").cast("long").alias("hit"),
+    )
     return (
-        entries.select(F.explode(items).alias("i"))
+        titled.select(F.explode(items).alias("i"))
         .select("i.*")
         .where(~is_stop_word("word", stop_words))
         .groupBy("word")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.text import STOP_WORDS, is_stop_word, title_words
+from hitparade.functions.text import STOP_WORDS, clean, is_stop_word, words
 
 
 def tokenize_titles(entries: DataFrame, key: str = "entry_id") -> DataFrame:
@@ -13,8 +13,9 @@ def tokenize_titles(entries: DataFrame, key: str = "entry_id") -> DataFrame:
 
     A null title gives no rows; an empty title gives one empty token.
     """
-    return entries.select(
-        key, F.posexplode(title_words("title")).alias("pos0", "word")
+    cleaned = entries.select(key, clean("title").alias("_clean"))
+    return cleaned.select(
+        key, F.posexplode(words("_clean")).alias("pos0", "word")
     ).select(key, (F.col("pos0") + 1).cast("int").alias("pos"), "word")
 
 

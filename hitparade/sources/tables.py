@@ -25,14 +25,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is read by a single task. Such an input is redistributed
+    round-robin over all cores; a large input already has at least as many
+    splits as cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed chart entries: entry_id, chart slot, artist, title, flag, loaded_at."""
-    return read_table(spark, data_dir, "chart_entries").select(*ENTRY_COLUMNS)
+    return spread(read_table(spark, data_dir, "chart_entries").select(*ENTRY_COLUMNS))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered chart lines with their file, line number and arrival time."""
-    return read_table(spark, data_dir, "chart_lines").select(*LINE_COLUMNS)
+    return spread(read_table(spark, data_dir, "chart_lines").select(*LINE_COLUMNS))
 
 
 def read_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
