@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.grammar import OK
 from hitparade.functions.text import STOP_WORDS
+from hitparade.operators import classifier as H
+from hitparade.operators import components as G
 from hitparade.operators import counts as C
 from hitparade.operators import entries as E
 from hitparade.operators import lines as L
 from hitparade.operators import membership as M
 from hitparade.operators import reports as R
+from hitparade.operators import sketches as K
 from hitparade.operators import slots as SL
 from hitparade.operators import stats as S
 from hitparade.operators import tokens as T
@@ -379,3 +382,39 @@ def latest_chart_positions(spark: SparkSession, data_dir: str, as_of=None,
                         f"{out}/version=1")
     later = entries.where(F.col("loaded_at") >= cutoff)
     return write_table(SL.merge_latest(first, later), f"{out}/version=2")
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n_titles: distinct titles estimated with a HyperLogLog sketch."""
+    return K.approx_distinct_titles(read_entries(spark, data_dir))
+
+
+def approx_distinct_titles_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """artist, n_titles: each artist's distinct titles, estimated per artist."""
+    return K.approx_distinct_titles_per_artist(read_entries(spark, data_dir))
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n_tokens: distinct title tokens estimated with a HyperLogLog sketch."""
+    return K.approx_vocabulary_size(read_entries(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """word, n: the most frequent non-stop words from a frequent-items sketch."""
+    return K.approx_top_words(read_entries(spark, data_dir), k)
+
+
+# ---------------------------------------------------------------- graph and model
+
+
+def artist_title_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """artist, component, size: artist families linked through shared titles."""
+    return G.artist_components(read_entries(spark, data_dir))
+
+
+def hit_classifier_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """entry_id, p_hit: hit chance of entries from 2021 on, learned from earlier weeks."""
+    return H.hit_probabilities(read_entries(spark, data_dir))
