@@ -97,13 +97,15 @@ def ranked_word_counts(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return rank_all(C.word_counts(entries, stop_words), "word").select("word", "n", "rank")
 
 
-def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
+def chart_report_from_stats(stats: DataFrame, entries: DataFrame | None, k: int = 15,
                             stop_words=STOP_WORDS) -> DataFrame:
     """R1 to R7 as one table from :func:`hitparade.operators.stats.key_stats`.
 
     ``stats`` should be materialised (checkpointed or written) since every
-    section reads it. ``entries`` is read once more, for the membership counts
-    of R1's words; R1 is known by then, so that scan is narrowed to k words.
+    section reads it. When ``entries`` is given it is read once more, for the
+    membership counts of R1's words; R1 is known by then, so that scan is
+    narrowed to k words. Without ``entries`` the membership counts come from
+    the ``held`` rows of ``stats``.
     """
     tokens = S.of_kind(stats, S.TOKEN, "word")
     artists = S.of_kind(stats, S.ARTIST, "artist")
@@ -119,7 +121,18 @@ def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
     r6 = top_k(tokens.select("word", "n"), "word", k)
     r7 = top_k(titles.where(F.col("n_hits") > 0).select("title", F.col("n_hits").alias("n")), "title", k)
 
-    r1_held = _with_membership(entries, r1)
+    if entries is not None:
+        r1_held = _with_membership(entries, r1)
+    else:
+        held = S.of_kind(stats, S.HELD, "word").select(
+            "word", F.col("n").alias("n_entries"), "n_hits")
+        # R1 has at most k rows, so the membership rows it keeps are bounded too.
+        held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
+        r1_held = r1.join(F.broadcast(held_top), "word", "left").select(
+            "rank", "word", "n",
+            F.coalesce("n_entries", F.lit(0)).alias("n_entries"),
+            F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
+        )
     sections = [
         r1.select(F.lit("R1").alias("section"), "rank", F.col("word").alias("key"), "n",
                   F.lit(None).cast("double").alias("pct")),

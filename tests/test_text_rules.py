@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from hitparade.functions.text import clean, member_title, member_words, title_words
 
@@ -65,4 +64,3 @@ def test_member_title_drops_commas_then_trims(spark):
 def test_plans_stay_in_the_jvm(titles):
     plan = titles.select(title_words("title"), member_words("title"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
