@@ -2,17 +2,18 @@
 
 Features are the member words of the title plus one ``artist=<name>`` token,
 hashed into a fixed number of buckets, so the model has a fixed size however
-large the vocabulary and the artist list grow. A logistic regression is fitted
-on the entries of earlier chart weeks (MLlib trains it with distributed
-gradient aggregation) and scores the entries of later weeks; the model's
-coefficient vector is the only thing shipped to the executors.
+large the vocabulary and the artist list grow. A multinomial naive Bayes model
+is fitted on the entries of earlier chart weeks: training is a single
+aggregation pass over the training rows (per-class feature sums), so it costs
+one scan however large the history, and scoring ships only the fixed-size
+model to the executors.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ from hitparade.functions.text import member_title, words
 
 SPLIT_WEEK = _dt.date(2021, 1, 1)
 NUM_FEATURES = 1 << 18
-REG_PARAM = 0.01
-MAX_ITER = 25
+# Additive smoothing of the per-class feature counts.
+SMOOTHING = 0.1
 
 
 def labelled(entries: DataFrame) -> DataFrame:
@@ -53,13 +54,15 @@ def hit_probabilities(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
     """
     rows = labelled(entries)
     split = F.lit(split_week).cast("date")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
+    # binary: a word counts once per title, as membership does.
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES,
+                        binary=True)
     train = hashing.transform(
         feature_tokens(rows.where(F.col("chart_week") < split))
         .select("tokens", F.col("flag").cast("double").alias("label"))
     )
-    model = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=REG_PARAM, maxIter=MAX_ITER
+    model = NaiveBayes(
+        featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"
     ).fit(train)
     test = (
         rows.where(F.col("chart_week") >= split)

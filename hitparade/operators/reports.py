@@ -16,7 +16,7 @@ exceed 100. Each report carries the count it is ranked by as ``n``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.text import STOP_WORDS, is_stop_word
@@ -97,30 +97,62 @@ def ranked_word_counts(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return rank_all(C.word_counts(entries, stop_words), "word").select("word", "n", "rank")
 
 
+def _section_candidates(stats: DataFrame, stop_words) -> DataFrame:
+    """(section, key, n) rows that R1, R2, R3, R6 and R7 rank, in one scan.
+
+    A token is a candidate for R6 and, unless it is a stop word, for R1; an
+    artist for R2 and, with hits, for R3 (ranked by hits); a title with hits
+    for R7 (ranked by hits).
+    """
+    kind, n, hits = F.col("kind"), F.col("n"), F.col("n_hits")
+
+    def item(section: str, value):
+        return F.struct(F.lit(section).alias("section"), value.cast("bigint").alias("n"))
+
+    none = F.array().cast("array<struct<section:string,n:bigint>>")
+    per_row = (
+        F.when(kind == S.TOKEN,
+               F.when(~is_stop_word("key", stop_words), F.array(item("R1", n), item("R6", n)))
+               .otherwise(F.array(item("R6", n))))
+        .when(kind == S.ARTIST,
+              F.when(hits > 0, F.array(item("R2", n), item("R3", hits)))
+              .otherwise(F.array(item("R2", n))))
+        .when((kind == S.TITLE) & (hits > 0), F.array(item("R7", hits)))
+        .otherwise(none)
+    )
+    return stats.select("key", F.explode(per_row).alias("s")).select("s.section", "key", "s.n")
+
+
 def chart_report_from_stats(stats: DataFrame, entries: DataFrame | None, k: int = 15,
                             stop_words=STOP_WORDS) -> DataFrame:
     """R1 to R7 as one table from :func:`hitparade.operators.stats.key_stats`.
 
-    ``stats`` should be materialised (checkpointed or written) since every
-    section reads it. When ``entries`` is given it is read once more, for the
-    membership counts of R1's words; R1 is known by then, so that scan is
-    narrowed to k words. Without ``entries`` the membership counts come from
-    the ``held`` rows of ``stats``.
+    ``stats`` should be materialised (checkpointed or written) since it is read
+    more than once. The five ranked sections are cut in one window: the filter
+    on the row number lets Spark keep only k rows per section in each
+    partition before the shuffle, so a section as large as the vocabulary
+    never meets in one task. When ``entries`` is given it is read once more,
+    for the membership counts of R1's words, narrowed to those k words;
+    otherwise the membership counts come from the ``held`` rows of ``stats``.
     """
-    tokens = S.of_kind(stats, S.TOKEN, "word")
-    artists = S.of_kind(stats, S.ARTIST, "artist")
-    titles = S.of_kind(stats, S.TITLE, "title")
     totals = S.totals(stats)
-    n_titles = totals.select("n_titles").scalar()
-    n_hit_titles = totals.select("n_hit_titles").scalar()
-    n_vocabulary = totals.select("n_vocabulary").scalar()
+    t = totals.select(F.struct("n_titles", "n_hit_titles", "n_vocabulary")).scalar()
 
-    r1 = top_k(tokens.where(~is_stop_word("word", stop_words)).select("word", "n"), "word", k)
-    r2 = top_k(artists.select("artist", "n"), "artist", k)
-    r3 = top_k(artists.where(F.col("n_hits") > 0).select("artist", F.col("n_hits").alias("n")), "artist", k)
-    r6 = top_k(tokens.select("word", "n"), "word", k)
-    r7 = top_k(titles.where(F.col("n_hits") > 0).select("title", F.col("n_hits").alias("n")), "title", k)
+    order = Window.partitionBy("section").orderBy(F.col("n").desc(), F.col("key").asc())
+    ranked = (
+        _section_candidates(stats, stop_words)
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+    )
+    section = F.col("section")
+    ranked_out = ranked.select(
+        "section", "rank", "key", "n",
+        F.when(section == "R6", C.percent("n", t.getField("n_vocabulary")))
+        .when(section == "R7", C.percent("n", t.getField("n_titles")))
+        .otherwise(F.lit(None).cast("double")).alias("pct"),
+    )
 
+    r1 = ranked.where(section == "R1").select("rank", F.col("key").alias("word"), "n")
     if entries is not None:
         r1_held = _with_membership(entries, r1)
     else:
@@ -128,31 +160,18 @@ def chart_report_from_stats(stats: DataFrame, entries: DataFrame | None, k: int
             "word", F.col("n").alias("n_entries"), "n_hits")
         # R1 has at most k rows, so the membership rows it keeps are bounded too.
         held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
-        r1_held = r1.join(F.broadcast(held_top), "word", "left").select(
-            "rank", "word", "n",
-            F.coalesce("n_entries", F.lit(0)).alias("n_entries"),
-            F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
-        )
-    sections = [
-        r1.select(F.lit("R1").alias("section"), "rank", F.col("word").alias("key"), "n",
-                  F.lit(None).cast("double").alias("pct")),
-        r2.select(F.lit("R2").alias("section"), "rank", F.col("artist").alias("key"), "n",
-                  F.lit(None).cast("double").alias("pct")),
-        r3.select(F.lit("R3").alias("section"), "rank", F.col("artist").alias("key"), "n",
-                  F.lit(None).cast("double").alias("pct")),
-        r1_held.select(F.lit("R4").alias("section"), "rank", F.col("word").alias("key"), "n",
-                       C.percent("n_hits", "n_entries").alias("pct")),
-        r1_held.select(F.lit("R5").alias("section"), "rank", F.col("word").alias("key"), "n",
-                       C.percent("n_hits", n_hit_titles).alias("pct")),
-        r6.select(F.lit("R6").alias("section"), "rank", F.col("word").alias("key"), "n",
-                  C.percent("n", n_vocabulary).alias("pct")),
-        r7.select(F.lit("R7").alias("section"), "rank", F.col("title").alias("key"), "n",
-                  C.percent("n", n_titles).alias("pct")),
-    ]
-    report = sections[0]
-    for s in sections[1:]:
-        report = report.unionByName(s)
-    return report.select(
+        r1_held = r1.join(F.broadcast(held_top), "word", "left")
+    n_entries = F.coalesce("n_entries", F.lit(0))
+    n_hits = F.coalesce("n_hits", F.lit(0))
+    rates = r1_held.select(
+        F.explode(F.array(
+            F.struct(F.lit("R4").alias("section"), C.percent(n_hits, n_entries).alias("pct")),
+            F.struct(F.lit("R5").alias("section"), C.percent(n_hits, t.getField("n_hit_titles")).alias("pct")),
+        )).alias("r"),
+        "rank", "word", "n",
+    ).select(F.col("r.section").alias("section"), "rank", F.col("word").alias("key"), "n", F.col("r.pct").alias("pct"))
+
+    return ranked_out.unionByName(rates).select(
         "section", F.col("rank").cast("int").alias("rank"), "key",
         F.col("n").cast("bigint").alias("n"), "pct",
     )
