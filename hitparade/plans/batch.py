@@ -22,6 +22,7 @@ from hitparade.operators import counts as C
 from hitparade.operators import entries as E
 from hitparade.operators import lines as L
 from hitparade.operators import membership as M
+from hitparade.operators import printout as P
 from hitparade.operators import reports as R
 from hitparade.operators import sketches as K
 from hitparade.operators import slots as SL
@@ -418,3 +419,11 @@ def artist_title_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_classifier_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """entry_id, p_hit: hit chance of entries from 2021 on, learned from earlier weeks."""
     return H.hit_probabilities(read_entries(spark, data_dir))
+
+
+def original_job_printout(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """line_no, text: the original job's printed output for the delivered lines,
+    failure placeholders and parser messages included; empty when a bad flag
+    would have aborted it."""
+    lines = read_lines(spark, data_dir)
+    return P.printed_lines(lines.select("line_id", "source_file", "line_no", "value"), k)
