@@ -64,11 +64,9 @@ def hit_probabilities(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
     model = NaiveBayes(
         featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"
     ).fit(train)
-    test = (
-        rows.where(F.col("chart_week") >= split)
-        .select("entry_id", "artist", "title")
-        .dropDuplicates(["entry_id"])
-    )
+    # Copies share their entry_id and every column, so a hash-based distinct
+    # over the scored columns keeps one row per entry.
+    test = rows.where(F.col("chart_week") >= split).select("entry_id", "artist", "title").distinct()
     scored = model.transform(hashing.transform(feature_tokens(test)))
     return scored.select(
         "entry_id", vector_to_array("probability").getItem(1).alias("p_hit")
