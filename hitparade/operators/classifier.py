@@ -36,12 +36,14 @@ def feature_tokens(entries: DataFrame) -> DataFrame:
     """Add ``tokens``: the title's member words and an artist token."""
     titled = entries.withColumn("_member", member_title("title"))
     artist_token = F.concat(F.lit("artist="), F.coalesce(F.col("artist"), F.lit("")))
+    # Never null, even for a null title: filters on the scores may be pushed
+    # below the filters that drop such rows, so the hashing sees every row.
+    title_tokens = F.coalesce(
+        F.transform(words("_member"), lambda w: F.concat(F.lit("word="), w)),
+        F.array().cast("array<string>"),
+    )
     return titled.withColumn(
-        "tokens",
-        F.concat(
-            F.transform(words("_member"), lambda w: F.concat(F.lit("word="), w)),
-            F.array(artist_token),
-        ),
+        "tokens", F.concat(title_tokens, F.array(artist_token))
     ).drop("_member")
 
 
