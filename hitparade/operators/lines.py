@@ -73,6 +73,25 @@ def parse_lines_strict(lines: DataFrame, id_column: str = "line_id") -> DataFram
     return checked.where(F.col("_checked")).drop("status", "raw", "_checked")
 
 
+ON_MALFORMED = ("drop", "keep", "fail")
+
+
+def parse_entries(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
+    """Entries of the lines, with a policy for lines that are not ok.
+
+    ``drop`` leaves them out, ``keep`` turns each into the placeholder
+    ``('Failure: ', <status>, -1)`` and ``fail`` makes the job fail at the
+    first one.
+    """
+    if on_malformed == "drop":
+        return parse_lines(lines)
+    if on_malformed == "keep":
+        return parse_lines_keep_failures(lines)
+    if on_malformed == "fail":
+        return parse_lines_strict(lines)
+    raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
+
+
 def bad_lines(tagged: DataFrame) -> DataFrame:
     """The quarantine view of tagged lines: the lines that are not ok."""
     return tagged.where(F.col("status").isin(MALFORMED, BAD_FLAG))

@@ -35,21 +35,24 @@ def term_hit_counts(entries: DataFrame, terms: DataFrame, bounded: bool = False)
     """For each distinct term: word, n_entries, n_hits; terms held by nothing get 0.
 
     ``bounded`` says the caller has proven that ``terms`` is small (such as a
-    top-k list), which lets both joins broadcast it without a size estimate.
-    Otherwise Spark chooses the join strategy from its own size estimates.
+    top-k list): the terms are then broadcast and filter the exploded words
+    inside each input split, before anything is aggregated. Otherwise every
+    held word is first counted (a partial aggregate collapses a hot word in
+    each split) and the counts, one row per word, are joined to the terms
+    with Spark's own choice of strategy, so no join ever sees the rows of a
+    hot word one by one.
     """
     words = distinct_terms(terms)
-    side = F.broadcast(words) if bounded else words
-    counts = (
-        held_words(entries)
-        .join(side, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n_entries"), F.count_if("hit").alias("n_hits"))
+    held = held_words(entries)
+    if bounded:
+        held = held.join(F.broadcast(words), "word", "left_semi")
+    counts = held.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count_if("hit").alias("n_hits")
     )
-    # At most one row per term survives the semi join, so a bounded term list
-    # bounds the counts as well.
-    counts_side = F.broadcast(counts) if bounded else counts
-    return words.join(counts_side, "word", "left").select(
+    if bounded:
+        # At most one row per term survives the semi join.
+        counts = F.broadcast(counts)
+    return words.join(counts, "word", "left").select(
         "word",
         F.coalesce("n_entries", F.lit(0)).cast("bigint").alias("n_entries"),
         F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"),
