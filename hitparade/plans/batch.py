@@ -19,11 +19,13 @@ from hitparade.functions.text import STOP_WORDS
 from hitparade.operators import classifier as H
 from hitparade.operators import components as G
 from hitparade.operators import counts as C
+from hitparade.operators import deliveries as DL
 from hitparade.operators import entries as E
 from hitparade.operators import lines as L
 from hitparade.operators import membership as M
 from hitparade.operators import printout as P
 from hitparade.operators import reports as R
+from hitparade.operators import runs as RU
 from hitparade.operators import sketches as K
 from hitparade.operators import slots as SL
 from hitparade.operators import stats as S
@@ -427,3 +429,17 @@ def original_job_printout(spark: SparkSession, data_dir: str, k: int = 15) -> Da
     would have aborted it."""
     lines = read_lines(spark, data_dir)
     return P.printed_lines(lines.select("line_id", "source_file", "line_no", "value"), k)
+
+
+# ---------------------------------------------------------------- runs and deliveries
+
+
+def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chart_code, artist, title, first_week, last_week, weeks: each stretch of
+    consecutive chart weeks a song held on the current chart."""
+    return RU.chart_runs(SL.latest_per_slot(read_entries(spark, data_dir)))
+
+
+def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resent file with its original and whether their lines are identical."""
+    return DL.resent_file_check(read_lines(spark, data_dir))

@@ -310,6 +310,46 @@ FROM (SELECT *, row_number() OVER (
 WHERE rn = 1
 """
 
+CHART_RUNS = f"""
+WITH cur AS ({LATEST_CHART_POSITIONS}),
+w AS (SELECT chart_code, artist, title,
+             floor(datediff('day', DATE '1970-01-03', chart_week) / 7) AS week_no,
+             min(chart_week) AS f, max(chart_week) AS l
+      FROM cur WHERE artist IS NOT NULL AND title IS NOT NULL AND chart_week IS NOT NULL
+      GROUP BY ALL),
+i AS (SELECT *, week_no - row_number() OVER (PARTITION BY chart_code, artist, title ORDER BY week_no) AS island
+      FROM w)
+SELECT chart_code, artist, title, min(f) AS first_week, max(l) AS last_week, count(*) AS weeks
+FROM i GROUP BY chart_code, artist, title, island
+"""
+
+RESENT_FILE_CHECK = r"""
+WITH t AS (SELECT source_file, line_no, value, arrived_at,
+                  ends_with(source_file, '.resend.txt') AS resend,
+                  regexp_replace(source_file, '\.resend\.txt$', '.txt') AS original_file
+           FROM chart_lines),
+r AS (SELECT * FROM t WHERE resend),
+o AS (SELECT * FROM t WHERE NOT resend AND original_file IN (SELECT original_file FROM r)),
+rf AS (SELECT source_file, original_file, max(arrived_at) AS arrived_at, count(*) AS n_lines
+       FROM r GROUP BY source_file, original_file),
+orig AS (SELECT original_file, max(arrived_at) AS original_arrived_at, count(*) AS n_original_lines
+         FROM o GROUP BY original_file),
+rc AS (SELECT source_file, line_no, value, count(*) AS c FROM r GROUP BY ALL),
+oc AS (SELECT rf.source_file, o.line_no, o.value, count(*) AS c
+       FROM o JOIN rf USING (original_file) GROUP BY ALL),
+mm AS (SELECT coalesce(rc.source_file, oc.source_file) AS source_file,
+              count(*) FILTER (WHERE coalesce(rc.c, 0) <> coalesce(oc.c, 0)) AS mismatched
+       FROM rc FULL OUTER JOIN oc
+         ON rc.source_file = oc.source_file AND rc.line_no = oc.line_no AND rc.value = oc.value
+       GROUP BY 1)
+SELECT rf.source_file,
+       CASE WHEN orig.n_original_lines IS NOT NULL THEN rf.original_file END AS original_file,
+       rf.arrived_at, orig.original_arrived_at, rf.n_lines,
+       coalesce(orig.n_original_lines, 0) AS n_original_lines,
+       (orig.n_original_lines IS NOT NULL AND coalesce(mm.mismatched, 0) = 0) AS identical
+FROM rf LEFT JOIN orig USING (original_file) LEFT JOIN mm USING (source_file)
+"""
+
 # Every reference query by the name of the job it states.
 REFERENCE_SQL: dict[str, str] = {
     "filter_hits": FILTER_HITS,
@@ -353,4 +393,6 @@ REFERENCE_SQL: dict[str, str] = {
     "word_list_from_lines": WORD_LIST_FROM_LINES,
     "entry_quality_check": ENTRY_QUALITY_CHECK,
     "latest_chart_positions": LATEST_CHART_POSITIONS,
+    "chart_runs": CHART_RUNS,
+    "resent_file_check": RESENT_FILE_CHECK,
 }
