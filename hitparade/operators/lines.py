@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines_keep_failures(lines: DataFrame) -> DataFrame:
     """One entry per line; a line that is not ok becomes the placeholder
-    ``('Failure: ', <status>, -1)``, as the original job recorded failures."""
+    ``('Failure: ', <status>, -1)``, the way the legacy report records failures."""
     tagged = tag_lines(lines)
     ok = F.col("status") == OK
     return tagged.select(

@@ -1,14 +1,14 @@
-"""The original job's printed output, reproduced as a table of text lines.
+"""The legacy console report, produced as a table of text lines.
 
-The original chart job parsed each line with a sequence of parsers (prefix,
+The legacy report parses each line with a sequence of parsers (prefix,
 quoted artist, comma, quoted title, comma, one flag character), each skipping
-leading white space first. A line that failed became the entry
-``("Failure: ", <parser message>, -1)`` and was counted like any other entry:
+leading white space first. A line that fails becomes the entry
+``("Failure: ", <parser message>, -1)`` and is counted like any other entry:
 its placeholder artist in the artist rankings, its message words in the word
-counts, its message in the distinct titles. A flag character that was not a
-digit made the number conversion throw, which aborted the whole run before
-anything was printed. Otherwise the job printed the full word list and then
-seven banner-headed top-15 sections of ``(key,value)`` tuples.
+counts, its message in the distinct titles. A flag character that is not a
+digit makes the number conversion throw, which ends the run before anything
+is printed. Otherwise the report is the full word list and then seven
+banner-headed top-15 sections of ``(key,value)`` tuples.
 
 Here the stage a line fails at, and the character it fails on, come from one
 Java regular expression whose stages are nested optional groups, so parsing
@@ -29,7 +29,7 @@ from hitparade.operators.counts import word_counts
 from hitparade.operators.ranking import rank_all
 from hitparade.operators.reports import chart_report
 
-# Regular expressions of the original parsers, as their messages print them.
+# Regular expressions of the legacy parsers, as their messages print them.
 PREFIX_REGEX = r"([^']*)([^\\D])(,)"
 QUOTED_REGEX = r"(')([^']*)(')"
 FLAG_REGEX = r"[^\\D]"
@@ -37,8 +37,8 @@ FLAG_REGEX = r"[^\\D]"
 # Every parser stage reached, as nested optional groups. Group 1 is the
 # leading white space; then, for each stage, its white space and its match:
 # prefix 2, white space 3, artist 4, 5, comma 6, 7, title 8, 9, comma 10, 11,
-# flag 12. White space is possessive and the prefix atomic, as the original
-# parsers never gave back what they matched.
+# flag 12. White space is possessive and the prefix atomic, as the legacy
+# parsers never give back what they matched.
 STAGES_PATTERN = (
     r"^(\s*+)(?:((?>[^']*[^\\D],))(\s*+)(?:('[^']*')(\s*+)(?:(,)(\s*+)"
     r"(?:('[^']*')(\s*+)(?:(,)(\s*+)(?:([^\\D]))?)?)?)?)?)?"
@@ -55,7 +55,7 @@ STAGE_EXPECTED = [
 
 FAILURE_ARTIST = "Failure: "
 
-# The original job's console banners: each section is a rule, a heading and an
+# The legacy console banners: each section is a rule, a heading and an
 # underline; the fifth section is followed by two lines holding one space.
 RULE = "-----------------------------------------------"
 SECTION_HEADINGS = [
@@ -92,10 +92,10 @@ def _group(value: Column, index: int) -> Column:
     return F.regexp_extract(value, STAGES_PATTERN, index)
 
 
-def original_parse(lines: DataFrame) -> DataFrame:
-    """Each line as the original job saw it: ``outcome`` is 'ok', 'failure'
+def legacy_parse(lines: DataFrame) -> DataFrame:
+    """Each line as the legacy parsers read it: ``outcome`` is 'ok', 'failure'
     or 'abort' (a matched flag that is not a decimal digit), with artist,
-    title and flag of the entry it became (placeholders for failures)."""
+    title and flag of the entry it becomes (placeholders for failures)."""
     v = F.col("value")
     groups = {i: _group(v, i) for i in range(1, 13)}
     lengths = [F.length(groups[i]) for i in range(1, 13)]
@@ -153,20 +153,20 @@ def _tuple(key: Column, value: Column) -> Column:
 
 
 def _ratio_text(pct: Column) -> Column:
-    # 0 / 0.0 printed as NaN in the original.
+    # The legacy report prints 0 / 0.0 as NaN.
     return F.coalesce(pct.cast("string"), F.lit("NaN"))
 
 
 def printed_lines(lines: DataFrame, k: int = 15) -> DataFrame:
-    """line_no, text: what the original job printed for these lines.
+    """line_no, text: the legacy console report for these lines.
 
-    Empty when any line has a flag that is not a decimal digit, since the
-    original run aborted before printing; that check stops at the first such
-    line. Otherwise the full word list comes first, in rank order, then the
+    Empty when any line has a flag that is not a decimal digit, since such a
+    line ends the legacy run before it prints; that check stops at the first
+    such line. Otherwise the full word list comes first, in rank order, then the
     seven sections.
     """
     spark = lines.sparkSession
-    parsed = original_parse(lines)
+    parsed = legacy_parse(lines)
     if parsed.where(F.col("outcome") == "abort").limit(1).count() > 0:
         return spark.createDataFrame([], "line_no bigint, text string")
     entries = parsed.select("artist", "title", "flag")

@@ -423,10 +423,10 @@ def hit_classifier_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hit_probabilities(read_entries(spark, data_dir))
 
 
-def original_job_printout(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """line_no, text: the original job's printed output for the delivered lines,
-    failure placeholders and parser messages included; empty when a bad flag
-    would have aborted it."""
+def legacy_printout(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """line_no, text: the legacy console report for the delivered lines,
+    failure placeholders and parser messages included; empty when a flag that
+    is not a digit ends the legacy run."""
     lines = read_lines(spark, data_dir)
     return P.printed_lines(lines.select("line_id", "source_file", "line_no", "value"), k)
 

@@ -10,6 +10,7 @@ from hitparade.operators import stats as S
 
 from helpers import entries_df, rows
 
+# A made-up chart of eight entries whose reports were worked out by hand.
 GOLDEN = [
     ("ALPHA", "LOVE LOVE ME", 1),
     ("ALPHA", "BABY, I*M YOURS!", 0),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from hitparade.operators.lines import tag_lines
 
-# [line, status, entry] for lines covering the prefix, quoting, white space
-# and flag rules.
+# Made-up lines for this test, many deliberately broken: [line, status, entry]
+# covering the prefix, quoting, white space and flag rules.
 GRAMMAR_CASES = [
     ("1,'A','S',1", "ok", ("A", "S", 1)),
     ("1999,07,x,'A','S',0", "ok", ("A", "S", 0)),

@@ -1,11 +1,11 @@
-"""The original job's printed output: parser messages, layout and abort."""
+"""The legacy console report: parser messages, layout and abort."""
 
 from __future__ import annotations
 
-from hitparade.operators.printout import original_parse, printed_lines
+from hitparade.operators.printout import legacy_parse, printed_lines
 
-# [line, outcome, artist, title, flag] for lines that parse, fail at each
-# parser stage, or abort on a flag that is not a digit.
+# Made-up lines for this test: [line, outcome, artist, title, flag] for lines
+# that parse, fail at each parser stage, or abort on a flag that is not a digit.
 MESSAGE_CASES = [
     ("1,'A','S',1", "ok", "A", "S", 1),
     ("  ,'A','S',1", "failure", "Failure: ",
@@ -23,6 +23,7 @@ MESSAGE_CASES = [
     ("1,'A','S',x", "abort", "Failure: ", None, -1),
 ]
 
+# A made-up chart of eight lines.
 GOLDEN_LINES = [
     "1,'ALPHA','LOVE LOVE ME',1",
     "2,'ALPHA','BABY, I*M YOURS!',0",
@@ -40,7 +41,7 @@ def _lines(spark, texts):
 
 
 def test_parser_messages(spark):
-    got = {r.line_id: r for r in original_parse(_lines(spark, [c[0] for c in MESSAGE_CASES])).collect()}
+    got = {r.line_id: r for r in legacy_parse(_lines(spark, [c[0] for c in MESSAGE_CASES])).collect()}
     for i, (_, outcome, artist, title, flag) in enumerate(MESSAGE_CASES):
         r = got[i]
         assert (r.outcome, r.artist, r.flag) == (outcome, artist, flag), MESSAGE_CASES[i][0]

@@ -39,6 +39,7 @@ def brute_force_runs(data):
 
 
 def test_runs_split_at_gaps(spark):
+    # Made-up entries: copies, a second chart, a gap, case-different artists and nulls.
     data = [
         (1, "T", _week(0), 1, "A", "X", 0, T), (2, "T", _week(1), 3, "A", "X", 0, T),
         (3, "T", _week(1), 3, "A", "X", 0, T), (4, "T", _week(2), 9, "A", "X", 1, T),
@@ -57,6 +58,8 @@ LINES_SCHEMA = "line_id long, source_file string, line_no int, value string, arr
 
 def test_resends(spark):
     a1, a2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    # Made-up deliveries: an identical resend, a changed one, one without an
+    # original and one with a repeated line.
     data = [
         (1, "f/1.txt", 1, "x", a1), (2, "f/1.txt", 2, "y", a1),
         (3, "f/1.resend.txt", 1, "x", a2), (4, "f/1.resend.txt", 2, "y", a2),

@@ -19,6 +19,7 @@ SCHEMA = ("entry_id long, chart_code string, chart_week date, position int, arti
 W = dt.date(2020, 1, 4)
 T = dt.datetime(2020, 1, 5, 9, 0, 0)
 
+# Made-up entries, each breaking one or more data rules.
 ROWS = [
     (1, "T", W, 1, "A", "X", 1, T),
     (1, "T", W, 1, "A", "X", 1, T),                                # exact copy
