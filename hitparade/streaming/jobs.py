@@ -12,20 +12,21 @@ files of unfinished batches, and jobs that write from ``foreachBatch`` write
 each batch into its own ``batch_id=<n>`` folder, which a replay of that batch
 replaces.
 
-Readers (:func:`ingested`, :func:`current_counts`, :func:`latest_snapshot`)
-turn those folders back into the tables the jobs maintain.
+Readers (:func:`ingested`, :func:`current_counts`, :func:`latest_snapshot`,
+:func:`report_snapshot`) turn those folders back into the tables the jobs
+maintain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitparade.functions.grammar import OK
-from hitparade.functions.text import STOP_WORDS, is_hit
+from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, member_title, words
 from hitparade.operators import counts as C
-from hitparade.operators import reports as R
 from hitparade.operators import stats as S
 from hitparade.operators.lines import parse_lines, tag_lines
 from hitparade.operators.ranking import top_k
@@ -149,21 +150,6 @@ def weekly_hits(entries: DataFrame, out: str, late_out: str, checkpoint: str,
 # ---------------------------------------------------------------- reports
 
 
-def _snapshots(state: DataFrame, render, out: str, checkpoint: str,
-               available_now: bool) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode and write ``render(state)``
-    for every batch into ``out/batch_id=<n>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(render(batch).coalesce(1), out, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
-
-
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The snapshot written by the latest batch of a report job."""
     snaps = spark.read.parquet(out)
@@ -173,29 +159,208 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def top_words(lines: DataFrame, out: str, checkpoint: str, k: int = 15, stop_words=STOP_WORDS,
               available_now: bool = False) -> StreamingQuery:
-    """After every batch, the k most frequent non-stop words so far (rank, word, n)."""
+    """After every batch, the k most frequent non-stop words so far (rank, word, n).
+
+    Counts only grow, so a word outside the previous top k can enter it only
+    by changing in the current batch. Each batch therefore ranks just the
+    previous top k together with the words whose counts changed (update mode),
+    never the whole vocabulary. The previous top k is read from the snapshot of
+    the latest earlier batch, so replaying a batch gives the same snapshot.
+    """
     counts = C.word_counts(parse_lines(lines.select("line_id", "value")), stop_words)
-    return _snapshots(counts, lambda b: top_k(b, "word", k), out, checkpoint, available_now)
+    spark = lines.sparkSession
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        candidates = changed.select("word", "n")
+        previous = _previous_snapshot(spark, out, batch_id)
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select("word", "n"))
+        best = candidates.groupBy("word").agg(F.max("n").alias("n"))
+        _write_batch(top_k(best, "word", k).coalesce(1), out, batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, checkpoint, available_now, None)
+
+
+def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The snapshot of the latest batch before ``batch_id``, if there is one."""
+    try:
+        snaps = spark.read.parquet(out).where(F.col(BATCH) < batch_id)
+    except AnalysisException:
+        # Nothing written yet: this is the first batch.
+        return None
+    last = snaps.agg(F.max(BATCH)).scalar()
+    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+
+
+def _report_items(entries: DataFrame) -> DataFrame:
+    """Per entry, the keys the running report counts: its artist and title
+    (``n`` 1, ``hits`` 1 for a hit), each title token (``n`` 1) and each
+    distinct member word (``held`` 1, ``held_hits`` 1 for a hit). Tokens and
+    member words share the kind ``word``, so a word's occurrences and its
+    membership counts live in one state row and change together."""
+    hit = is_hit("flag").cast("long")
+    item = "struct<kind:string,key:string,n:bigint,hits:bigint,held:bigint,held_hits:bigint>"
+
+    def make(kind, key, n, hits, held, held_hits):
+        return F.struct(
+            F.lit(kind).alias("kind"), key.alias("key"), F.lit(n).cast("bigint").alias("n"),
+            hits.cast("bigint").alias("hits"), F.lit(held).cast("bigint").alias("held"),
+            held_hits.cast("bigint").alias("held_hits"),
+        )
+
+    zero = F.lit(0)
+    none = F.array().cast(f"array<{item}>")
+    items = F.concat(
+        F.array(make(S.ARTIST, F.col("artist"), 1, F.col("_hit"), 0, zero),
+                make(S.TITLE, F.col("title"), 1, F.col("_hit"), 0, zero)),
+        F.coalesce(F.transform(words("_clean"), lambda w: make("word", w, 1, zero, 0, zero)), none),
+        F.coalesce(F.transform(F.array_distinct(words("_member")),
+                               lambda w: make("word", w, 0, zero, 1, F.col("_hit"))), none),
+    )
+    titled = entries.select(
+        "artist", "title", hit.alias("_hit"),
+        clean("title").alias("_clean"), member_title("title").alias("_member"),
+    )
+    return titled.select(F.explode(items).alias("i")).select("i.*").where(F.col("key").isNotNull())
+
+
+def _report_state(entries: DataFrame) -> DataFrame:
+    """The running aggregate behind the streaming report, one row per key.
+
+    Besides the counts it keeps when a key was first counted (``first_n``,
+    ``first_hit``) and last changed (``last``), as micro-batch timestamps; a
+    replayed batch keeps its timestamp, so these are stable.
+    """
+    now = F.col("_now")
+    items = _report_items(entries).withColumn("_now", F.current_timestamp())
+    return items.groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("hits").alias("hits"),
+        F.sum("held").alias("held"), F.sum("held_hits").alias("held_hits"),
+        F.min(F.when(F.col("n") > 0, now)).alias("first_n"),
+        F.min(F.when(F.col("hits") > 0, now)).alias("first_hit"),
+        F.max(now).alias("last"),
+    )
+
+
+CANDIDATE_COLUMNS = ["section", "key", "n", "held", "held_hits"]
+TOTALS = "totals"
+
+
+def _candidates(changed: DataFrame, stop_words) -> DataFrame:
+    """Rows of the changed state that compete for a place in a section."""
+    kind, n, hits = F.col("kind"), F.col("n"), F.col("hits")
+
+    def cand(section: str, value):
+        return F.struct(F.lit(section).alias("section"), value.alias("n"))
+
+    none = F.array().cast("array<struct<section:string,n:bigint>>")
+    per_row = (
+        F.when((kind == "word") & (n > 0),
+               F.when(~is_stop_word("key", stop_words), F.array(cand("R1", n), cand("R6", n)))
+               .otherwise(F.array(cand("R6", n))))
+        .when(kind == S.ARTIST,
+              F.when(hits > 0, F.array(cand("R2", n), cand("R3", hits))).otherwise(F.array(cand("R2", n))))
+        .when((kind == S.TITLE) & (hits > 0), F.array(cand("R7", hits)))
+        .otherwise(none)
+    )
+    return changed.select("key", "held", "held_hits", F.explode(per_row).alias("c")).select(
+        F.col("c.section").alias("section"), "key", F.col("c.n").alias("n"), "held", "held_hits")
 
 
 def chart_report(lines: DataFrame, out: str, checkpoint: str, k: int = 15,
                  stop_words=STOP_WORDS, quarantine: str | None = None,
                  available_now: bool = False) -> list[StreamingQuery]:
-    """After every batch, R1 to R7 over all ok lines so far.
-
-    The running state is the key statistics with membership counts, one row
-    per token, artist, title and member word. With ``quarantine`` a second
-    query appends the bad lines (line_id, status, raw) there.
+    """After every batch, R1 to R7 over all ok lines so far, in ``out/report``.
+
+    The running state (one row per word, artist and title) is aggregated in
+    update mode, so each batch sees only the keys that changed. Counts only
+    grow, so a key outside a section's previous top k can enter it only by
+    changing now: each section is re-ranked from its previous top k (kept in
+    ``out/state``) and the changed keys. The three denominators grow by the
+    keys counted for the first time in the batch. Per batch the work is the
+    changed keys plus k rows per section, never the whole state. With
+    ``quarantine`` a second query appends the bad lines (line_id, status, raw)
+    there.
     """
+    spark = lines.sparkSession
     entries = parse_lines(lines.select("line_id", "value"))
-    state = S.key_stats(entries, with_held=True)
-    queries = [_snapshots(
-        state, lambda b: R.chart_report_from_stats(b, None, k, stop_words),
-        out, f"{checkpoint}/report", available_now,
-    )]
+    state_dir, report_dir = f"{out}/state", f"{out}/report"
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            _write_report_batch(spark, changed, batch_id, state_dir, report_dir, k, stop_words)
+        finally:
+            changed.unpersist()
+
+    writer = _report_state(entries).writeStream.outputMode("update").foreachBatch(write)
+    queries = [_start(writer, f"{checkpoint}/report", available_now, None)]
     if quarantine:
         bad = tag_lines(lines.select("line_id", "value")).where(F.col("status") != OK)
         writer = (bad.select("line_id", "status", "raw").writeStream.format("parquet")
                   .option("path", quarantine).outputMode("append"))
         queries.append(_start(writer, f"{checkpoint}/quarantine", available_now, None))
     return queries
+
+
+def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
+                        state_dir: str, report_dir: str, k: int, stop_words) -> None:
+    new = F.col("first_n") == F.col("last")
+    new_hit = F.col("first_hit") == F.col("last")
+    kind = F.col("kind")
+    added = changed.agg(
+        F.count_if((kind == S.TITLE) & new).alias("titles"),
+        F.count_if((kind == S.TITLE) & new_hit).alias("hit_titles"),
+        F.count_if((kind == "word") & new).alias("vocabulary"),
+    )
+    candidates = _candidates(changed, stop_words)
+    previous = _previous_snapshot(spark, state_dir, batch_id)
+    if previous is not None:
+        candidates = candidates.unionByName(
+            previous.where(F.col("section") != TOTALS).select(*CANDIDATE_COLUMNS))
+        before = previous.where(F.col("section") == TOTALS).select(
+            F.col("n").alias("titles"), F.col("held").alias("hit_titles"),
+            F.col("held_hits").alias("vocabulary"))
+        added = added.unionByName(before)
+    totals = added.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("titles", "hit_titles", "vocabulary")])
+    t = totals.select(F.struct("titles", "hit_titles", "vocabulary")).scalar()
+
+    # Counts only grow, so a key's largest values are its latest.
+    best = candidates.groupBy("section", "key").agg(
+        F.max("n").alias("n"), F.max("held").alias("held"), F.max("held_hits").alias("held_hits"))
+    order = Window.partitionBy("section").orderBy(F.col("n").desc(), F.col("key").asc())
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    ranked = ranked.persist()
+    try:
+        totals_row = totals.select(
+            F.lit(TOTALS).alias("section"), F.lit("").alias("key"), F.col("titles").alias("n"),
+            F.col("hit_titles").alias("held"), F.col("vocabulary").alias("held_hits"),
+            F.lit(0).cast("int").alias("rank"))
+        _write_batch(ranked.unionByName(totals_row).coalesce(1), state_dir, batch_id)
+
+        section = F.col("section")
+        main = ranked.select(
+            "section", "rank", "key", "n",
+            F.when(section == "R6", C.percent("n", t.getField("vocabulary")))
+            .when(section == "R7", C.percent("n", t.getField("titles")))
+            .otherwise(F.lit(None).cast("double")).alias("pct"))
+        r1 = ranked.where(section == "R1")
+        rates = r1.select(
+            F.explode(F.array(
+                F.struct(F.lit("R4").alias("section"), C.percent("held_hits", "held").alias("pct")),
+                F.struct(F.lit("R5").alias("section"),
+                         C.percent("held_hits", t.getField("hit_titles")).alias("pct")),
+            )).alias("r"), "rank", "key", "n",
+        ).select(F.col("r.section").alias("section"), "rank", "key", "n", F.col("r.pct").alias("pct"))
+        report = main.unionByName(rates).select(
+            "section", F.col("rank").cast("int").alias("rank"), "key",
+            F.col("n").cast("bigint").alias("n"), "pct")
+        _write_batch(report.coalesce(1), report_dir, batch_id)
+    finally:
+        ranked.unpersist()
+
+
+def report_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The report written by the latest batch of :func:`chart_report`."""
+    return latest_snapshot(spark, f"{out}/report")

@@ -96,7 +96,7 @@ def test_top_words_and_chart_report(spark, scratch_dir, lines_setup):
     ])
     entries = L.parse_lines(all_lines.select("line_id", "value"))
     assert sorted(rows(jobs.latest_snapshot(spark, t_out))) == sorted(rows(R.top_words(entries, 3)))
-    assert same_rows(rows(jobs.latest_snapshot(spark, r_out)), rows(R.chart_report(entries)))
+    assert same_rows(rows(jobs.report_snapshot(spark, r_out)), rows(R.chart_report(entries)))
     assert spark.read.parquet(q_out).count() == 4
 
 
