@@ -317,14 +317,17 @@ def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
     candidates = _candidates(changed, stop_words)
     previous = _previous_snapshot(spark, state_dir, batch_id)
     if previous is not None:
+        # At most k rows per section and one totals row.
+        previous = previous.persist()
         candidates = candidates.unionByName(
             previous.where(F.col("section") != TOTALS).select(*CANDIDATE_COLUMNS))
         before = previous.where(F.col("section") == TOTALS).select(
             F.col("n").alias("titles"), F.col("held").alias("hit_titles"),
             F.col("held_hits").alias("vocabulary"))
         added = added.unionByName(before)
-    totals = added.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("titles", "hit_titles", "vocabulary")])
-    t = totals.select(F.struct("titles", "hit_titles", "vocabulary")).scalar()
+    # One row of three counts: the denominators as plain numbers for this batch.
+    totals = added.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                         for c in ("titles", "hit_titles", "vocabulary")]).first()
 
     # Counts only grow, so a key's largest values are its latest.
     best = candidates.groupBy("section", "key").agg(
@@ -333,24 +336,22 @@ def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
     ranked = best.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     ranked = ranked.persist()
     try:
-        totals_row = totals.select(
-            F.lit(TOTALS).alias("section"), F.lit("").alias("key"), F.col("titles").alias("n"),
-            F.col("hit_titles").alias("held"), F.col("vocabulary").alias("held_hits"),
-            F.lit(0).cast("int").alias("rank"))
+        totals_row = spark.createDataFrame(
+            [(TOTALS, "", totals.titles, totals.hit_titles, totals.vocabulary, 0)],
+            "section string, key string, n bigint, held bigint, held_hits bigint, rank int")
         _write_batch(ranked.unionByName(totals_row).coalesce(1), state_dir, batch_id)
 
         section = F.col("section")
         main = ranked.select(
             "section", "rank", "key", "n",
-            F.when(section == "R6", C.percent("n", t.getField("vocabulary")))
-            .when(section == "R7", C.percent("n", t.getField("titles")))
+            F.when(section == "R6", C.percent("n", F.lit(totals.vocabulary)))
+            .when(section == "R7", C.percent("n", F.lit(totals.titles)))
             .otherwise(F.lit(None).cast("double")).alias("pct"))
-        r1 = ranked.where(section == "R1")
-        rates = r1.select(
+        rates = ranked.where(section == "R1").select(
             F.explode(F.array(
                 F.struct(F.lit("R4").alias("section"), C.percent("held_hits", "held").alias("pct")),
                 F.struct(F.lit("R5").alias("section"),
-                         C.percent("held_hits", t.getField("hit_titles")).alias("pct")),
+                         C.percent("held_hits", F.lit(totals.hit_titles)).alias("pct")),
             )).alias("r"), "rank", "key", "n",
         ).select(F.col("r.section").alias("section"), "rank", "key", "n", F.col("r.pct").alias("pct"))
         report = main.unionByName(rates).select(
@@ -359,6 +360,8 @@ def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
         _write_batch(report.coalesce(1), report_dir, batch_id)
     finally:
         ranked.unpersist()
+        if previous is not None:
+            previous.unpersist()
 
 
 def report_snapshot(spark: SparkSession, out: str) -> DataFrame:
