@@ -28,7 +28,7 @@ from hitparade.functions.grammar import OK
 from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, member_title, words
 from hitparade.operators import counts as C
 from hitparade.operators import stats as S
-from hitparade.operators.lines import parse_lines, tag_lines
+from hitparade.operators.lines import line_status_summary, parse_lines, tag_lines
 from hitparade.operators.ranking import top_k
 from hitparade.operators.slots import is_late
 
@@ -124,6 +124,13 @@ def artist_hit_counts(lines: DataFrame, out: str, checkpoint: str,
     return _changelog(counts, out, checkpoint, available_now)
 
 
+def line_status_counts(lines: DataFrame, out: str, checkpoint: str,
+                       available_now: bool = False) -> StreamingQuery:
+    """Running lines per delivered file and status ('ok', 'malformed', 'bad_flag')."""
+    counts = line_status_summary(lines.select("source_file", "value"))
+    return _changelog(counts, out, checkpoint, available_now)
+
+
 def weekly_hits(entries: DataFrame, out: str, late_out: str, checkpoint: str,
                 available_now: bool = False) -> list[StreamingQuery]:
     """Entries and hits per (chart_code, chart_week) from on-time rows.

@@ -75,11 +75,15 @@ def test_ingest_is_exactly_once_across_restart(spark, scratch_dir, lines_setup):
 def test_running_word_and_artist_counts(spark, scratch_dir, lines_setup):
     landing, first, second, all_lines = lines_setup
     w_out, a_out = os.path.join(scratch_dir, "w"), os.path.join(scratch_dir, "a")
+    s_out = os.path.join(scratch_dir, "s")
     ck = os.path.join(scratch_dir, "ck")
     _two_runs(landing, first, second, lambda: [
         jobs.word_counts(line_stream(spark, landing, 1), w_out, ck + "/w", available_now=True),
         jobs.artist_hit_counts(line_stream(spark, landing, 1), a_out, ck + "/a", available_now=True),
+        jobs.line_status_counts(line_stream(spark, landing, 1), s_out, ck + "/s", available_now=True),
     ])
+    assert same_rows(rows(jobs.current_counts(spark, s_out, ["source_file", "status"], ["n"])),
+                     rows(L.line_status_summary(all_lines)))
     entries = L.parse_lines(all_lines.select("line_id", "value"))
     assert same_rows(rows(jobs.current_counts(spark, w_out, ["word"], ["n"])), rows(C.word_counts(entries)))
     assert sorted(rows(jobs.current_counts(spark, a_out, ["artist"], ["n"]))) == [("ALPHA", 3)]
