@@ -57,6 +57,27 @@ def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small tables with nulls, repeated rows and repeated keys, if present."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+def duck_views(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)
+
+
 @pytest.fixture(scope="session")
 def duck_sf001(sf001):
     con = duckdb.connect()
