@@ -323,18 +323,14 @@ def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
         "status",
     )
     table = write_table(tagged, f"{out}/lines", partition_by=["status"])
-    counts = table.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    counts.write.parquet(f"{out}/status_counts")
-    for row in spark_rows(counts):
+    counts = write_table(table.groupBy("status").agg(F.count(F.lit(1)).alias("n")),
+                         f"{out}/status_counts")
+    # At most one row per status.
+    for row in counts.collect():
         log.info("lines with status %s: %d", row["status"], row["n"])
     return table.where(F.col("status") == OK).select("line_id", "artist", "title", "flag")
 
 
-def spark_rows(df: DataFrame, limit: int = 100):
-    """A few rows of a small result for logging."""
-    return df.limit(limit).collect()
-
-
 def quarantine(table: DataFrame) -> DataFrame:
     """The bad lines of a table written by :func:`ingest_lines`."""
     return table.where(F.col("status") != OK).select("line_id", "status", "raw")
