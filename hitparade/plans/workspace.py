@@ -23,7 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except NotImplementedError:
+        current = None  # Spark Connect: only the configuration can name it
     if current:
         return current.rstrip("/")
     raise WorkspaceNotConfigured(
@@ -33,7 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point reliable checkpoints at the shared folder if nothing has yet."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except NotImplementedError:
+        return  # Spark Connect: the server uses spark.checkpoint.dir itself
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 

@@ -33,8 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin over all cores; a large input already has at least as many
     splits as cores and is returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # A session without the RDD interface (Spark Connect) reads as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
