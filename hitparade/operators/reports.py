@@ -123,16 +123,16 @@ def _section_candidates(stats: DataFrame, stop_words) -> DataFrame:
     return stats.select("key", F.explode(per_row).alias("s")).select("s.section", "key", "s.n")
 
 
-def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
-                            stop_words=STOP_WORDS) -> DataFrame:
+def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS) -> DataFrame:
     """R1 to R7 as one table from :func:`hitparade.operators.stats.key_stats`.
 
     ``stats`` should be materialised (checkpointed or written) since it is read
     more than once. The five ranked sections are cut in one window: the filter
     on the row number lets Spark keep only k rows per section in each
     partition before the shuffle, so a section as large as the vocabulary
-    never meets in one task. ``entries`` is read once more, for the membership
-    counts of R1's words, narrowed to those k words.
+    never meets in one task. The membership counts of R1's words come from the
+    ``held`` rows of ``stats``, narrowed to those k words by a broadcast semi
+    join, so the entries are read only once for all seven sections.
     """
     totals = S.totals(stats)
     t = totals.select(F.struct("n_titles", "n_hit_titles", "n_vocabulary")).scalar()
@@ -152,7 +152,11 @@ def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
     )
 
     r1 = ranked.where(section == "R1").select("rank", F.col("key").alias("word"), "n")
-    r1_held = _with_membership(entries, r1)
+    held = S.of_kind(stats, S.HELD, "word").select(
+        "word", F.col("n").alias("n_entries"), "n_hits")
+    # R1 has at most k rows, so the membership rows it keeps are bounded too.
+    held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
+    r1_held = r1.join(F.broadcast(held_top), "word", "left")
     n_entries = F.coalesce("n_entries", F.lit(0))
     n_hits = F.coalesce("n_hits", F.lit(0))
     rates = r1_held.select(
@@ -172,8 +176,8 @@ def chart_report_from_stats(stats: DataFrame, entries: DataFrame, k: int = 15,
 def chart_report(entries: DataFrame, k: int = 15, stop_words=STOP_WORDS) -> DataFrame:
     """R1 to R7 (section, rank, key, n, pct) over any entries DataFrame.
 
-    The key statistics are aggregated in one pass and checkpointed, since all
-    seven sections read them.
+    The key statistics (with membership counts) are aggregated in one pass
+    over the entries and checkpointed, since all seven sections read them.
     """
     stats = checkpointed(S.key_stats(entries.select("artist", "title", "flag")))
-    return chart_report_from_stats(stats, entries, k, stop_words)
+    return chart_report_from_stats(stats, k, stop_words)

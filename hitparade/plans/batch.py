@@ -133,7 +133,7 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: entries, hits, distinct titles, distinct hit titles, tokens, vocabulary."""
-    return S.totals(S.key_stats(read_entries(spark, data_dir)))
+    return S.totals(S.key_stats(read_entries(spark, data_dir), with_held=False))
 
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
