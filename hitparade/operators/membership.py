@@ -5,8 +5,9 @@ An entry *holds* a word when the word is among the member words of its title
 counts once per word however often the word appears in its title.
 
 Instead of one filtered scan per word, every entry is exploded into its
-distinct member words once, narrowed to the requested words with a semi join,
-and counted in one aggregate.
+distinct member words once and counted in one aggregate: narrowed first by a
+broadcast semi join when the requested words are a proven-small list, joined to
+the requested words after counting otherwise.
 """
 
 from __future__ import annotations
