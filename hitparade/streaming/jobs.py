@@ -113,20 +113,23 @@ def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[
 def word_counts(lines: DataFrame, out: str, checkpoint: str, stop_words=STOP_WORDS,
                 available_now: bool = False) -> StreamingQuery:
     """Running occurrences of every non-stop title word over the ok lines."""
-    counts = C.word_counts(parse_lines(lines.select("line_id", "value")), stop_words)
+    counts = C.word_counts(parse_lines(lines.select("value")), stop_words)
     return _changelog(counts, out, checkpoint, available_now)
 
 
 def artist_hit_counts(lines: DataFrame, out: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Running hits per artist over the ok lines."""
-    counts = C.artist_hit_counts(parse_lines(lines.select("line_id", "value")))
+    counts = C.artist_hit_counts(parse_lines(lines.select("value")))
     return _changelog(counts, out, checkpoint, available_now)
 
 
 def line_status_counts(lines: DataFrame, out: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
-    """Running lines per delivered file and status ('ok', 'malformed', 'bad_flag')."""
+    """Running lines per delivered file and status ('ok', 'malformed', 'bad_flag').
+
+    Needs only ``source_file`` and ``value``, so it runs on raw text files too.
+    """
     counts = line_status_summary(lines.select("source_file", "value"))
     return _changelog(counts, out, checkpoint, available_now)
 
@@ -174,7 +177,7 @@ def top_words(lines: DataFrame, out: str, checkpoint: str, k: int = 15, stop_wor
     never the whole vocabulary. The previous top k is read from the snapshot of
     the latest earlier batch, so replaying a batch gives the same snapshot.
     """
-    counts = C.word_counts(parse_lines(lines.select("line_id", "value")), stop_words)
+    counts = C.word_counts(parse_lines(lines.select("value")), stop_words)
     spark = lines.sparkSession
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -287,11 +290,12 @@ def chart_report(lines: DataFrame, out: str, checkpoint: str, k: int = 15,
     ``out/state``) and the changed keys. The three denominators grow by the
     keys counted for the first time in the batch. Per batch the work is the
     changed keys plus k rows per section, never the whole state. With
-    ``quarantine`` a second query appends the bad lines (line_id, status, raw)
-    there.
+    ``quarantine`` a second query appends the bad lines there (line_id and
+    source_file when the stream has them, status, raw). The lines need only a
+    ``value`` column, so raw text files can feed it.
     """
     spark = lines.sparkSession
-    entries = parse_lines(lines.select("line_id", "value"))
+    entries = parse_lines(lines.select("value"))
     state_dir, report_dir = f"{out}/state", f"{out}/report"
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -304,8 +308,9 @@ def chart_report(lines: DataFrame, out: str, checkpoint: str, k: int = 15,
     writer = _report_state(entries).writeStream.outputMode("update").foreachBatch(write)
     queries = [_start(writer, f"{checkpoint}/report", available_now, None)]
     if quarantine:
-        bad = tag_lines(lines.select("line_id", "value")).where(F.col("status") != OK)
-        writer = (bad.select("line_id", "status", "raw").writeStream.format("parquet")
+        keep = [c for c in ("line_id", "source_file") if c in lines.columns]
+        bad = tag_lines(lines.select(*keep, "value")).where(F.col("status") != OK)
+        writer = (bad.select(*keep, "status", "raw").writeStream.format("parquet")
                   .option("path", quarantine).outputMode("append"))
         queries.append(_start(writer, f"{checkpoint}/quarantine", available_now, None))
     return queries

@@ -124,3 +124,30 @@ def test_weekly_hits_set_late_rows_aside(spark, scratch_dir):
     got = sorted(rows(jobs.current_counts(spark, out, ["chart_code", "chart_week"], ["n_entries", "n_hits"])))
     assert got == [("T1", week, 3, 2), ("T2", week, 1, 0)]
     assert [r.entry_id for r in spark.read.parquet(late).collect()] == [3]
+
+
+def test_raw_text_files_feed_counts_and_report(spark, scratch_dir):
+    from hitparade.sources.text_files import scan_lines
+    from hitparade.streaming.sources import text_line_stream
+
+    landing = os.path.join(scratch_dir, "landing")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    s_out = os.path.join(scratch_dir, "status")
+    for i, delivery in enumerate((FIRST, SECOND)):
+        folder = os.path.join(scratch_dir, f"delivery{i}")
+        spark.createDataFrame([(v,) for v in delivery], "value string").coalesce(1).write.text(folder)
+        staged = os.path.join(landing, f"week{i}")
+        os.makedirs(landing, exist_ok=True)
+        # Land the delivered file under the landing folder in one step.
+        part = [f for f in os.listdir(folder) if f.endswith(".txt")][0]
+        os.link(os.path.join(folder, part), staged + ".txt")
+        _run([
+            *jobs.chart_report(text_line_stream(spark, landing), out, ck + "/r", available_now=True),
+            jobs.line_status_counts(text_line_stream(spark, landing), s_out, ck + "/s",
+                                    available_now=True),
+        ])
+    lines = scan_lines(spark, landing)
+    entries = L.parse_lines(lines)
+    assert same_rows(rows(jobs.report_snapshot(spark, out)), rows(R.chart_report(entries)))
+    assert same_rows(rows(jobs.current_counts(spark, s_out, ["source_file", "status"], ["n"])),
+                     rows(L.line_status_summary(lines)))
