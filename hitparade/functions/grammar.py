@@ -43,22 +43,34 @@ def flag_char(value) -> Column:
     return F.regexp_extract(as_column(value), LINE_PATTERN, 3)
 
 
-def line_status(value) -> Column:
-    """'ok', 'malformed' or 'bad_flag' for one line."""
-    ch = flag_char(value)
+def status_of_flag(flag) -> Column:
+    """'ok', 'malformed' or 'bad_flag' from a line's captured flag character."""
+    ch = as_column(flag)
+    # The flag is exactly one character, and only '0' to '9' fall between
+    # '0' and '9' in byte order, so no pattern is needed for the digit test.
     return (
         F.when(ch == "", F.lit(MALFORMED))
-        .when(ch.rlike("^[0-9]$"), F.lit(OK))
+        .when((ch >= F.lit("0")) & (ch <= F.lit("9")), F.lit(OK))
         .otherwise(F.lit(BAD_FLAG))
     )
 
 
-def parsed_fields(value, status) -> list[Column]:
-    """artist, title and flag columns; null unless the status is ok."""
+def line_status(value) -> Column:
+    """'ok', 'malformed' or 'bad_flag' for one line."""
+    return status_of_flag(flag_char(value))
+
+
+def parsed_fields(value, status, flag=None) -> list[Column]:
+    """artist, title and flag columns; null unless the status is ok.
+
+    ``flag`` may name an already captured flag character, so the pattern is
+    not matched again for it.
+    """
     v = as_column(value)
     ok = as_column(status) == OK
+    ch = flag_char(v) if flag is None else as_column(flag)
     return [
         F.when(ok, F.regexp_extract(v, LINE_PATTERN, 1)).alias("artist"),
         F.when(ok, F.regexp_extract(v, LINE_PATTERN, 2)).alias("title"),
-        F.when(ok, flag_char(v).cast("int")).alias("flag"),
+        F.when(ok, ch.cast("int")).alias("flag"),
     ]

@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.grammar import (
-    BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK, line_status, parsed_fields,
+    BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK, flag_char, line_status, parsed_fields,
+    status_of_flag,
 )
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('ok', 'malformed' or 'bad_flag'), ``artist``,
     ``title`` and ``flag`` (null unless ok) and ``raw``, the value unchanged."""
-    status = line_status("value").alias("status")
-    tagged = lines.select("*", status)
+    # The flag character gets its own projection: status and flag both use it,
+    # and the pattern then runs once for it per line.
+    flagged = lines.select("*", flag_char("value").alias("_flag"))
+    tagged = flagged.select("*", status_of_flag("_flag").alias("status"))
     return tagged.select(
         *[c for c in lines.columns if c != "value"],
         "status",
-        *parsed_fields("value", "status"),
+        *parsed_fields("value", "status", "_flag"),
         F.col("value").alias("raw"),
     )
 
