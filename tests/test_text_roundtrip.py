@@ -71,3 +71,31 @@ def test_words_match_java_split(spark, texts):
     got = {r.i: r.w for r in df.select("i", words("t").alias("w")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == java_split_on_space(t), repr(t)
+
+
+def test_round_trip_with_broken_lines(spark, sf001, scratch_dir):
+    # Lines are broken on purpose for this test: the prefix is dropped from
+    # every 50th entry (malformed) and the flag of the next is written as x.
+    entries = (
+        read_entries(spark, sf001)
+        .where(F.col("artist").isNotNull() & F.col("title").isNotNull() & F.col("flag").isin(0, 1)
+               & ~F.col("artist").contains("'") & ~F.col("title").contains("'"))
+        .select("entry_id", "artist", "title", "flag")
+    )
+    m = F.col("entry_id") % 50
+    text = entries.select(
+        F.when(m == 0, F.format_string("'%s','%s',%d", "artist", "title", "flag"))
+        .when(m == 1, F.format_string("%d,'%s','%s',x", "entry_id", "artist", "title"))
+        .otherwise(F.format_string("%d,'%s','%s',%d", "entry_id", "artist", "title", "flag"))
+        .alias("value"))
+    folder = os.path.join(scratch_dir, "feed")
+    text.write.text(folder)
+    got = {r.status: r.n for r in tag_lines(scan_lines(spark, folder)).groupBy("status")
+           .count().withColumnRenamed("count", "n").collect()}
+    expected = {r.status: r.n for r in entries.select(
+        F.when(m == 0, "malformed").when(m == 1, "bad_flag").otherwise("ok").alias("status"))
+        .groupBy("status").count().withColumnRenamed("count", "n").collect()}
+    assert got == expected
+    ok = entries.where(m > 1).select("artist", "title", "flag")
+    assert same_rows(rows(parse_entries(scan_lines(spark, folder)).select("artist", "title", "flag")),
+                     rows(ok))
