@@ -1,7 +1,7 @@
 """Command line: run a whole chart job on a data folder.
 
-    spark-submit -m hitparade report /data/charts --out /reports/charts
     python -m hitparade word-list /data/charts
+    spark-submit --py-files hitparade.zip hitparade/__main__.py report /data/charts --out /reports/charts
 
 The session comes from the launcher (``spark-submit`` settings or the local
 defaults); ``spark.checkpoint.dir`` must name a shared folder unless every
