@@ -1,5 +1,5 @@
-"""Chart statistics over documents read as chart entries, against published
-figures for that binding: language and source as the artist, the first 40
+"""Chart statistics over documents read as chart entries, against figures
+measured independently (with another engine) for that binding: language and source as the artist, the first 40
 characters of the text (ASCII upper-cased, quote as '*', line breaks as
 spaces) as the title, and the quality label as the hit flag."""
 
@@ -24,19 +24,19 @@ FROM documents d LEFT JOIN labels l ON d.doc_id = l.doc_id
 
 # entries, hits, distinct titles, distinct hit titles, tokens, distinct tokens,
 # and the first three top words with their counts.
-PUBLISHED = {
+MEASURED = {
     "sf0.001": ((200, 76, 159, 64, 1370, 758), [("LA", 23), ("E", 19), ("ANEA.", 16)]),
     "sf0.01": ((1000, 341, 747, 279, 7003, 2834), [("DE", 93), ("E", 79), ("|", 72)]),
 }
 
 
-@pytest.mark.parametrize("scale", sorted(PUBLISHED))
-def test_binding_matches_published_figures(spark, data_root, scale):
+@pytest.mark.parametrize("scale", sorted(MEASURED))
+def test_binding_matches_independent_figures(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     for table in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{table}.parquet").createOrReplaceTempView(table)
     entries = spark.sql(BINDING)
-    totals, top3 = PUBLISHED[scale]
+    totals, top3 = MEASURED[scale]
     t = S.totals(S.key_stats(entries, with_held=False)).first()
     assert (t.n_entries, t.n_hits, t.n_titles, t.n_hit_titles, t.n_tokens, t.n_vocabulary) == totals
     top = sorted(R.top_words(entries).collect())[:3]
