@@ -73,3 +73,30 @@ def hit_probabilities(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
     return scored.select(
         "entry_id", vector_to_array("probability").getItem(1).alias("p_hit")
     )
+
+
+def quality(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
+    """One row: auc (area under the ROC curve of the scores of the later weeks
+    against their hit flags), n_train and n_test labelled entries.
+
+    The flags of the later weeks are read only here, after scoring, to grade
+    the model; the area is computed by Spark's distributed evaluator.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = labelled(entries)
+    split = F.lit(split_week).cast("date")
+    truth = (
+        rows.where(F.col("chart_week") >= split)
+        .select("entry_id", F.col("flag").cast("double").alias("label"))
+        .distinct()
+    )
+    scored = hit_probabilities(entries, split_week).join(truth, "entry_id")
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="p_hit", labelCol="label", metricName="areaUnderROC"
+    ).evaluate(scored)
+    counts = rows.agg(
+        F.count_if(F.col("chart_week") < split).alias("n_train"),
+        F.count_if(F.col("chart_week") >= split).alias("n_test"),
+    )
+    return counts.select(F.lit(float(auc)).alias("auc"), "n_train", "n_test")

@@ -419,6 +419,11 @@ def hit_classifier_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hit_probabilities(read_entries(spark, data_dir))
 
 
+def hit_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """auc, n_train, n_test: how well the hit classifier ranks the later weeks."""
+    return H.quality(read_entries(spark, data_dir))
+
+
 def legacy_printout(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """line_no, text: the legacy console report for the delivered lines,
     failure placeholders and parser messages included; empty when a flag that

@@ -137,3 +137,10 @@ def test_classifier_auc_and_repeatability(entries):
     first = {r.entry_id: r.p_hit for r in scored.collect()}
     assert again.keys() == first.keys()
     assert all(abs(again[k] - first[k]) < 1e-9 for k in first)
+
+
+def test_classifier_quality_row(entries):
+    from hitparade.operators.classifier import quality
+
+    row = quality(entries).first()
+    assert row.auc >= 0.70 and row.n_train > 0 and row.n_test > 0
