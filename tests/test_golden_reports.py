@@ -134,6 +134,7 @@ def test_tab_edged_word(spark):
 
 
 def test_nulls_follow_sql_rules(spark):
+    # Made-up entries with nulls in each field and a flag of 2.
     df = entries_df(spark, [(None, "LOVE", 1), ("A", None, 1), ("A", "LOVE", None), ("B", "LOVE", 2)])
     t = S.totals(S.key_stats(df)).collect()[0]
     assert (t.n_entries, t.n_hits, t.n_titles, t.n_hit_titles, t.n_tokens) == (4, 2, 1, 1, 3)

@@ -50,6 +50,7 @@ def test_approx_titles_per_artist_within_five_percent(entries):
 
 
 def test_empty_title_and_null_titles(spark):
+    # Made-up entries with an empty and a null title.
     df = entries_df(spark, [("A", "", 1), ("A", "X", 0), ("B", None, 0)])
     est = {r.artist: r.n_titles for r in K.approx_distinct_titles_per_artist(df).collect()}
     assert est == {"A": 2.0, "B": 0.0}
@@ -99,6 +100,7 @@ def _union_find(pairs, artists):
 
 
 def test_components_on_a_chain_and_odd_rows(spark):
+    # Made-up entries: a chain of shared titles, empty and null titles and artists.
     rows = [
         ("E", "t1", 1), ("D", "t1", 0), ("D", "t2", 0), ("C", "t2", 0), ("C", "t3", 0),
         ("B", "t3", 0), ("B", "t4", 1), ("A", "t4", 0), ("A", "t4", 0),

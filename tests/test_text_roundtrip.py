@@ -36,6 +36,7 @@ def test_round_trip_through_text_files(spark, sf001, scratch_dir):
 
 def test_round_trip_statuses(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "feed")
+    # Made-up lines for this test: one good, one without prefix, one bad flag.
     data = ["1,'A','S',1", "'A','S',1", "2,'B','T',x", "3,'C','U',0"]
     spark.createDataFrame([(v,) for v in data], "value string").coalesce(1).write.text(folder)
     tagged = tag_lines(scan_lines(spark, folder))
@@ -44,6 +45,7 @@ def test_round_trip_statuses(spark, scratch_dir):
 
 
 def test_on_malformed_policies(spark):
+    # Made-up lines for this test.
     lines = spark.createDataFrame([(1, "1,'A','S',1"), (2, "junk")], "line_id long, value string")
     assert sorted(rows(parse_entries(lines, "keep"))) == [(1, "A", "S", 1), (2, "Failure: ", "malformed", -1)]
     assert rows(parse_entries(lines, "drop")) == [(1, "A", "S", 1)]

@@ -6,6 +6,7 @@ import pytest
 
 from hitparade.functions.text import clean, member_title, member_words, title_words
 
+# Made-up titles for this test, with the punctuation and spacing cases.
 TOKEN_CASES = [
     ("ROCK & ROLL", ["ROCK", "", "ROLL"]),
     ("HELP !", ["HELP"]),
