@@ -441,6 +441,11 @@ def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RU.chart_runs(SL.latest_per_slot(read_entries(spark, data_dir)))
 
 
+def artist_number_one_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chart_code, artist, hit_weeks, longest_run on the current chart."""
+    return RU.artist_number_one_runs(SL.latest_per_slot(read_entries(spark, data_dir)))
+
+
 def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resent file with its original and whether their lines are identical."""
     return DL.resent_file_check(read_lines(spark, data_dir))

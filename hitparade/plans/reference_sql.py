@@ -323,6 +323,18 @@ SELECT chart_code, artist, title, min(f) AS first_week, max(l) AS last_week, cou
 FROM i GROUP BY chart_code, artist, title, island
 """
 
+ARTIST_NUMBER_ONE_RUNS = f"""
+WITH cur AS ({LATEST_CHART_POSITIONS}),
+w AS (SELECT chart_code, artist, floor(datediff('day', DATE '1970-01-03', chart_week) / 7) AS week_no
+      FROM cur WHERE flag = 1 AND artist IS NOT NULL AND chart_week IS NOT NULL
+      GROUP BY ALL),
+i AS (SELECT *, week_no - row_number() OVER (PARTITION BY chart_code, artist ORDER BY week_no) AS island
+      FROM w),
+r AS (SELECT chart_code, artist, count(*) AS weeks FROM i GROUP BY chart_code, artist, island)
+SELECT chart_code, artist, sum(weeks)::BIGINT AS hit_weeks, max(weeks) AS longest_run
+FROM r GROUP BY chart_code, artist
+"""
+
 RESENT_FILE_CHECK = r"""
 WITH t AS (SELECT source_file, line_no, value, arrived_at,
                   ends_with(source_file, '.resend.txt') AS resend,
@@ -394,5 +406,6 @@ REFERENCE_SQL: dict[str, str] = {
     "entry_quality_check": ENTRY_QUALITY_CHECK,
     "latest_chart_positions": LATEST_CHART_POSITIONS,
     "chart_runs": CHART_RUNS,
+    "artist_number_one_runs": ARTIST_NUMBER_ONE_RUNS,
     "resent_file_check": RESENT_FILE_CHECK,
 }

@@ -76,3 +76,19 @@ def test_resends(spark):
     assert not got["f/2.resend.txt"].identical
     assert not got["f/3.resend.txt"].identical and got["f/3.resend.txt"].original_file is None
     assert not got["f/4.resend.txt"].identical and got["f/4.resend.txt"].n_lines == 2
+
+
+def test_artist_number_one_runs(spark):
+    from hitparade.operators.runs import artist_number_one_runs
+
+    # Made-up entries: hits in weeks 0, 1, 2, 5 and 6 for A on chart T, a non-hit
+    # in week 3, a hit on another chart, a null artist and a flag of 2.
+    data = [
+        (1, "T", _week(0), 1, "A", "X", 1, T), (2, "T", _week(1), 1, "A", "Y", 1, T),
+        (3, "T", _week(1), 2, "A", "Z", 1, T), (4, "T", _week(2), 1, "A", "X", 1, T),
+        (5, "T", _week(3), 1, "A", "X", 0, T), (6, "T", _week(5), 1, "A", "X", 1, T),
+        (7, "T", _week(6), 1, "A", "X", 1, T), (8, "U", _week(3), 1, "A", "X", 1, T),
+        (9, "T", _week(3), 2, None, "X", 1, T), (10, "T", _week(4), 3, "B", "X", 2, T),
+    ]
+    got = sorted(rows(artist_number_one_runs(spark.createDataFrame(data, SCHEMA))))
+    assert got == [("T", "A", 5, 3), ("U", "A", 1, 1)]
