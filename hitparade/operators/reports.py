@@ -97,7 +97,7 @@ def ranked_word_counts(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return rank_all(C.word_counts(entries, stop_words), "word").select("word", "n", "rank")
 
 
-def _section_candidates(stats: DataFrame, stop_words) -> DataFrame:
+def _section_candidates(stats: DataFrame, stop_words, by: tuple[str, ...] = ()) -> DataFrame:
     """(section, key, n) rows that R1, R2, R3, R6 and R7 rank, in one scan.
 
     A token is a candidate for R6 and, unless it is a stop word, for R1; an
@@ -120,10 +120,11 @@ def _section_candidates(stats: DataFrame, stop_words) -> DataFrame:
         .when((kind == S.TITLE) & (hits > 0), F.array(item("R7", hits)))
         .otherwise(none)
     )
-    return stats.select("key", F.explode(per_row).alias("s")).select("s.section", "key", "s.n")
+    return stats.select(*by, "key", F.explode(per_row).alias("s")).select(*by, "s.section", "key", "s.n")
 
 
-def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS) -> DataFrame:
+def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS,
+                            by: tuple[str, ...] = ()) -> DataFrame:
     """R1 to R7 as one table from :func:`hitparade.operators.stats.key_stats`.
 
     ``stats`` should be materialised (checkpointed or written) since it is read
@@ -131,44 +132,57 @@ def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS
     on the row number lets Spark keep only k rows per section in each
     partition before the shuffle, so a section as large as the vocabulary
     never meets in one task. The membership counts of R1's words come from the
-    ``held`` rows of ``stats``, narrowed to those k words by a broadcast semi
-    join, so the entries are read only once for all seven sections.
+    ``held`` rows of ``stats``, narrowed to those k words by a semi join, so
+    the entries are read only once for all seven sections. With ``by`` (the
+    grouping of ``stats``) every group gets its own seven sections.
     """
-    totals = S.totals(stats)
-    t = totals.select(F.struct("n_titles", "n_hit_titles", "n_vocabulary")).scalar()
-
-    order = Window.partitionBy("section").orderBy(F.col("n").desc(), F.col("key").asc())
+    section = F.col("section")
+    order = Window.partitionBy(*by, "section").orderBy(F.col("n").desc(), F.col("key").asc())
     ranked = (
-        _section_candidates(stats, stop_words)
+        _section_candidates(stats, stop_words, by)
         .withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= k)
     )
-    section = F.col("section")
+    r1 = ranked.where(section == "R1").select(*by, "rank", F.col("key").alias("word"), "n")
+    held = S.of_kind(stats, S.HELD, "word", by).select(
+        *by, "word", F.col("n").alias("n_entries"), "n_hits")
+
+    if by:
+        # One totals row per group; the groups' top words are at most k per
+        # group, so both joins stay small next to the statistics.
+        sizes = S.totals(stats, by).select(*by, "n_titles", "n_hit_titles", "n_vocabulary")
+        ranked = ranked.join(sizes, list(by), "left")
+        held_top = held.join(r1.select(*by, "word"), [*by, "word"], "left_semi")
+        r1_held = r1.join(held_top, [*by, "word"], "left").join(sizes, list(by), "left")
+        vocabulary, titles, hit_titles = F.col("n_vocabulary"), F.col("n_titles"), F.col("n_hit_titles")
+    else:
+        t = S.totals(stats).select(F.struct("n_titles", "n_hit_titles", "n_vocabulary")).scalar()
+        # R1 has at most k rows, so the membership rows it keeps are bounded too.
+        held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
+        r1_held = r1.join(F.broadcast(held_top), "word", "left")
+        vocabulary, titles, hit_titles = (
+            t.getField("n_vocabulary"), t.getField("n_titles"), t.getField("n_hit_titles"))
+
     ranked_out = ranked.select(
-        "section", "rank", "key", "n",
-        F.when(section == "R6", C.percent("n", t.getField("n_vocabulary")))
-        .when(section == "R7", C.percent("n", t.getField("n_titles")))
+        *by, "section", "rank", "key", "n",
+        F.when(section == "R6", C.percent("n", vocabulary))
+        .when(section == "R7", C.percent("n", titles))
         .otherwise(F.lit(None).cast("double")).alias("pct"),
     )
-
-    r1 = ranked.where(section == "R1").select("rank", F.col("key").alias("word"), "n")
-    held = S.of_kind(stats, S.HELD, "word").select(
-        "word", F.col("n").alias("n_entries"), "n_hits")
-    # R1 has at most k rows, so the membership rows it keeps are bounded too.
-    held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
-    r1_held = r1.join(F.broadcast(held_top), "word", "left")
     n_entries = F.coalesce("n_entries", F.lit(0))
     n_hits = F.coalesce("n_hits", F.lit(0))
     rates = r1_held.select(
+        *by,
         F.explode(F.array(
             F.struct(F.lit("R4").alias("section"), C.percent(n_hits, n_entries).alias("pct")),
-            F.struct(F.lit("R5").alias("section"), C.percent(n_hits, t.getField("n_hit_titles")).alias("pct")),
+            F.struct(F.lit("R5").alias("section"), C.percent(n_hits, hit_titles).alias("pct")),
         )).alias("r"),
         "rank", "word", "n",
-    ).select(F.col("r.section").alias("section"), "rank", F.col("word").alias("key"), "n", F.col("r.pct").alias("pct"))
+    ).select(*by, F.col("r.section").alias("section"), "rank", F.col("word").alias("key"), "n",
+             F.col("r.pct").alias("pct"))
 
     return ranked_out.unionByName(rates).select(
-        "section", F.col("rank").cast("int").alias("rank"), "key",
+        *by, "section", F.col("rank").cast("int").alias("rank"), "key",
         F.col("n").cast("bigint").alias("n"), "pct",
     )
 
@@ -181,3 +195,11 @@ def chart_report(entries: DataFrame, k: int = 15, stop_words=STOP_WORDS) -> Data
     """
     stats = checkpointed(S.key_stats(entries.select("artist", "title", "flag")))
     return chart_report_from_stats(stats, k, stop_words)
+
+
+def chart_report_by(entries: DataFrame, by: tuple[str, ...] = ("chart_code",), k: int = 15,
+                    stop_words=STOP_WORDS) -> DataFrame:
+    """R1 to R7 for every value of ``by`` (default: each chart), as one table
+    (*by, section, rank, key, n, pct), from one pass over the entries."""
+    stats = checkpointed(S.key_stats(entries.select(*by, "artist", "title", "flag"), by=tuple(by)))
+    return chart_report_from_stats(stats, k, stop_words, tuple(by))

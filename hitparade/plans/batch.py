@@ -231,6 +231,15 @@ def ranked_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_ranked(ranked, out)
 
 
+def chart_report_by_chart(spark: SparkSession, data_dir: str, k: int = 15,
+                          stop_words=STOP_WORDS, out_dir: str | None = None) -> DataFrame:
+    """chart_code, section, rank, key, n, pct: the seven reports of every chart,
+    written as one table."""
+    report = R.chart_report_by(read_entries(spark, data_dir), ("chart_code",), k, stop_words)
+    out = out_dir or new_run_dir(spark, "chart_report_by_chart")
+    return write_table(report, out, sort_within=["chart_code", "section", "rank"])
+
+
 def chart_report(spark: SparkSession, data_dir: str, k: int = 15,
                  stop_words=STOP_WORDS, out_dir: str | None = None) -> DataFrame:
     """R1 to R7 in one table (section, rank, key, n, pct), written once."""

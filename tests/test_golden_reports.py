@@ -140,3 +140,21 @@ def test_nulls_follow_sql_rules(spark):
     assert (t.n_entries, t.n_hits, t.n_titles, t.n_hit_titles, t.n_tokens) == (4, 2, 1, 1, 3)
     assert sorted(rows(C.artist_counts(df))) == [("A", 2), ("B", 1)]
     assert sorted(rows(C.artist_hit_counts(df))) == [("A", 1)]
+
+
+def test_report_by_chart_equals_report_of_each_chart(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from hitparade.sources.tables import read_entries
+
+    # The entries split into three made-up charts by entry id, plus the golden chart.
+    entries = read_entries(spark, sf0001).withColumn(
+        "chart_code", F.concat(F.lit("C"), (F.col("entry_id") % 3).cast("string")))
+    golden = entries_df(spark, GOLDEN).select(
+        F.lit("GOLD").alias("chart_code"), "artist", "title", "flag")
+    both = entries.select("chart_code", "artist", "title", "flag").unionByName(golden)
+    by_chart = rows(R.chart_report_by(both))
+    for code in ("C0", "C1", "C2", "GOLD"):
+        got = [r[1:] for r in by_chart if r[0] == code]
+        expected = rows(R.chart_report(both.where(F.col("chart_code") == code)))
+        assert sorted(got, key=str) == sorted(expected, key=str), code
