@@ -113,6 +113,41 @@ UNION ALL SELECT 'R7', rank, title, n, {_pct('n', '(SELECT c FROM titles)')} FRO
 """
 
 
+def _report_by_chart() -> str:
+    """R1 to R7 for every chart_code of chart_entries."""
+    def top(source: str, key: str, value: str, where: str = "TRUE") -> str:
+        return (f"SELECT * FROM (SELECT chart_code, {key}, {value} AS n, row_number() OVER "
+                f"(PARTITION BY chart_code ORDER BY {value} DESC, {key}) AS rank FROM {source} "
+                f"WHERE {where}) WHERE rank <= 15")
+    return f"""
+WITH e AS (SELECT chart_code, artist, title, flag FROM chart_entries),
+tok AS (SELECT chart_code, unnest({TITLE_WORDS}) AS word FROM e),
+tc AS (SELECT chart_code, word, count(*) AS n FROM tok GROUP BY ALL),
+ac AS (SELECT chart_code, artist, count(*) AS c, count(*) FILTER (WHERE flag = 1) AS h
+       FROM e WHERE artist IS NOT NULL GROUP BY ALL),
+th AS (SELECT chart_code, title, count(*) AS c FROM e WHERE flag = 1 AND title IS NOT NULL GROUP BY ALL),
+hc AS (SELECT chart_code, word, count(*) AS ne, count(*) FILTER (WHERE flag = 1) AS nh
+       FROM (SELECT chart_code, flag, unnest(list_distinct({MEMBER_WORDS})) AS word FROM e) GROUP BY ALL),
+tot AS (SELECT chart_code, count(DISTINCT title) AS titles,
+               count(DISTINCT title) FILTER (WHERE flag = 1) AS hit_titles FROM e GROUP BY chart_code),
+voc AS (SELECT chart_code, count(*) AS vocab FROM tc GROUP BY chart_code),
+r1 AS ({top('tc', 'word', 'n', f'word NOT IN {_STOP}')}),
+r2 AS ({top('ac', 'artist', 'c')}),
+r3 AS ({top('ac', 'artist', 'h', 'h > 0')}),
+r6 AS ({top('tc', 'word', 'n')}),
+r7 AS ({top('th', 'title', 'c')})
+SELECT chart_code, 'R1' AS section, rank::INTEGER AS rank, word AS key, n::BIGINT AS n, NULL::DOUBLE AS pct FROM r1
+UNION ALL SELECT chart_code, 'R2', rank, artist, n, NULL FROM r2
+UNION ALL SELECT chart_code, 'R3', rank, artist, n, NULL FROM r3
+UNION ALL SELECT r1.chart_code, 'R4', r1.rank, r1.word, r1.n, {_pct('coalesce(hc.nh, 0)', 'coalesce(hc.ne, 0)')}
+          FROM r1 LEFT JOIN hc USING (chart_code, word)
+UNION ALL SELECT r1.chart_code, 'R5', r1.rank, r1.word, r1.n, {_pct('coalesce(hc.nh, 0)', 'tot.hit_titles')}
+          FROM r1 LEFT JOIN hc USING (chart_code, word) JOIN tot USING (chart_code)
+UNION ALL SELECT chart_code, 'R6', rank, word, n, {_pct('n', 'voc.vocab')} FROM r6 JOIN voc USING (chart_code)
+UNION ALL SELECT chart_code, 'R7', rank, title, n, {_pct('n', 'tot.titles')} FROM r7 JOIN tot USING (chart_code)
+"""
+
+
 def _ranked_words(entries: str) -> str:
     return f"""
 SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank
@@ -225,6 +260,8 @@ _ENTRIES = "SELECT artist, title, flag FROM chart_entries"
 
 CHART_REPORT = _report(_ENTRIES)
 
+CHART_REPORT_BY_CHART = _report_by_chart()
+
 
 def _section(name: str, key: str) -> str:
     cols = f"rank, key AS {key}, n" + ("" if name in ("R1", "R2", "R3") else ", pct")
@@ -395,6 +432,7 @@ REFERENCE_SQL: dict[str, str] = {
     "title_hit_ratio": TITLE_HIT_RATIO,
     "ranked_word_counts": RANKED_WORD_COUNTS,
     "chart_report": CHART_REPORT,
+    "chart_report_by_chart": CHART_REPORT_BY_CHART,
     "yearly_top_words": YEARLY_TOP_WORDS,
     "yearly_top_artists": YEARLY_TOP_ARTISTS,
     "tag_chart_lines": TAG_CHART_LINES,
