@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from hitparade.llm import (
     compression_rules,
     credentials,
+    decontamination,
     language_id,
+    line_dedup,
     packing,
+    personal_data,
     simhash,
 )
 from hitparade.sources.tables import read_table
 
 #: Secret kinds in the order in which spans that start together are listed.
 SECRET_KINDS = ("assign", "access", "hex", "secret", "identifier", "endpoint")
+PERSONAL_KINDS = ("email", "ip", "card", "phone", "number")
 
 
 def tokenizer_dir() -> str:
@@ -98,3 +102,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document that contains a benchmark passage, with the items found."""
+    return decontamination.find_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document.
+
+    Counts of the plain kinds, a checksum of their places, and all places.
+    """
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    plain, every = F.col("plain"), F.concat("plain", "voted")
+    return found.select(
+        "doc_id", *[_count_kind(plain, k) for k in PERSONAL_KINDS[:4]],
+        F.sha2(_listed(plain, PERSONAL_KINDS, kind_first=True), 256).alias("base_sha256"),
+        _listed(every, PERSONAL_KINDS, kind_first=True).alias("spans"),
+    )
