@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.llm.batches import slices
 from hitparade.plans.workspace import checkpointed
 
 #: How far apart, in code points, the parts of one credential may start.
@@ -87,7 +88,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """doc_id and the arrays ``plain`` and ``weak`` of (kind, start, end) per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             plain = [plain_spans(t or "") for t in batch["text"]]
             weak = [weak_spans(t or "", p) for t, p in zip(batch["text"], plain)]
             yield pd.DataFrame({

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.llm.batches import slices
+
 DIMENSIONS = 1024
 NGRAM = 3
 #: Training documents used per language at most, on average.
@@ -119,7 +121,7 @@ def fit_prototypes(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUA
     sample = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), 1_000_000) < share * 1_000_000)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             found = unit_profiles(batch["text"].tolist())
             for lang, rows in batch.groupby("lang").indices.items():
                 total = found[rows].sum(axis=0, dtype=np.float64)
@@ -147,7 +149,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     table = np.stack([*(prototypes[x] for x in names[:-1]), np.zeros(DIMENSIONS, np.float32)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             found = unit_profiles([t or "" for t in batch["text"]])
             cosines = found @ table.T
             if len(names) > 1:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from hitparade.llm.batches import slices
 from hitparade.plans.workspace import checkpointed
 
 #: Shorter lines recur by chance ("Thank you."), so they are no evidence of copying.
@@ -42,15 +43,20 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _hash(words: list[str], seed: int) -> int:
-    return _signed(xxhash.xxh64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"), seed))
+def _hash(words: list[bytes], seed: int) -> int:
+    return _signed(xxhash.xxh64_intdigest(b" ".join(words), seed))
 
 
-def line_words(line: str) -> list[str]:
-    return line.lower().split()
+def _lines(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "surrogatepass").split(b"\n")
 
 
-def half_keys(words: list[str]) -> set[int]:
+def line_words(line: str) -> list[bytes]:
+    """The words of a line in lower case."""
+    return _lines(line)[0].split()
+
+
+def half_keys(words: list[bytes]) -> set[int]:
     """Hashes of the halves of which at least one survives any single edit.
 
     A partner may be one word shorter, so both possible halves are named.
@@ -59,13 +65,13 @@ def half_keys(words: list[str]) -> set[int]:
     return {_hash(part, seed) for n in sizes for seed, part in enumerate((words[:n], words[-n:]))}
 
 
-def deletion_keys(words: list[str]) -> np.ndarray:
+def deletion_keys(words: list[bytes]) -> np.ndarray:
     """Keys that two different lines share exactly if one edit turns one into the other.
 
     For each place: the rest with the place (a replaced word) and the rest
     alone (a word too many); last, the line itself (a word missing).
     """
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64)
     powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)))
     rest = sums[:-1] + (sums[-1] - sums[1:]) * _INVERSE
@@ -74,7 +80,7 @@ def deletion_keys(words: list[str]) -> np.ndarray:
     return np.concatenate((replaced, rest, sums[-1:])).view(np.int64)
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
+def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     """Whether at most one word was replaced, inserted or left out."""
     if abs(len(a) - len(b)) > 1:
         return False
@@ -86,11 +92,11 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     """line (a hash of its words), first (doc_id and line_no of the earliest) and halves."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [
                 (doc_id, number, _hash(words, 2), list(half_keys(words)))
                 for doc_id, text in zip(batch["doc_id"], batch["text"])
-                for number, words in enumerate(map(line_words, text.split("\n")))
+                for number, words in enumerate(map(bytes.split, _lines(text)))
                 if len(words) >= MIN_LINE_WORDS
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line", "halves"])
@@ -104,16 +110,17 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _with_possible_partner(lines: DataFrame) -> DataFrame:
     """doc_id and line_no of the lines that share a half with another line."""
-    halves = lines.select("line", "first", F.explode("halves").alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    return halves.join(shared, "half", "left_semi").select("first.*").distinct()
+    partnered = halves.join(shared, "half", "left_semi").select("line").distinct()
+    return lines.join(partnered, "line", "left_semi").select("first.*")
 
 
 def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The text of each line that ``places`` names: doc_id, line_no, text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [
                 (doc_id, number, lines[number])
                 for doc_id, text, numbers in zip(batch["doc_id"], batch["text"], batch["numbers"])
@@ -134,7 +141,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     """doc_id and line_no of the lines within one edit of an earlier one."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = [deletion_keys(line_words(t)) for t in batch["line_text"]]
             sizes = [len(k) for k in keys]
             yield pd.DataFrame({
@@ -195,7 +202,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         for t, stay in zip(text, numbers):
             stay, left, long_lines = set(() if stay is None else stay), [], 0
             for number, line in enumerate((t or "").split("\n")):
-                is_long = len(line_words(line)) >= MIN_LINE_WORDS
+                is_long = len(line.encode("utf-8", "surrogatepass").split(None, MIN_LINE_WORDS - 1)) == MIN_LINE_WORDS
                 long_lines += is_long
                 if not is_long or number in stay:
                     left.append(line)

@@ -26,6 +26,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.llm.batches import slices
+
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
 SEPARATOR_ID = 0
@@ -55,7 +57,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOK
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(tokenizer_dir)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.llm.batches import slices
 from hitparade.operators.graph import connected_components
 from hitparade.plans.workspace import checkpointed
 
@@ -70,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """doc_id and fingerprint (a signed long) of every document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             prints = [fingerprint(t, shingle_words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
 

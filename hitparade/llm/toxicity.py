@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitparade.llm.batches import slices
+
 #: Labelled documents used for training at most, on average: half with and half without any category.
 TRAINING_DOCS = 12_000
 FEATURES = 600
@@ -124,7 +126,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"found": [sorted(text_features(t)) for t in batch["text"]],
                                 **{f"y{i}": batch[c].astype(int) for i, c in enumerate(categories)}})
 
@@ -157,7 +159,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             found = chain.probabilities([t or "" for t in batch["text"]]).astype(float)
             yield pd.DataFrame({"doc_id": batch["doc_id"], **{c: found[:, i] for i, c in enumerate(chain.categories)}})
 
