@@ -35,6 +35,9 @@ from hitparade.plans.workspace import checkpointed
 
 #: Shorter lines recur by chance ("Thank you."), so they are no evidence of copying.
 MIN_LINE_WORDS = 5
+#: Up to this many candidate lines, at about 30 bytes each, their places are sent to the
+#: texts; beyond that both are shuffled.
+BROADCAST_LINES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
@@ -116,7 +119,7 @@ def _with_possible_partner(lines: DataFrame) -> DataFrame:
     return lines.join(partnered, "line", "left_semi").select("first.*")
 
 
-def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+def _texts_of(docs: DataFrame, places: DataFrame, broadcast_lines: int) -> DataFrame:
     """The text of each line that ``places`` names: doc_id, line_no, text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,8 +133,9 @@ def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
+    way = "broadcast" if places.count() <= broadcast_lines else "shuffle_hash"
     return (
-        docs.join(wanted.hint("shuffle_hash"), "doc_id")
+        docs.join(wanted.hint(way), "doc_id")
         .mapInPandas(run, f"doc_id {kind}, line_no int, line_text string")
         .dropDuplicates(["doc_id", "line_no"])
     )
@@ -176,7 +180,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier line of the corpus.
 
     Lines of fewer than five words are not compared and stay with the rest. A
@@ -187,7 +191,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     lines = checkpointed(_distinct_lines(texts))
-    candidates = checkpointed(_texts_of(texts, _with_possible_partner(lines)))
+    places = checkpointed(_with_possible_partner(lines))
+    candidates = checkpointed(_texts_of(texts, places, broadcast_lines))
     repeats = _near_repeats(candidates)
     kept = (
         lines.select("first.*").join(repeats, ["doc_id", "line_no"], "left_anti")
