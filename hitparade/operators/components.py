@@ -1,16 +1,9 @@
 """Artist families: connected components of artists linked by shared titles.
 
-The graph is bipartite: artists on one side, titles on the other, and an
-edge for every distinct (artist, title) pair. Two artists are in one family
-when a chain of shared titles joins them. Labels are propagated as Spark
-joins and aggregates over the edge list, never by pairing the artists of a
-title, so a title charted by thousands of artists costs one edge per artist.
-
-Each round: a title takes the smallest label among its artists, an artist
-takes the smallest label among its titles, and then every artist jumps to
-its label's own label (pointer jumping), which halves long chains. Rounds
-stop when no label changes. The labels are checkpointed every round, so the
-plan stays short and a lost executor only repeats one round.
+Two artists are in one family when a chain of shared titles joins them. Every
+artist of a title is linked to the title's smallest artist, never to all the
+others, so a title charted by thousands of artists costs one link per artist.
+The links' connected components are the families.
 """
 
 from __future__ import annotations
@@ -18,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.plans.workspace import checkpointed
-
-MAX_ROUNDS = 100
+from hitparade.operators.graph import connected_components
 
 
 def artist_title_edges(entries: DataFrame) -> DataFrame:
@@ -32,43 +23,14 @@ def artist_title_edges(entries: DataFrame) -> DataFrame:
     )
 
 
-def artist_components(entries: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def artist_components(entries: DataFrame) -> DataFrame:
     """artist, component (smallest artist reachable), size (artists in it)."""
-    edges = checkpointed(artist_title_edges(entries))
-    labels = checkpointed(
-        entries.where(F.col("artist").isNotNull())
-        .select("artist").distinct()
-        .select("artist", F.col("artist").alias("label"))
-    )
-    for _ in range(max_rounds):
-        title_label = (
-            edges.join(labels, "artist")
-            .groupBy("title")
-            .agg(F.min("label").alias("title_label"))
-        )
-        via_titles = (
-            edges.join(title_label, "title")
-            .groupBy("artist")
-            .agg(F.min("title_label").alias("candidate"))
-        )
-        moved = labels.join(via_titles, "artist", "left").select(
-            "artist",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("candidate", "label")).alias("label"),
-        )
-        # Pointer jumping: follow the new label to that artist's new label.
-        target = moved.select(F.col("artist").alias("label"), F.col("label").alias("jump"))
-        updated = checkpointed(
-            moved.join(target, "label", "left").select(
-                "artist", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
-            )
-        )
-        labels = updated.select("artist", "label")
-        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "artist", F.col("label").alias("component"), F.col("size").cast("bigint").alias("size")
+    edges = artist_title_edges(entries)
+    first = edges.groupBy("title").agg(F.min("artist").alias("first_artist"))
+    linked = connected_components(edges.join(first, "title").select("artist", "first_artist"))
+    artists = entries.where(F.col("artist").isNotNull()).select("artist").distinct()
+    labels = artists.join(linked.withColumnRenamed("node", "artist"), "artist", "left").select(
+        "artist", F.coalesce("component", "artist").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("artist", "component", "size")
