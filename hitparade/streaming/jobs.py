@@ -19,7 +19,6 @@ maintain.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,41 +52,36 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def ingest_lines(lines: DataFrame, out: str, checkpoint: str,
                  available_now: bool = False) -> StreamingQuery:
-    """Parse arriving lines once and append them to ``out`` by status.
+    """Parse arriving lines once into two tables under ``out``.
 
-    ``status=ok`` holds the entries (line_id, source_file, artist, title,
-    flag); the other statuses are the quarantine (line_id, raw value). The
-    file sink's commit log makes the append exactly-once across restarts.
+    ``entries`` holds line_id, source_file, artist, title and flag of the ok
+    lines, ``quarantine`` the line_id, value and status of the others. Each
+    batch has its own folder in both, which a repeated batch replaces, so a
+    stop between the two writes neither loses nor repeats a line.
     """
-    tagged = tag_lines(lines.select("line_id", "source_file", "value")).select(
-        "line_id", "source_file", "artist", "title", "flag",
-        F.when(F.col("status") != OK, F.col("raw")).alias("raw"),
-        "status",
-    )
-    writer = (
-        tagged.writeStream.format("parquet")
-        .option("path", out)
-        .partitionBy("status")
-        .outputMode("append")
-    )
-    return _start(writer, checkpoint, available_now, None)
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ok = F.col("status") == OK
+        try:
+            _write_batch(batch.where(ok).select("line_id", "source_file", "artist", "title", "flag"),
+                         f"{out}/entries", batch_id)
+            _write_batch(batch.where(~ok).select("line_id", F.col("raw").alias("value"), "status"),
+                         f"{out}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
-def ingested(spark: SparkSession, out: str) -> DataFrame:
-    """Every line ingested so far (through the sink's commit log)."""
-    return spark.read.parquet(out)
+    tagged = tag_lines(lines.select("line_id", "source_file", "value"))
+    return _start(tagged.writeStream.foreachBatch(write), checkpoint, available_now, None)
 
 
 def ingested_entries(spark: SparkSession, out: str) -> DataFrame:
     """line_id, source_file, artist, title, flag of the ok lines ingested so far."""
-    return ingested(spark, out).where(F.col("status") == OK).select(
-        "line_id", "source_file", "artist", "title", "flag"
-    )
+    return spark.read.parquet(f"{out}/entries").drop(BATCH)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
-    """line_id, status, raw of the bad lines ingested so far."""
-    return ingested(spark, out).where(F.col("status") != OK).select("line_id", "status", "raw")
+    """line_id, value and status of the bad lines ingested so far."""
+    return spark.read.parquet(f"{out}/quarantine").drop(BATCH)
 
 
 # ---------------------------------------------------------------- running counts
@@ -193,14 +187,12 @@ def top_words(lines: DataFrame, out: str, checkpoint: str, k: int = 15, stop_wor
 
 
 def _previous_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of the latest batch before ``batch_id``, if there is one."""
-    try:
-        snaps = spark.read.parquet(out).where(F.col(BATCH) < batch_id)
-    except AnalysisException:
-        # Nothing written yet: this is the first batch.
-        return None
-    last = snaps.agg(F.max(BATCH)).scalar()
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+    """The snapshot of the batch before ``batch_id``; the first batch has none.
+
+    Batches are numbered without gaps, so only that one folder is read, and a
+    folder that can't be read stops the job instead of restarting its totals.
+    """
+    return spark.read.parquet(f"{out}/{BATCH}={batch_id - 1}") if batch_id else None
 
 
 def _report_items(entries: DataFrame) -> DataFrame:
