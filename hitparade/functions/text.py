@@ -79,6 +79,11 @@ def is_stop_word(word, stop_words=STOP_WORDS) -> Column:
     return as_column(word).isin(list(stop_words))
 
 
+def only_hits(flag) -> Column:
+    """The filter for hits: plain, so that it reaches the table scan."""
+    return as_column(flag) == 1
+
+
 def is_hit(flag) -> Column:
     """A hit is an entry whose flag is exactly 1; a null flag is not a hit."""
     return F.coalesce(as_column(flag) == 1, F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, words
+from hitparade.functions.text import STOP_WORDS, clean, is_hit, is_stop_word, only_hits, words
 from hitparade.operators.tokens import remove_stop_table
 
 
@@ -49,11 +49,9 @@ def word_counts_by(entries: DataFrame, group: str, stop_words=STOP_WORDS) -> Dat
 
 def custom_stop_word_counts(entries: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Occurrences of every token not listed in the ``stop_terms`` table."""
-    return (
-        remove_stop_table(_tokens(entries), stop_terms)
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    # Counted first, so that a frequent word meets the list once.
+    counts = _tokens(entries).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return remove_stop_table(counts, stop_terms)
 
 
 def artist_counts(entries: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def artist_counts(entries: DataFrame) -> DataFrame:
 def artist_hit_counts(entries: DataFrame) -> DataFrame:
     """Hits per non-null artist; artists without hits have no row."""
     return (
-        entries.where(F.col("artist").isNotNull() & is_hit("flag"))
+        entries.where(F.col("artist").isNotNull() & only_hits("flag"))
         .groupBy("artist")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -90,7 +88,7 @@ def artist_hit_rate(entries: DataFrame) -> DataFrame:
 def title_hit_counts(entries: DataFrame) -> DataFrame:
     """Hits per non-null title across artists; titles without hits have no row."""
     return (
-        entries.where(F.col("title").isNotNull() & is_hit("flag"))
+        entries.where(F.col("title").isNotNull() & only_hits("flag"))
         .groupBy("title")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -103,7 +101,7 @@ def distinct_titles(entries: DataFrame) -> DataFrame:
 
 def distinct_hit_titles(entries: DataFrame) -> DataFrame:
     """One row: the number of distinct non-null titles among hits."""
-    return entries.where(is_hit("flag")).agg(F.count_distinct("title").alias("n"))
+    return entries.where(only_hits("flag")).agg(F.count_distinct("title").alias("n"))
 
 
 def vocabulary_size(entries: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.text import clean, is_hit, member_title, member_words
+from hitparade.functions.text import clean, member_title, member_words, only_hits
 
 
 def filter_hits(entries: DataFrame) -> DataFrame:
     """Keep the entries whose flag is exactly 1; exact repeats stay repeated."""
-    return entries.where(is_hit("flag"))
+    return entries.where(only_hits("flag"))
 
 
 def normalize_titles(entries: DataFrame, trim: bool = False) -> DataFrame:
@@ -37,4 +37,8 @@ def entries_with_word(entries: DataFrame, word: str) -> DataFrame:
     The comparison is exact and case-sensitive, so 'LOVELY' and 'Love' do not
     hold 'LOVE'. Null titles never match.
     """
-    return entries.where(F.array_contains(member_words("title"), F.lit(word)))
+    if word == "" or " " in word:
+        return entries.where(F.array_contains(member_words("title"), F.lit(word)))
+    # Between spaces, a token is the same as a stretch of text; the title is then cleaned once.
+    padded = F.concat(F.lit(" "), member_title("title"), F.lit(" "))
+    return entries.where(padded.contains(f" {word} "))
