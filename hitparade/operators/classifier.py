@@ -63,6 +63,8 @@ def hit_probabilities(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
         feature_tokens(rows.where(F.col("chart_week") < split))
         .select("tokens", F.col("flag").cast("double").alias("label"))
     )
+    if train.isEmpty():
+        raise ValueError(f"no labelled entries before {split_week} to learn from")
     model = NaiveBayes(
         featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"
     ).fit(train)
@@ -97,6 +99,6 @@ def quality(entries: DataFrame, split_week=SPLIT_WEEK) -> DataFrame:
     ).evaluate(scored)
     counts = rows.agg(
         F.count_if(F.col("chart_week") < split).alias("n_train"),
-        F.count_if(F.col("chart_week") >= split).alias("n_test"),
+        F.count_distinct(F.when(F.col("chart_week") >= split, F.col("entry_id"))).alias("n_test"),
     )
     return counts.select(F.lit(float(auc)).alias("auc"), "n_train", "n_test")
