@@ -19,6 +19,7 @@ from hitparade.plans import batch
 
 JOBS = {
     "report": batch.chart_report_from_lines,
+    "text-report": batch.chart_report_from_text_files,
     "word-list": batch.word_list_from_lines,
     "entries-report": batch.chart_report,
     "current-chart": batch.latest_chart_positions,
@@ -29,7 +30,7 @@ JOBS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hitparade", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS), help="the whole job to run")
-    parser.add_argument("data_dir", help="folder holding chart_lines.parquet and chart_entries.parquet")
+    parser.add_argument("data_dir", help="folder holding chart_lines.parquet and chart_entries.parquet, or text files for text-report")
     parser.add_argument("--out", default=None, help="output folder (default: a new one under spark.checkpoint.dir)")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)

@@ -28,6 +28,10 @@ LINE_PATTERN = (
     r"^\s*+(?>[^']*[^\\D],)\s*+'([^']*)'\s*+,\s*+'([^']*)'\s*+,\s*+([^\\D])"
 )
 
+#: The same for lines whose flag is a digit. No part of the pattern can match in two ways, so
+#: the captured fields are the same as well.
+OK_LINE_PATTERN = LINE_PATTERN.replace(r"([^\\D])", "([0-9])")
+
 OK = "ok"
 MALFORMED = "malformed"
 BAD_FLAG = "bad_flag"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.grammar import (
-    BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK, flag_char, line_status, parsed_fields,
+    BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK, OK_LINE_PATTERN, flag_char, line_status, parsed_fields,
     status_of_flag,
 )
 
@@ -35,7 +35,11 @@ def tag_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Entries of the ok lines only; other lines are dropped."""
-    return tag_lines(lines).where(F.col("status") == OK).drop("status", "raw")
+    fields = [F.regexp_extract("value", OK_LINE_PATTERN, i) for i in (1, 2, 3)]
+    return lines.where(F.col("value").rlike(OK_LINE_PATTERN)).select(
+        *[c for c in lines.columns if c != "value"],
+        fields[0].alias("artist"), fields[1].alias("title"), fields[2].cast("int").alias("flag"),
+    )
 
 
 def parse_lines_keep_failures(lines: DataFrame) -> DataFrame:
@@ -54,19 +58,23 @@ def parse_lines_keep_failures(lines: DataFrame) -> DataFrame:
 STRICT_ERROR_PREFIX = "chart line is not ok"
 
 
-def parse_lines_strict(lines: DataFrame, id_column: str = "line_id") -> DataFrame:
+def parse_lines_strict(lines: DataFrame, id_column: str | None = None) -> DataFrame:
     """Entries of all lines, failing the job at the first line that is not ok.
 
     The check is part of the same projection that produces the entries, so a
-    clean input is read once; the error names the line's id, status and text.
+    clean input is read once; the error names the line's status, text and
+    ``id_column`` (by default its id, or its file if lines have no id).
     """
+    id_column = id_column or next((c for c in ("line_id", "source_file") if c in lines.columns), None)
+    place = F.lit("") if id_column is None else F.concat(
+        F.lit(f"{id_column}="), F.coalesce(F.col(id_column).cast("string"), F.lit("null")), F.lit(" ")
+    )
     tagged = tag_lines(lines)
     ok = F.col("status") == OK
     failure = F.raise_error(
         F.concat(
-            F.lit(STRICT_ERROR_PREFIX + ": "), F.lit(id_column + "="),
-            F.coalesce(F.col(id_column).cast("string"), F.lit("null")),
-            F.lit(" status="), F.col("status"),
+            F.lit(STRICT_ERROR_PREFIX + ": "), place,
+            F.lit("status="), F.col("status"),
             F.lit(" value="), F.col("raw"),
         )
     )

@@ -32,6 +32,7 @@ from hitparade.operators import stats as S
 from hitparade.operators import tokens as T
 from hitparade.operators.ranking import rank_all, top_k_per_group
 from hitparade.plans.workspace import new_run_dir, write_table
+from hitparade.sources.text_files import scan_lines
 from hitparade.sources.tables import (
     read_entries, read_lines, read_stop_terms, read_watch_terms,
 )
@@ -274,7 +275,11 @@ def parse_lines_strict(spark: SparkSession, data_dir: str, out_dir: str | None =
     Raises :class:`BadLineError`; the failed write commits no files.
     """
     parsed = L.parse_lines_strict(read_lines(spark, data_dir).select("line_id", "value"))
-    out = out_dir or new_run_dir(spark, "parse_lines_strict")
+    return write_checked(parsed, out_dir or new_run_dir(spark, "parse_lines_strict"))
+
+
+def write_checked(parsed: DataFrame, out: str) -> DataFrame:
+    """Write parsed lines; a line that a strict parse refuses raises :class:`BadLineError`."""
     try:
         return write_table(parsed, out)
     except Exception as exc:  # Spark wraps the task error; surface ours
@@ -299,8 +304,7 @@ def chart_report_from_lines(spark: SparkSession, data_dir: str, k: int = 15,
     """Whole job from delivered lines to the seven reports.
 
     Writes under ``out_dir``: ``lines/`` (every line tagged once, partitioned
-    by status, so ``status=ok`` holds the entries and the other two
-    partitions are the quarantine with line_id, status and raw value),
+    by status), ``quarantine/`` (the bad lines: line_id, value, status),
     ``status_counts/`` and ``report/``. Bad lines never stop the job.
     """
     out = out_dir or new_run_dir(spark, "chart_report_from_lines")
@@ -308,6 +312,23 @@ def chart_report_from_lines(spark: SparkSession, data_dir: str, k: int = 15,
     return report_from_entries(entries, f"{out}/report", k, stop_words)
 
 
+def chart_report_from_text_files(spark: SparkSession, path: str, k: int = 15, stop_words=STOP_WORDS,
+                                 on_malformed: str = "drop", out_dir: str | None = None) -> DataFrame:
+    """Whole job from the text files under ``path`` to the seven reports.
+
+    Lines that are not ok are set aside in a quarantine table with their file
+    (``drop``), counted as placeholder entries (``keep``), or stop the job
+    before anything is reported (``fail``, with :class:`BadLineError`).
+    """
+    out = out_dir or new_run_dir(spark, "chart_report_from_text_files")
+    lines = scan_lines(spark, path)
+    if on_malformed == "drop":
+        entries = ingest_lines(lines, out)
+    else:
+        entries = write_checked(L.parse_entries(lines, on_malformed), f"{out}/entries")
+    return report_from_entries(entries, f"{out}/report", k, stop_words)
+
+
 def word_list_from_lines(spark: SparkSession, data_dir: str, stop_words=STOP_WORDS,
                          out_dir: str | None = None) -> DataFrame:
     """Whole job from delivered lines to the complete ranked word list."""
@@ -323,11 +344,13 @@ def word_list_from_lines(spark: SparkSession, data_dir: str, stop_words=STOP_WOR
 def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
     """Tag every line once, write it partitioned by status, and count statuses.
 
-    Returns the ok entries (line_id, artist, title, flag) read from the
-    written table, so later steps never parse again.
+    Bad lines also get a ``quarantine`` table with what identifies them, value
+    and status. Returns the ok entries read from the written table, so later
+    steps never parse again.
     """
-    tagged = L.tag_lines(lines.select("line_id", "value")).select(
-        "line_id", "artist", "title", "flag",
+    ids = [c for c in ("line_id", "source_file") if c in lines.columns][:1]
+    tagged = L.tag_lines(lines.select(*ids, "value")).select(
+        *ids, "artist", "title", "flag",
         F.when(F.col("status") != OK, F.col("raw")).alias("raw"),
         "status",
     )
@@ -337,12 +360,9 @@ def ingest_lines(lines: DataFrame, out: str) -> DataFrame:
     # At most one row per status.
     for row in counts.collect():
         log.info("lines with status %s: %d", row["status"], row["n"])
-    return table.where(F.col("status") == OK).select("line_id", "artist", "title", "flag")
-
-
-def quarantine(table: DataFrame) -> DataFrame:
-    """The bad lines of a table written by :func:`ingest_lines`."""
-    return table.where(F.col("status") != OK).select("line_id", "status", "raw")
+    bad = table.where(F.col("status") != OK).select(*ids, F.col("raw").alias("value"), "status")
+    write_table(bad, f"{out}/quarantine")
+    return table.where(F.col("status") == OK).select(*ids, "artist", "title", "flag")
 
 
 def report_from_entries(entries: DataFrame, out: str, k: int = 15,

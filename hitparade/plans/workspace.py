@@ -62,11 +62,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    The schema comes from ``df``: a partitioned write of no rows leaves no file to tell it.
+    """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
