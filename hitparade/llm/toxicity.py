@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.llm.batches import slices
+from hitparade.plans.workspace import checkpointed
 
 #: Labelled documents used for training at most, on average: half with and half without any category.
 TRAINING_DOCS = 12_000
@@ -117,6 +118,27 @@ def training_sample(docs: DataFrame, labels: DataFrame, categories: tuple[str, .
     return texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id")).select("text", *categories)
 
 
+def _telling_features(sample: DataFrame, categories: tuple[str, ...]) -> list[str]:
+    """The features whose share of toxic documents is farthest from the overall share."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            seen, bad = Counter(), Counter()
+            for text, is_toxic in zip(batch["text"], batch[list(categories)].any(axis=1)):
+                found = text_features(text)
+                seen.update(found)
+                if is_toxic:
+                    bad.update(found)
+            yield pd.DataFrame([(f, n, bad[f]) for f, n in seen.items()], columns=["feature", "docs", "toxic_docs"])
+
+    share = sample.agg(F.avg((F.greatest(*categories, F.lit(0)) > 0).cast("int"))).first()[0] or 0.0
+    counts = sample.mapInPandas(run, "feature string, docs long, toxic_docs long").groupBy("feature").agg(
+        F.sum("docs").alias("docs"), F.sum("toxic_docs").alias("toxic_docs"))
+    worth = F.abs(F.col("toxic_docs") - F.col("docs") * share) / F.sqrt("docs")
+    best = counts.where(F.col("docs") >= MIN_FEATURE_DOCS).orderBy(worth.desc(), "feature").limit(FEATURES)
+    return [r["feature"] for r in best.collect()]
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
               training_docs: int = TRAINING_DOCS) -> Chain:
     """Learn the chain from ``labels`` (doc_id and one 0/1 column per category).
@@ -124,31 +146,26 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
     Rows with a null label are left out. A category without examples gets
     probability near 0.
     """
+    return fit_sample(training_sample(docs, labels, categories, training_docs), categories)
+
+
+def fit_sample(sample: DataFrame, categories: tuple[str, ...]) -> Chain:
+    """Learn the chain from all of ``sample``: text and one 0/1 column per category, of bounded size."""
+    sample = checkpointed(sample.select("text", *categories))
+    columns = {f: i for i, f in enumerate(_telling_features(sample, categories))}
+    names = [f"y{i}" for i in range(len(categories))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            yield pd.DataFrame({"found": [sorted(text_features(t)) for t in batch["text"]],
-                                **{f"y{i}": batch[c].astype(int) for i, c in enumerate(categories)}})
+            found = [[columns[f] for f in text_features(t) & columns.keys()] for t in batch["text"]]
+            yield pd.DataFrame({"found": found, **{n: batch[c] for n, c in zip(names, categories)}})
 
-    names = [f"y{i}" for i in range(len(categories))]
-    sample = training_sample(docs, labels, categories, training_docs)
-    rows = sample.mapInPandas(run, ", ".join(["found array<string>", *[f"{n} int" for n in names]])).toPandas()
-    y = rows[names].to_numpy(np.float32).reshape(len(rows), len(names))
-    toxic = y.any(axis=1)
-    seen, bad = Counter(), Counter()
-    for found, is_toxic in zip(rows["found"], toxic):
-        seen.update(found)
-        if is_toxic:
-            bad.update(found)
-    # Features whose share of toxic documents is farthest from the overall share.
-    expected = toxic.mean() if len(toxic) else 0
-    worth = {f: abs(bad[f] - n * expected) / n**0.5 for f, n in seen.items() if n >= MIN_FEATURE_DOCS}
-    chosen = sorted(worth, key=lambda f: (-worth[f], f))[:FEATURES]
-    chain = Chain(categories, {f: i for i, f in enumerate(chosen)}, ())
-    x = np.zeros((len(rows), len(chosen)), np.float32)
+    # At most the size of the sample, with a few small numbers per document.
+    rows = sample.mapInPandas(run, ", ".join(["found array<int>", *[f"{n} int" for n in names]])).toPandas()
+    x = np.zeros((len(rows), len(columns)), np.float32)
     for row, found in enumerate(rows["found"]):
-        x[row, [chain.columns[f] for f in found if f in chain.columns]] = 1
-    return Chain(categories, chain.columns, _fit_weights(x, y))
+        x[row, found] = 1
+    return Chain(categories, columns, _fit_weights(x, rows[names].to_numpy(np.float32).reshape(len(rows), len(names))))
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -169,6 +186,6 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     )
 
 
-def find_toxic(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], threshold: float = 0.5) -> DataFrame:
+def find_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """The documents with at least one category above ``threshold``, with all probabilities."""
-    return score(docs, fit_chain(docs, labels, categories)).where(F.greatest(*categories, F.lit(0.0)) > threshold)
+    return score(docs, chain).where(F.greatest(*chain.categories, F.lit(0.0)) > threshold)
