@@ -35,7 +35,7 @@ from hitparade.plans.workspace import checkpointed
 
 #: Shorter lines recur by chance ("Thank you."), so they are no evidence of copying.
 MIN_LINE_WORDS = 5
-#: Up to this many candidate lines, at about 30 bytes each, their places are sent to the
+#: Up to this many candidate lines, at about 70 bytes each, their places are sent to the
 #: texts; beyond that both are shuffled.
 BROADCAST_LINES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -62,17 +62,19 @@ def line_words(line: str) -> list[bytes]:
 def half_keys(words: list[bytes]) -> set[int]:
     """Hashes of the halves of which at least one survives any single edit.
 
-    A partner may be one word shorter, so both possible halves are named.
+    A partner may be one word shorter, so both possible halves are named. Keys of
+    first halves are even, those of last halves odd.
     """
     sizes = {len(words) // 2, (len(words) - 1) // 2}
-    return {_hash(part, seed) for n in sizes for seed, part in enumerate((words[:n], words[-n:]))}
+    return {_hash(part, end) & ~1 | end for n in sizes for end, part in enumerate((words[:n], words[-n:]))}
 
 
-def deletion_keys(words: list[bytes]) -> np.ndarray:
+def deletion_keys(words: list[bytes], same_start: bool = True, same_end: bool = True) -> tuple[np.ndarray, ...]:
     """Keys that two different lines share exactly if one edit turns one into the other.
 
-    For each place: the rest with the place (a replaced word) and the rest
-    alone (a word too many); last, the line itself (a word missing).
+    Three arrays: for each place the edit can have, the rest with the place (a
+    replaced word) and the rest alone (a word too many); and the line itself (a
+    word missing).
     """
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64)
     powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
@@ -80,7 +82,9 @@ def deletion_keys(words: list[bytes]) -> np.ndarray:
     rest = sums[:-1] + (sums[-1] - sums[1:]) * _INVERSE
     place = np.arange(1, len(words) + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
     replaced = (rest ^ place) * np.uint64(_BASE) + np.uint64(len(words))
-    return np.concatenate((replaced, rest, sums[-1:])).view(np.int64)
+    half = (len(words) - 1) // 2
+    places = slice(0 if same_end else half, None if same_start else len(words) - half)
+    return tuple(x.view(np.int64) for x in (replaced[places], rest[places], sums[-1:]))
 
 
 def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
@@ -92,51 +96,64 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """line (a hash of its words), first (doc_id and line_no of the earliest) and halves."""
+    """line (a hash of its words), first (doc_id and line_no of the earliest), size and halves."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = [
-                (doc_id, number, _hash(words, 2), list(half_keys(words)))
+                (doc_id, number, _hash(words, 2), len(words), list(half_keys(words)))
                 for doc_id, text in zip(batch["doc_id"], batch["text"])
                 for number, words in enumerate(map(bytes.split, _lines(text)))
                 if len(words) >= MIN_LINE_WORDS
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line", "halves"])
+            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line", "size", "halves"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = docs.mapInPandas(run, f"doc_id {kind}, line_no int, line long, halves array<long>")
+    lines = docs.mapInPandas(run, f"doc_id {kind}, line_no int, line long, size int, halves array<long>")
     return lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("halves").alias("halves")
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("size").alias("size"),
+        F.any_value("halves").alias("halves"),
     )
 
 
 def _with_possible_partner(lines: DataFrame) -> DataFrame:
-    """doc_id and line_no of the lines that share a half with another line."""
-    halves = lines.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    partnered = halves.join(shared, "half", "left_semi").select("line").distinct()
-    return lines.join(partnered, "line", "left_semi").select("first.*")
+    """The lines that share a half with another line: doc_id, line_no and what is known of the edit.
+
+    If only the first half is shared, the edit lies in the rest, and the other way
+    round; if all partners have as many words, a word can only have been replaced.
+    """
+    halves = lines.select("line", "size", F.explode("halves").alias("half"))
+    shared = (
+        halves.groupBy("half")
+        .agg(F.min("line").alias("a"), F.max("line").alias("b"), (F.min("size") < F.max("size")).alias("uneven"))
+        .where("a != b").select("half", "uneven")
+    )
+    partnered = halves.join(shared, "half").groupBy("line").agg(
+        F.bool_or(F.col("half") % 2 == 0).alias("same_start"), F.bool_or(F.col("half") % 2 != 0).alias("same_end"),
+        F.bool_or("uneven").alias("uneven"),
+    )
+    return lines.join(partnered, "line").select("first.*", "same_start", "same_end", "uneven")
 
 
 def _texts_of(docs: DataFrame, places: DataFrame, broadcast_lines: int) -> DataFrame:
-    """The text of each line that ``places`` names: doc_id, line_no, text."""
+    """The lines that ``places`` names, with their text as line_text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = [
-                (doc_id, number, lines[number])
-                for doc_id, text, numbers in zip(batch["doc_id"], batch["text"], batch["numbers"])
-                for lines in [text.split("\n")] for number in numbers if number < len(lines)
+                (doc_id, w["line_no"], lines[w["line_no"]], w["same_start"], w["same_end"], w["uneven"])
+                for doc_id, text, wanted_lines in zip(batch["doc_id"], batch["text"], batch["wanted"])
+                for lines in [text.split("\n")] for w in wanted_lines if w["line_no"] < len(lines)
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line_text"])
+            yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line_text", *known])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
+    known = ["same_start", "same_end", "uneven"]
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", *known)).alias("wanted"))
     way = "broadcast" if places.count() <= broadcast_lines else "shuffle_hash"
     return (
         docs.join(wanted.hint(way), "doc_id")
-        .mapInPandas(run, f"doc_id {kind}, line_no int, line_text string")
+        .mapInPandas(run, f"doc_id {kind}, line_no int, line_text string, " + ", ".join(f"{k} boolean" for k in known))
         .dropDuplicates(["doc_id", "line_no"])
     )
 
@@ -146,14 +163,15 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            keys = [deletion_keys(line_words(t)) for t in batch["line_text"]]
-            sizes = [len(k) for k in keys]
+            known = zip(batch["line_text"], batch["same_start"], batch["same_end"], batch["uneven"])
+            keys = [deletion_keys(line_words(t), a, b)[: 3 if uneven else 1] for t, a, b, uneven in known]
+            sizes = [sum(map(len, k)) for k in keys]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].repeat(sizes), "line_no": batch["line_no"].repeat(sizes),
-                "variant": np.concatenate([np.zeros(0, np.int64), *keys]),
+                "variant": np.concatenate([np.zeros(0, np.int64), *(part for k in keys for part in k)]),
                 # 0: a replaced word, 1: the rest without one word, 2: the line itself
                 "role": np.concatenate([np.zeros(0, np.int8), *(
-                    np.repeat(np.array([0, 1, 2], np.int8), [n // 2, n // 2, 1]) for n in sizes)]),
+                    np.full(len(part), role, np.int8) for k in keys for role, part in enumerate(k))]),
             })
 
     kind = lines.schema["doc_id"].dataType.simpleString()
