@@ -1,194 +1,81 @@
-"""The legacy console report, produced as a table of text lines.
+"""The rankings that the legacy console program printed, for every delivered file.
 
-The legacy report parses each line with a sequence of parsers (prefix,
-quoted artist, comma, quoted title, comma, one flag character), each skipping
-leading white space first. A line that fails becomes the entry
-``("Failure: ", <parser message>, -1)`` and is counted like any other entry:
-its placeholder artist in the artist rankings, its message words in the word
-counts, its message in the distinct titles. A flag character that is not a
-digit makes the number conversion throw, which ends the run before anything
-is printed. Otherwise the report is the full word list and then seven
-banner-headed top-15 sections of ``(key,value)`` tuples.
+The program read one file a run, with a sequence of parsers for each line:
+prefix, quoted artist, comma, quoted title, comma, one flag character, each
+after any white space. A line that failed became the entry
+``("Failure: ", <parser message>, -1)`` and was counted like any other: its
+placeholder in the artist rankings, its message words in the word counts. A
+flag that is not a digit ended the run before anything was printed.
 
-Here the stage a line fails at, and the character it fails on, come from one
-Java regular expression whose stages are nested optional groups, so parsing
-stays inside Spark's generated code. The reports are the library's own
-operators run on the entries with the placeholders, and the printing is
-string formatting of the ranked rows.
+Here every file is a group of one job. The rankings are the library's own,
+computed for all files at once.
 """
 
 from __future__ import annotations
 
-import functools
-import unicodedata
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.operators.counts import word_counts
+from hitparade.functions.grammar import BAD_FLAG, FAILURE_ARTIST, OK
+from hitparade.functions.text import is_stop_word
+from hitparade.operators import stats as S
+from hitparade.operators.lines import tag_lines
 from hitparade.operators.ranking import rank_all
-from hitparade.operators.reports import chart_report
-
-# Regular expressions of the legacy parsers, as their messages print them.
-PREFIX_REGEX = r"([^']*)([^\\D])(,)"
-QUOTED_REGEX = r"(')([^']*)(')"
-FLAG_REGEX = r"[^\\D]"
-
-# Every parser stage reached, as nested optional groups. Group 1 is the
-# leading white space; then, for each stage, its white space and its match:
-# prefix 2, white space 3, artist 4, 5, comma 6, 7, title 8, 9, comma 10, 11,
-# flag 12. White space is possessive and the prefix atomic, as the legacy
-# parsers never give back what they matched.
-STAGES_PATTERN = (
-    r"^(\s*+)(?:((?>[^']*[^\\D],))(\s*+)(?:('[^']*')(\s*+)(?:(,)(\s*+)"
-    r"(?:('[^']*')(\s*+)(?:(,)(\s*+)(?:([^\\D]))?)?)?)?)?)?"
-)
-STAGE_GROUPS = [2, 4, 6, 8, 10, 12]
-STAGE_EXPECTED = [
-    f"string matching regex `{PREFIX_REGEX}'",
-    f"string matching regex `{QUOTED_REGEX}'",
-    "`,'",
-    f"string matching regex `{QUOTED_REGEX}'",
-    "`,'",
-    f"string matching regex `{FLAG_REGEX}'",
-]
-
-FAILURE_ARTIST = "Failure: "
-
-# The legacy console banners: each section is a rule, a heading and an
-# underline; the fifth section is followed by two lines holding one space.
-RULE = "-----------------------------------------------"
-SECTION_HEADINGS = [
-    ("R1", "Top 15 Word Counts: ", "___________________"),
-    ("R2", "Top 15 Artist With The Most Songs In Top 40 List: ",
-     "________________________________________________"),
-    ("R3", "Top 15 Artist With The Most Songs At Number 1 Spot: ",
-     "_______________________________________________"),
-    ("R4", "Top 15 Word Prob. In % Of((Song With This Word And Are Also # 1)/((All Aongs With Frequent Word)) ",
-     "_____________________________________________________________________________________________"),
-    ("R5", "Top 15 Word Prob. In % Of((Song With This Word And Are Also # 1)/((# Of # 1 Songs)) ",
-     "____________________________________________________________________________"),
-    ("R6", "Top 15 Most Probable Frequent Words In % Of Top 40 Song Titles: ",
-     "_________________________________________________"),
-    ("R7", "Top 15 Highest Probaility Of A Song Being Top In %: ",
-     "________________________________________________"),
-]
+from hitparade.operators.reports import chart_report_from_stats
+from hitparade.plans.workspace import checkpointed
 
+# The parts of a line in order: what matches each, and what the parser's message calls it.
+PREFIX = (r"(?>[^']*[^\\D],)", r"string matching regex `([^']*)([^\\D])(,)'")
+QUOTED = (r"'[^']*'", "string matching regex `(')([^']*)(')'")
+COMMA = (",", "`,'")
+FLAG = (r"[^\\D]", r"string matching regex `[^\\D]'")
+PARTS = (PREFIX, QUOTED, COMMA, QUOTED, COMMA, FLAG)
 
-@functools.lru_cache(maxsize=1)
-def _decimal_digits() -> tuple[str, str]:
-    """Every Unicode decimal digit and its ASCII digit, for number conversion
-    that accepts any decimal digit as Java's does."""
-    src, dst = [], []
-    for cp in range(0x80, 0x110000):
-        ch = chr(cp)
-        if unicodedata.category(ch) == "Nd":
-            src.append(ch)
-            dst.append(str(unicodedata.digit(ch)))
-    return "".join(src), "".join(dst)
 
-
-def _group(value: Column, index: int) -> Column:
-    return F.regexp_extract(value, STAGES_PATTERN, index)
-
-
-def legacy_parse(lines: DataFrame) -> DataFrame:
-    """Each line as the legacy parsers read it: ``outcome`` is 'ok', 'failure'
-    or 'abort' (a matched flag that is not a decimal digit), with artist,
-    title and flag of the entry it becomes (placeholders for failures)."""
-    v = F.col("value")
-    groups = {i: _group(v, i) for i in range(1, 13)}
-    lengths = [F.length(groups[i]) for i in range(1, 13)]
-    reached = [groups[g] != "" for g in STAGE_GROUPS]
-
-    # The failing stage is the first one whose group is empty; it failed at
-    # the character after everything matched before it, its white space included.
+def parser_message(value: Column) -> Column:
+    """What the parser says about a malformed line: the part it expected and what stands there."""
     message = F.lit(None).cast("string")
-    for stage in reversed(range(len(STAGE_GROUPS))):
-        consumed = lengths[0]
-        for i in range(1, STAGE_GROUPS[stage] - 1):
-            consumed = consumed + lengths[i]
-        found = F.when(consumed >= F.length(v), F.lit("end of source")).otherwise(
-            F.concat(F.lit("`"), v.substr(consumed + 1, F.lit(1)), F.lit("'")))
-        earlier_ok = F.lit(True)
-        for s in range(stage):
-            earlier_ok = earlier_ok & reached[s]
-        message = F.when(earlier_ok & ~reached[stage], F.concat(
-            F.lit(STAGE_EXPECTED[stage] + " expected but "), found, F.lit(" found"))).otherwise(message)
-
-    src, dst = _decimal_digits()
-    flag_char = groups[12]
-    is_digit = flag_char.rlike(r"^\p{Nd}$")
-    ascii_flag = F.translate(flag_char, src, dst)
-    outcome = (
-        F.when(message.isNotNull(), F.lit("failure"))
-        .when(is_digit, F.lit("ok"))
-        .otherwise(F.lit("abort"))
+    # From the last part back, so that the first part that fails decides.
+    for number in reversed(range(len(PARTS))):
+        before = r"^\s*+" + "".join(pattern + r"\s*+" for pattern, _ in PARTS[:number])
+        expected = PARTS[number][1]
+        rest = F.substring(value, F.length(F.regexp_extract(value, before, 0)) + 1, F.lit(1))
+        found = F.when(rest == "", "end of source").otherwise(F.concat(F.lit("`"), rest, F.lit("'")))
+        text = F.concat(F.lit(f"{expected} expected but "), found, F.lit(" found"))
+        message = F.when(~value.rlike(before + PARTS[number][0]), text).otherwise(message)
+    return message
+
+
+def legacy_entries(lines: DataFrame) -> DataFrame:
+    """Every line with its status and the entry it became: a placeholder if it is malformed."""
+    tagged = tag_lines(lines)
+    ok = F.col("status") == OK
+    return tagged.select(
+        *[c for c in lines.columns if c != "value"], "status",
+        F.when(ok, F.col("artist")).otherwise(FAILURE_ARTIST).alias("artist"),
+        F.when(ok, F.col("title")).otherwise(parser_message(F.col("raw"))).alias("title"),
+        F.when(ok, F.col("flag")).otherwise(-1).alias("flag"),
     )
-    parsed = lines.select(
-        "*",
-        outcome.alias("outcome"),
-        message.alias("_message"),
-        groups[4].alias("_artist_q"),
-        groups[8].alias("_title_q"),
-        ascii_flag.alias("_flag"),
-    )
-    ok = F.col("outcome") == "ok"
-
-    def unquote(name: str) -> Column:
-        quoted = F.col(name)
-        return quoted.substr(F.lit(2), F.length(quoted) - 2)
-
-    return parsed.select(
-        *lines.columns,
-        "outcome",
-        F.when(ok, unquote("_artist_q")).otherwise(F.lit(FAILURE_ARTIST)).alias("artist"),
-        F.when(ok, unquote("_title_q")).otherwise(F.col("_message")).alias("title"),
-        F.when(ok, F.col("_flag").cast("int")).otherwise(F.lit(-1)).alias("flag"),
-    )
-
 
-def _tuple(key: Column, value: Column) -> Column:
-    return F.concat(F.lit("("), key, F.lit(","), value, F.lit(")"))
 
+def printed_rankings(lines: DataFrame, k: int = 15) -> DataFrame:
+    """source_file, section, rank, key and value of everything that was printed.
 
-def _ratio_text(pct: Column) -> Column:
-    # The legacy report prints 0 / 0.0 as NaN.
-    return F.coalesce(pct.cast("string"), F.lit("NaN"))
-
-
-def printed_lines(lines: DataFrame, k: int = 15) -> DataFrame:
-    """line_no, text: the legacy console report for these lines.
-
-    Empty when any line has a flag that is not a decimal digit, since such a
-    line ends the legacy run before it prints; that check stops at the first
-    such line. Otherwise the full word list comes first, in rank order, then the
-    seven sections.
+    ``lines`` has source_file and value. R0 is the whole word list, R1 to R7
+    are the top ``k`` of the chart report. ``value`` is the count in R0 to R3 and
+    the percentage in the others, NaN for 0 / 0. A file with a flag that is not a
+    digit has no rows.
     """
-    spark = lines.sparkSession
-    parsed = legacy_parse(lines)
-    if parsed.where(F.col("outcome") == "abort").limit(1).count() > 0:
-        return spark.createDataFrame([], "line_no bigint, text string")
-    entries = parsed.select("artist", "title", "flag")
-
-    word_list = rank_all(word_counts(entries), "word").select(
-        F.col("rank").alias("line_no"), _tuple(F.col("word"), F.col("n").cast("string")).alias("text"))
-    n_words = word_list.agg(F.count(F.lit(1))).scalar()
-
-    report = chart_report(entries, k)
-    is_count = F.col("section").isin("R1", "R2", "R3")
-    value = F.when(is_count, F.col("n").cast("string")).otherwise(_ratio_text(F.col("pct")))
-    body = report.select("section", (F.col("rank") + 3).alias("pos"), _tuple(F.col("key"), value).alias("text"))
-    banners = []
-    for section, heading, underline in SECTION_HEADINGS:
-        banners += [(section, 0, RULE), (section, 1, heading), (section, 2, underline)]
-        if section == "R5":
-            banners += [("R5", 1000, RULE), ("R5", 1001, " "), ("R5", 1002, " ")]
-    banners.append(("R7", 1003, RULE))
-    banner_df = spark.createDataFrame(banners, "section string, pos int, text string")
-    # At most seven sections of k tuples and their banners: one small ordered task.
-    numbered = body.unionByName(banner_df).withColumn(
-        "line_in_report", F.row_number().over(Window.orderBy("section", "pos")))
-    report_lines = numbered.select((F.col("line_in_report") + n_words).alias("line_no"), "text")
-    return word_list.unionByName(report_lines).select(
-        F.col("line_no").cast("bigint").alias("line_no"), "text")
+    file = ("source_file",)
+    entries = legacy_entries(lines.select(*file, "value"))
+    ended = entries.where(F.col("status") == BAD_FLAG).select(*file).distinct()
+    stats = checkpointed(S.key_stats(entries.join(ended, list(file), "left_anti"), by=file))
+
+    words = S.of_kind(stats, S.TOKEN, "key", file).where(~is_stop_word("key"))
+    word_list = rank_all(words, "key", group="source_file").select(
+        *file, F.lit("R0").alias("section"), "rank", "key", F.col("n").cast("double").alias("value"))
+    value = F.when(F.col("section").isin("R1", "R2", "R3"), F.col("n").cast("double")).otherwise(
+        F.coalesce("pct", F.lit(float("nan"))))
+    report = chart_report_from_stats(stats, k, by=file).select(
+        *file, "section", F.col("rank").cast("bigint").alias("rank"), "key", value.alias("value"))
+    return word_list.unionByName(report)

@@ -44,9 +44,13 @@ def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = 15, by: st
     )
 
 
-def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None = None) -> DataFrame:
+def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None = None,
+             group: str | None = None) -> DataFrame:
     """Rank every row (1..N, no gaps) without moving all rows into one task.
 
+    With ``group`` every value of that column has a ranking of its own, which
+    may still spread over many tasks.
+
     The rows are range-partitioned on the ranking order, so partition ``i``
     holds only rows that rank before those of partition ``i + 1``, and sorted
     inside each partition. A row's rank is its index inside its partition plus
@@ -57,7 +61,7 @@ def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _order(key, by)
+    order = [F.col(group).asc()] * bool(group) + _order(key, by)
     ordered = (
         counts.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
@@ -74,7 +78,12 @@ def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     # One row per partition: a size bound that does not grow with the data.
-    return ordered.join(F.broadcast(offsets), "_part").select(
+    ranked = ordered.join(F.broadcast(offsets), "_part").select(
         *[c for c in counts.columns],
         (F.col("_offset") + local_index + 1).cast("bigint").alias("rank"),
     )
+    if not group:
+        return ranked
+    first = ranked.groupBy(group).agg(F.min("rank").alias("_first"))
+    return ranked.join(first, group).select(
+        *counts.columns, (F.col("rank") - F.col("_first") + 1).alias("rank"))

@@ -454,11 +454,10 @@ def hit_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_printout(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """line_no, text: the legacy console report for the delivered lines,
-    failure placeholders and parser messages included; empty when a flag that
-    is not a digit ends the legacy run."""
-    lines = read_lines(spark, data_dir)
-    return P.printed_lines(lines.select("line_id", "source_file", "line_no", "value"), k)
+    """source_file, section, rank, key, value: the rankings that the legacy program
+    printed for each delivered file, failure placeholders and parser messages
+    included; a file with a flag that is not a digit printed nothing."""
+    return P.printed_rankings(read_lines(spark, data_dir), k)
 
 
 # ---------------------------------------------------------------- runs and deliveries
