@@ -35,9 +35,6 @@ from hitparade.plans.workspace import checkpointed
 
 #: Shorter lines recur by chance ("Thank you."), so they are no evidence of copying.
 MIN_LINE_WORDS = 5
-#: Up to this many candidate lines, at about 70 bytes each, their places are sent to the
-#: texts; beyond that both are shuffled.
-BROADCAST_LINES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
@@ -135,24 +132,24 @@ def _with_possible_partner(lines: DataFrame) -> DataFrame:
     return lines.join(partnered, "line").select("first.*", "same_start", "same_end", "uneven")
 
 
-def _texts_of(docs: DataFrame, places: DataFrame, broadcast_lines: int) -> DataFrame:
+def _texts_of(whole: DataFrame, places: DataFrame, id_at: int, text_at: int) -> DataFrame:
     """The lines that ``places`` names, with their text as line_text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = [
                 (doc_id, w["line_no"], lines[w["line_no"]], w["same_start"], w["same_end"], w["uneven"])
-                for doc_id, text, wanted_lines in zip(batch["doc_id"], batch["text"], batch["wanted"])
+                for doc_id, text, wanted_lines in zip(batch[f"c{id_at}"], batch[f"c{text_at}"], batch["wanted"])
                 for lines in [text.split("\n")] for w in wanted_lines if w["line_no"] < len(lines)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line_text", *known])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = places.schema["doc_id"].dataType.simpleString()
     known = ["same_start", "same_end", "uneven"]
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", *known)).alias("wanted"))
-    way = "broadcast" if places.count() <= broadcast_lines else "shuffle_hash"
+    wanted = places.groupBy(F.col("doc_id").alias("wanted_id")).agg(
+        F.collect_list(F.struct("line_no", *known)).alias("wanted"))
     return (
-        docs.join(wanted.hint(way), "doc_id")
+        whole.join(wanted.hint("shuffle_hash"), F.col(f"c{id_at}") == F.col("wanted_id"))
         .mapInPandas(run, f"doc_id {kind}, line_no int, line_text string, " + ", ".join(f"{k} boolean" for k in known))
         .dropDuplicates(["doc_id", "line_no"])
     )
@@ -198,7 +195,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier line of the corpus.
 
     Lines of fewer than five words are not compared and stay with the rest. A
@@ -207,15 +204,22 @@ def drop_repeated_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES)
     that share a doc_id count as one document and keep the same lines. All
     columns are returned; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lines = checkpointed(_distinct_lines(texts))
+    id_at, text_at = map(docs.columns.index, ("doc_id", "text"))
+    # Numbered names can't clash with those used here.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    doc_id, text = F.col(f"c{id_at}"), F.col(f"c{text_at}")
+    usable = doc_id.isNotNull() & text.isNotNull()
+    whole = numbered.where(usable)
+
+    lines = checkpointed(_distinct_lines(whole.select(doc_id.alias("doc_id"), text.alias("text"))))
     places = checkpointed(_with_possible_partner(lines))
-    candidates = checkpointed(_texts_of(texts, places, broadcast_lines))
-    repeats = _near_repeats(candidates)
+    # The documents are joined twice, for the texts of candidate lines and for the lines
+    # that stay. Both joins are in one query and take the same columns, dealt out by the
+    # same key, so Spark moves the texts between executors once and reads them twice.
+    repeats = _near_repeats(_texts_of(whole, places, id_at, text_at))
     kept = (
         lines.select("first.*").join(repeats, ["doc_id", "line_no"], "left_anti")
-        .groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers"))
-        .withColumnRenamed("doc_id", "kept_id")
+        .groupBy(F.col("doc_id").alias("kept_id")).agg(F.collect_list("line_no").alias("numbers"))
     )
 
     @pandas_udf("string")
@@ -224,7 +228,7 @@ def drop_repeated_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES)
         out = []
         for t, stay in zip(text, numbers):
             stay, left, long_lines = set(() if stay is None else stay), [], 0
-            for number, line in enumerate((t or "").split("\n")):
+            for number, line in enumerate(t.split("\n")):
                 is_long = len(line.encode("utf-8", "surrogatepass").split(None, MIN_LINE_WORDS - 1)) == MIN_LINE_WORDS
                 long_lines += is_long
                 if not is_long or number in stay:
@@ -232,12 +236,9 @@ def drop_repeated_lines(docs: DataFrame, broadcast_lines: int = BROADCAST_LINES)
             out.append("\n".join(left) if stay or not long_lines else None)
         return pd.Series(out, dtype=object)
 
-    whole = docs.select(F.struct("*").alias("doc"))
-    joined = whole.join(kept.hint("shuffle_hash"), F.col("doc.doc_id") == kept["kept_id"], "left")
-    unchanged = F.col("doc.doc_id").isNull() | F.col("doc.text").isNull()
-    return (
-        joined.select("doc", unchanged.alias("same"), rebuilt("doc.text", "numbers").alias("left"))
-        .where("same or left is not null")
-        .select(F.col("doc").withField("text", F.when(F.col("same"), F.col("doc.text")).otherwise(F.col("left"))).alias("doc"))
-        .select("doc.*")
+    shortened = (
+        whole.join(kept.hint("shuffle_hash"), doc_id == F.col("kept_id"), "left")
+        .withColumn("left", rebuilt(text, "numbers")).where("left is not null")
+        .select(*[F.col("left" if i == text_at else c).alias(c) for i, c in enumerate(numbered.columns)])
     )
+    return shortened.unionByName(numbered.where(~usable)).toDF(*docs.columns)

@@ -87,9 +87,8 @@ def test_lines_go_when_an_earlier_one_is_within_one_word(spark):
         if any((d, n) in stay for n, _ in numbered) or all(len(line.split()) < 5 for _, line in numbered):
             expected[d] = "\n".join(left)
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc string")
-    for broadcast_lines in (0, 1000):
-        got = line_dedup.drop_repeated_lines(docs, broadcast_lines).collect()
-        assert {r["doc_id"]: r["text"] for r in got} == expected and {r["doc"] for r in got} == {"kept"}
+    got = line_dedup.drop_repeated_lines(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected and {r["doc"] for r in got} == {"kept"}
 
 
 def test_line_dedup_odd_rows(odd_docs, no_docs):
