@@ -61,7 +61,7 @@ def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(group).asc()] * bool(group) + _order(key, by)
+    order = ([F.col(group).asc()] if group else []) + _order(key, by)
     ordered = (
         counts.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
