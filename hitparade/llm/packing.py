@@ -25,6 +25,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hitparade.llm.batches import slices
 
@@ -32,6 +33,7 @@ SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
 SEPARATOR_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 #: How the vocabulary's makers split a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -47,6 +49,20 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(folder: str) -> Tokenizer:
+    """The same vocabulary in its slower form, which takes any text."""
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text, without a separator."""
+    try:
+        return load_encoding(folder).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:  # a stretch of a million spaces or line breaks is too much for its word pattern
+        return np.array(load_tokenizer(folder).encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS,
                  with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens and, on request, ids.
@@ -56,12 +72,10 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOK
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_dir)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.uint32(SEPARATOR_ID))
+                ids = np.append(token_ids(text or "", tokenizer_dir), np.uint32(SEPARATOR_ID))
                 for start in range(0, len(ids), length):
                     part = ids[start : start + length]
                     row = (doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids))

@@ -47,6 +47,12 @@ def test_sequences_hold_their_pieces(odd_docs):
     assert {r["sequence_id"]: len(r["ids"]) for r in got} == {r[0]: r[1] for r in placed}
 
 
+def test_a_very_long_gap_between_words_has_ids():
+    text = "one" + " " * 1_100_000 + "two"
+    tokenizer = Tokenizer.from_file(os.path.join(folder(), "byte_bpe_50k.json"))
+    assert packing.token_ids(text, folder()).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(1).integers(1, 101, 400)
     free, expected = [], {}
