@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitparade.functions.grammar import BAD_FLAG, FAILURE_ARTIST, OK
+from hitparade.functions.grammar import BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK
 from hitparade.functions.text import is_stop_word
 from hitparade.operators import stats as S
 from hitparade.operators.lines import tag_lines
@@ -32,28 +32,36 @@ FLAG = (r"[^\\D]", r"string matching regex `[^\\D]'")
 PARTS = (PREFIX, QUOTED, COMMA, QUOTED, COMMA, FLAG)
 
 
-def parser_message(value: Column) -> Column:
-    """What the parser says about a malformed line: the part it expected and what stands there."""
-    message = F.lit(None).cast("string")
-    # From the last part back, so that the first part that fails decides.
-    for number in reversed(range(len(PARTS))):
-        before = r"^\s*+" + "".join(pattern + r"\s*+" for pattern, _ in PARTS[:number])
-        expected = PARTS[number][1]
-        rest = F.substring(value, F.length(F.regexp_extract(value, before, 0)) + 1, F.lit(1))
-        found = F.when(rest == "", "end of source").otherwise(F.concat(F.lit("`"), rest, F.lit("'")))
-        text = F.concat(F.lit(f"{expected} expected but "), found, F.lit(" found"))
-        message = F.when(~value.rlike(before + PARTS[number][0]), text).otherwise(message)
-    return message
+#: As many parts as match from the start of a line, with the white space after them.
+READ_PATTERN = r"^\s*+" + "".join(rf"(?:{pattern}\s*+" for pattern, _ in PARTS[:-1]) + ")?+" * (len(PARTS) - 1)
+
+
+def parser_message(value: Column, read: Column) -> Column:
+    """What the parser says about a malformed line: the part it expected and what stands there.
+
+    ``read`` is the text that the parser had read by then (``READ_PATTERN``).
+    Quotes and a last comma tell how many parts that was: a quoted field brings
+    two quotes, and each of the other parts ends in a comma. The prefix may hold
+    one quote, which doesn't count.
+    """
+    quotes = F.length(read) - F.length(F.replace(read, F.lit("'")))
+    parts_read = quotes - quotes % 2 + read.rlike(r",\s*+\z").cast("int")
+    expected = F.get(F.array(*[F.lit(name) for _, name in PARTS]), parts_read)
+    rest = F.substring(value, F.length(read) + 1, F.lit(1))
+    found = F.when(rest == "", "end of source").otherwise(F.concat(F.lit("`"), rest, F.lit("'")))
+    return F.concat(expected, F.lit(" expected but "), found, F.lit(" found"))
 
 
 def legacy_entries(lines: DataFrame) -> DataFrame:
     """Every line with its status and the entry it became: a placeholder if it is malformed."""
-    tagged = tag_lines(lines)
     ok = F.col("status") == OK
+    # A projection of its own, so that the pattern runs once for a malformed line.
+    read = F.when(F.col("status") == MALFORMED, F.regexp_extract("raw", READ_PATTERN, 0))
+    tagged = tag_lines(lines).withColumn("_read", read)
     return tagged.select(
         *[c for c in lines.columns if c != "value"], "status",
         F.when(ok, F.col("artist")).otherwise(FAILURE_ARTIST).alias("artist"),
-        F.when(ok, F.col("title")).otherwise(parser_message(F.col("raw"))).alias("title"),
+        F.when(ok, F.col("title")).otherwise(parser_message(F.col("raw"), F.col("_read"))).alias("title"),
         F.when(ok, F.col("flag")).otherwise(-1).alias("flag"),
     )
 

@@ -31,6 +31,7 @@ from hitparade.operators import slots as SL
 from hitparade.operators import stats as S
 from hitparade.operators import tokens as T
 from hitparade.operators.ranking import rank_all, top_k_per_group
+from hitparade.plans.chart_table import merge_into_chart
 from hitparade.plans.workspace import new_run_dir, write_table
 from hitparade.sources.text_files import scan_lines
 from hitparade.sources.tables import (
@@ -393,8 +394,8 @@ def latest_chart_positions(spark: SparkSession, data_dir: str, as_of=None,
 
     Loads before ``as_of`` (default: halfway between the first and the last
     load) build the current chart, which is written as a table; the loads from
-    ``as_of`` on are then merged into it and the new version is written
-    beside it. Returns the merged table.
+    ``as_of`` on are then merged into it, which writes only the chart years that
+    they touch. Returns the merged table.
     """
     entries = read_entries(spark, data_dir)
     if as_of is None:
@@ -406,10 +407,8 @@ def latest_chart_positions(spark: SparkSession, data_dir: str, as_of=None,
     else:
         cutoff = F.lit(as_of).cast("timestamp_ntz")
     out = out_dir or new_run_dir(spark, "latest_chart_positions")
-    first = write_table(SL.latest_per_slot(entries.where(F.col("loaded_at") < cutoff)),
-                        f"{out}/version=1")
-    later = entries.where(F.col("loaded_at") >= cutoff)
-    return write_table(SL.merge_latest(first, later), f"{out}/version=2")
+    merge_into_chart(entries.where(F.col("loaded_at") < cutoff), f"{out}/chart", merge=1)
+    return merge_into_chart(entries.where(F.col("loaded_at") >= cutoff), f"{out}/chart", merge=2)
 
 
 # ---------------------------------------------------------------- sketches

@@ -19,7 +19,9 @@ maintain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +34,9 @@ from hitparade.operators.ranking import top_k
 from hitparade.operators.slots import is_late
 
 BATCH = "batch_id"
+#: Every so many batches a counting job writes all its counts instead of the changed ones, so
+#: that readers never need more batches than that. Part of the format of its output.
+ALL_COUNTS_EVERY = 50
 
 
 def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
@@ -47,6 +52,11 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
 
 
+def _last_batch(written: DataFrame) -> int:
+    """The latest batch in a table of batch folders, told from its files' names."""
+    return max(int(re.search(rf"{BATCH}=(\d+)", name)[1]) for name in written.inputFiles())
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -87,35 +97,51 @@ def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- running counts
 
 
-def _changelog(counts: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's
-    changed rows to ``out/batch_id=<n>``."""
+def _changelog(counts: DataFrame, keys: list[str], out: str, checkpoint: str,
+               available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, writing each batch's changed
+    rows to ``out/batch_id=<n>``, and now and then all rows."""
+    spark, values = counts.sparkSession, [c for c in counts.columns if c not in keys]
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % ALL_COUNTS_EVERY == 0:
+            changes = batch.withColumn(BATCH, F.lit(batch_id))
+            batch = _latest(_log_since_all(spark, out, batch_id - 1).unionByName(changes), keys, values)
         _write_batch(batch, out, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)
 
 
-def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest value of every key in a changelog written by a counting job."""
-    log = spark.read.parquet(out)
+def _log_since_all(spark: SparkSession, out: str, last: int) -> DataFrame:
+    """What was written up to batch ``last`` from the latest batch with all counts on."""
+    first = last // ALL_COUNTS_EVERY * ALL_COUNTS_EVERY
+    folders = [f"{out}/{BATCH}={n}" for n in range(first, last + 1)]
+    return spark.read.option("basePath", out).parquet(*folders)
+
+
+def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     latest = F.max_by(F.struct(*values), F.col(BATCH))
     return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col("v." + c).alias(c) for c in values])
 
 
+def current_counts(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest value of every key in a changelog written by a counting job."""
+    return _latest(_log_since_all(spark, out, _last_batch(spark.read.parquet(out))), keys, values)
+
+
 def word_counts(lines: DataFrame, out: str, checkpoint: str, stop_words=STOP_WORDS,
                 available_now: bool = False) -> StreamingQuery:
     """Running occurrences of every non-stop title word over the ok lines."""
     counts = C.word_counts(parse_lines(lines.select("value")), stop_words)
-    return _changelog(counts, out, checkpoint, available_now)
+    return _changelog(counts, ["word"], out, checkpoint, available_now)
 
 
 def artist_hit_counts(lines: DataFrame, out: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Running hits per artist over the ok lines."""
     counts = C.artist_hit_counts(parse_lines(lines.select("value")))
-    return _changelog(counts, out, checkpoint, available_now)
+    return _changelog(counts, ["artist"], out, checkpoint, available_now)
 
 
 def line_status_counts(lines: DataFrame, out: str, checkpoint: str,
@@ -125,7 +151,7 @@ def line_status_counts(lines: DataFrame, out: str, checkpoint: str,
     Needs only ``source_file`` and ``value``, so it runs on raw text files too.
     """
     counts = line_status_summary(lines.select("source_file", "value"))
-    return _changelog(counts, out, checkpoint, available_now)
+    return _changelog(counts, ["source_file", "status"], out, checkpoint, available_now)
 
 
 def weekly_hits(entries: DataFrame, out: str, late_out: str, checkpoint: str,
@@ -144,7 +170,7 @@ def weekly_hits(entries: DataFrame, out: str, late_out: str, checkpoint: str,
         .groupBy("chart_code", "chart_week")
         .agg(F.count(F.lit(1)).alias("n_entries"), F.count_if(is_hit("flag")).alias("n_hits"))
     )
-    counting = _changelog(on_time, out, f"{checkpoint}/counts", available_now)
+    counting = _changelog(on_time, ["chart_code", "chart_week"], out, f"{checkpoint}/counts", available_now)
     late_rows = entries.where(late).select("entry_id", "chart_code", "chart_week", "loaded_at")
     writer = late_rows.writeStream.format("parquet").option("path", late_out).outputMode("append")
     side = _start(writer, f"{checkpoint}/late", available_now, None)
@@ -156,9 +182,7 @@ def weekly_hits(entries: DataFrame, out: str, late_out: str, checkpoint: str,
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The snapshot written by the latest batch of a report job."""
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max(BATCH)).scalar()
-    return snaps.where(F.col(BATCH) == last).drop(BATCH)
+    return spark.read.parquet(f"{out}/{BATCH}={_last_batch(spark.read.parquet(out))}")
 
 
 def top_words(lines: DataFrame, out: str, checkpoint: str, k: int = 15, stop_words=STOP_WORDS,
@@ -230,19 +254,22 @@ def _report_items(entries: DataFrame) -> DataFrame:
 def _report_state(entries: DataFrame) -> DataFrame:
     """The running aggregate behind the streaming report, one row per key.
 
-    Besides the counts it keeps when a key was first counted (``first_n``,
-    ``first_hit``) and last changed (``last``), as micro-batch timestamps; a
-    replayed batch keeps its timestamp, so these are stable.
+    Besides the counts it keeps the times of the first and last batch that added
+    to a key's occurrences and hits, and ``now``, the time of this batch. A
+    replayed batch keeps its time. The times only tell batches apart
+    (see :func:`_first_counted`), so a clock that was set back does no harm.
     """
     now = F.col("_now")
     items = _report_items(entries).withColumn("_now", F.current_timestamp())
-    return items.groupBy("kind", "key").agg(
-        F.sum("n").alias("n"), F.sum("hits").alias("hits"),
-        F.sum("held").alias("held"), F.sum("held_hits").alias("held_hits"),
-        F.min(F.when(F.col("n") > 0, now)).alias("first_n"),
-        F.min(F.when(F.col("hits") > 0, now)).alias("first_hit"),
-        F.max(now).alias("last"),
-    )
+    sums = [F.sum(c).alias(c) for c in ("n", "hits", "held", "held_hits")]
+    times = [f(F.when(F.col(c) > 0, now)).alias(f"{name}_{c}")
+             for c in ("n", "hits") for name, f in (("first", F.min), ("last", F.max))]
+    return items.groupBy("kind", "key").agg(*sums, *times).withColumn("now", F.current_timestamp())
+
+
+def _first_counted(count: str) -> Column:
+    """Whether this batch, and none before it, added to ``count`` (n or hits) of a key."""
+    return (F.col(f"first_{count}") == F.col("now")) & (F.col(f"last_{count}") == F.col("now"))
 
 
 CANDIDATE_COLUMNS = ["section", "key", "n", "held", "held_hits"]
@@ -310,9 +337,7 @@ def chart_report(lines: DataFrame, out: str, checkpoint: str, k: int = 15,
 
 def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
                         state_dir: str, report_dir: str, k: int, stop_words) -> None:
-    new = F.col("first_n") == F.col("last")
-    new_hit = F.col("first_hit") == F.col("last")
-    kind = F.col("kind")
+    new, new_hit, kind = _first_counted("n"), _first_counted("hits"), F.col("kind")
     added = changed.agg(
         F.count_if((kind == S.TITLE) & new).alias("titles"),
         F.count_if((kind == S.TITLE) & new_hit).alias("hit_titles"),

@@ -7,9 +7,11 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitparade.operators.slots import latest_per_slot, merge_latest, quality_check
 from hitparade.plans import batch
+from hitparade.plans.chart_table import merge_into_chart
 from hitparade.sources.tables import read_entries
 
 from helpers import rows, same_rows
@@ -64,3 +66,22 @@ def test_strict_parse_fails_and_writes_nothing(spark, sf0001, scratch_dir):
     with pytest.raises(batch.BadLineError, match="line_id="):
         batch.parse_lines_strict(spark, sf0001, out_dir=out)
     assert glob.glob(os.path.join(out, "**", "*.parquet"), recursive=True) == []
+
+
+def test_a_merge_writes_only_the_years_it_touches(spark, sf0001, scratch_dir):
+    entries = read_entries(spark, sf0001)
+    correction = entries.where("year(chart_week) = 2015").limit(1).withColumns(
+        {"title": F.lit("CORRECTED"), "loaded_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    merge_into_chart(entries, scratch_dir + "/chart", merge=1)
+    merged = merge_into_chart(correction, scratch_dir + "/chart", merge=2)
+    assert same_rows(rows(merged), rows(latest_per_slot(entries.unionByName(correction))))
+    written = [name for name in os.listdir(scratch_dir + "/chart/merge=2") if name.startswith("chart_year")]
+    assert written == ["chart_year=2015"]
+    assert merged.where("title = 'CORRECTED'").count() == 1
+
+
+def test_a_chart_can_start_empty(spark, sf0001, scratch_dir):
+    entries = read_entries(spark, sf0001)
+    assert merge_into_chart(entries.where("false"), scratch_dir + "/chart", merge=1).count() == 0
+    merged = merge_into_chart(entries, scratch_dir + "/chart", merge=2)
+    assert merged.count() == latest_per_slot(entries).count()

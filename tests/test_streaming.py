@@ -151,3 +151,26 @@ def test_raw_text_files_feed_counts_and_report(spark, scratch_dir):
     assert same_rows(rows(jobs.report_snapshot(spark, out)), rows(R.chart_report(entries)))
     assert same_rows(rows(jobs.current_counts(spark, s_out, ["source_file", "status"], ["n"])),
                      rows(L.line_status_summary(lines)))
+
+
+def test_counts_are_written_whole_now_and_then(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "ALL_COUNTS_EVERY", 2)
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    for number, artist in enumerate(["ALPHA", "BETA", "ALPHA", "GAMMA"]):
+        line = _lines_df(spark, [f"K1,2001,0{number},1,'{artist}','NIGHT TRAIN',1"], number, T0)
+        line.coalesce(1).write.mode("append").parquet(landing)
+        _run(jobs.artist_hit_counts(line_stream(spark, landing, 1), out, ck, available_now=True))
+        whole = f"{out}/batch_id={number}"
+        if number and number % 2 == 0 and os.path.exists(whole):
+            assert sorted(rows(spark.read.parquet(whole))) == [("ALPHA", 2), ("BETA", 1)]
+    counts = jobs.current_counts(spark, out, ["artist"], ["n"])
+    assert sorted(rows(counts)) == [("ALPHA", 2), ("BETA", 1), ("GAMMA", 1)]
+    assert not any("batch_id=1" in name for name in counts.inputFiles())
+
+
+def test_new_keys_are_told_by_batch_and_not_by_order_of_time(spark):
+    # first_hits, last_hits and now, in a made-up order of batches 5, 9 and then 2: the clock was set back.
+    state = spark.createDataFrame(
+        [("first hit now", 2, 2, 2), ("hit before, and now", 2, 9, 2), ("hit before only", 5, 5, 2), ("never", None, None, 2)],
+        "key string, first_hits int, last_hits int, now int")
+    assert rows(state.where(jobs._first_counted("hits")).select("key")) == [("first hit now",)]
