@@ -44,8 +44,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by how well it compresses, with the counts behind the verdict."""
-    return compression_rules.measure(read_table(spark, data_dir, "documents"))
+    """Judge every document by how well it compresses, with the counts behind the verdict.
+
+    The limits are learnt from the documents labelled as good.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    limits = compression_rules.fit_limits(docs, read_table(spark, data_dir, "labels"))
+    return compression_rules.measure(docs, limits)
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hitparade.llm import compression_rules, jobs, language_id, packing, toxicity
@@ -98,6 +99,16 @@ def test_compression_tells_prose_from_filler_and_noise(spark):
     assert {r["doc_id"] for r in compression_rules.keep_good(docs).collect()} == {1, 4}
 
 
+def test_learnt_limits_reject_junk_and_keep_clean_text(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    limits = compression_rules.fit_limits(docs, labels.where("doc_id % 2 = 0"))
+    held = compression_rules.measure(docs, limits).join(labels.where("doc_id % 2 = 1"), "doc_id").where("not base_failed")
+    kept = {r["quality"]: r["kept"] for r in held.groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.2
+    assert compression_rules.fit_limits(docs, labels.limit(0)) == compression_rules.WIDE_LIMITS
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     got = {r["doc_id"]: r for r in jobs.predict_languages(spark, sf001).collect()}
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(sf001 + "/documents.parquet").collect()}
