@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import re
 import zlib
 
 import numpy as np
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -99,6 +101,18 @@ def test_compression_tells_prose_from_filler_and_noise(spark):
     assert {r["doc_id"] for r in compression_rules.keep_good(docs).collect()} == {1, 4}
 
 
+def test_a_bad_stretch_counts_wherever_it_lies():
+    # Words and encoded data are made up for the test.
+    rng = np.random.default_rng(6)
+    lexicon = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(800)]
+    prose = " ".join(rng.choice(lexicon, 2000)).encode()[:4096]
+    encoded = base64.b64encode(rng.bytes(4000))[:4090]
+    compressor = zstandard.ZstdCompressor(level=3)
+    assert compression_rules.compression_verdict(prose, compressor)[1:] == (0, True)
+    for data in (prose + encoded, encoded + prose):
+        assert compression_rules.compression_verdict(data, compressor)[1:] == (1, False)
+
+
 def test_learnt_limits_reject_junk_and_keep_clean_text(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     limits = compression_rules.fit_limits(docs, labels.where("doc_id % 2 = 0"))
