@@ -8,7 +8,7 @@ earliest line is the one with the smallest doc_id, then line number.
 
 Three things keep the number of variants small without losing a match:
 
-* Exact repeats are merged first.
+* Exact repeats are merged first, whatever the length of the line.
 * One edit leaves the first or the last half of a line as it was. Only lines
   that share a half with another line can have a partner and get variants.
 * A variant's hash is put together from running sums over the line's word
@@ -33,7 +33,7 @@ from pyspark.sql.functions import pandas_udf
 from hitparade.llm.batches import slices
 from hitparade.plans.workspace import checkpointed
 
-#: Shorter lines recur by chance ("Thank you."), so they are no evidence of copying.
+#: In shorter lines one other word makes another line, so only exact repeats of them count.
 MIN_LINE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -98,10 +98,11 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = [
-                (doc_id, number, _hash(words, 2), len(words), list(half_keys(words)))
+                (doc_id, number, _hash(words, 2), len(words),
+                 list(half_keys(words)) if len(words) >= MIN_LINE_WORDS else [])
                 for doc_id, text in zip(batch["doc_id"], batch["text"])
                 for number, words in enumerate(map(bytes.split, _lines(text)))
-                if len(words) >= MIN_LINE_WORDS
+                if words
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "line", "size", "halves"])
 
@@ -198,9 +199,9 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier line of the corpus.
 
-    Lines of fewer than five words are not compared and stay with the rest. A
-    document that loses all its longer lines goes as a whole. Documents with a
-    null or empty text, or without a doc_id, are returned as they are. Rows
+    Lines of fewer than five words go only if they repeat exactly, apart from case
+    and white space. Blank lines stay. A document that loses all lines with words
+    goes as a whole. Documents with a null or blank text, or without a doc_id, are returned as they are. Rows
     that share a doc_id count as one document and keep the same lines. All
     columns are returned; an empty table gives an empty result.
     """
@@ -227,13 +228,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         """The remaining text, or null if the document goes."""
         out = []
         for t, stay in zip(text, numbers):
-            stay, left, long_lines = set(() if stay is None else stay), [], 0
-            for number, line in enumerate(t.split("\n")):
-                is_long = len(line.encode("utf-8", "surrogatepass").split(None, MIN_LINE_WORDS - 1)) == MIN_LINE_WORDS
-                long_lines += is_long
-                if not is_long or number in stay:
-                    left.append(line)
-            out.append("\n".join(left) if stay or not long_lines else None)
+            stay, lines = set(() if stay is None else stay), t.split("\n")
+            left = [x for n, x in enumerate(lines) if n in stay or not x.encode("utf-8", "surrogatepass").strip()]
+            out.append("\n".join(left) if stay or len(left) == len(lines) else None)
         return pd.Series(out, dtype=object)
 
     shortened = (

@@ -78,19 +78,26 @@ def test_lines_go_when_an_earlier_one_is_within_one_word(spark):
     lines += [["the", "Cat", "sat", "on", "it"], ["THE", "cat", "sat", "on", "it"]]
     rows = [(d, "\n".join(" ".join(x) for x in lines[d * 4 : d * 4 + 4]), "kept") for d in range(len(lines) // 4 + 1)]
     order = [(d, n, line.lower().split()) for d, text, _ in rows for n, line in enumerate(text.split("\n"))]
-    long_lines = [x for x in order if len(x[2]) >= 5]
-    stay = {x[:2] for i, x in enumerate(long_lines) if all(distance(x[2], y[2]) > 1 for y in long_lines[:i])}
+    stay = {x[:2] for i, x in enumerate(order) if not any(
+        x[2] == y[2] or min(len(x[2]), len(y[2])) >= 5 and distance(x[2], y[2]) <= 1 for y in order[:i])}
     expected = {}
     for d, text, _ in rows:
         numbered = list(enumerate(text.split("\n")))
-        left = [line for n, line in numbered if (d, n) in stay or len(line.split()) < 5]
-        if any((d, n) in stay for n, _ in numbered) or all(len(line.split()) < 5 for _, line in numbered):
+        left = [line for n, line in numbered if (d, n) in stay or not line.strip()]
+        if any((d, n) in stay for n, _ in numbered) or len(left) == len(numbered):
             expected[d] = "\n".join(left)
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc string")
     got = line_dedup.drop_repeated_lines(docs).collect()
     assert {r["doc_id"]: r["text"] for r in got} == expected and {r["doc"] for r in got} == {"kept"}
 
 
+def test_short_lines_go_only_if_they_repeat(spark):
+    rows = [(1, "All rights reserved.\n\none two three four five six\n版权所有"), (2, "all rights  reserved.\nAll rights waived.\n版权所有"),
+            (3, "one two three four five six\nonly here"), (4, "One two three four five six\n\nonly here"), (5, " \n")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "All rights waived.", 3: "only here", 5: " \n"}
+
+
 def test_line_dedup_odd_rows(odd_docs, no_docs):
     got = line_dedup.drop_repeated_lines(odd_docs)
     assert got.columns == odd_docs.columns and line_dedup.drop_repeated_lines(no_docs).count() == 0
