@@ -34,8 +34,16 @@ EMAIL = rf"(?:(?<!{_MAIL})|\G){_MAIL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Numbers of 7 to 12 digits in two to five groups: the doubtful spans.
-NUMBER = r"[(0-9](?<![0-9A-Za-z+./,-][(0-9])(?:[ ()./-]{0,2}[0-9]){6,12}+(?![0-9A-Za-z@])(?![ ().,/-]{1,2}[0-9])"
+#: Numbers that are complete by their groups, so that another may follow after a space.
+_COMPLETE = (
+    r"\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{4}"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{5,9}"
+)
+#: The doubtful spans: complete numbers, and any others of 7 to 13 digits. A comma ends both.
+NUMBER = (
+    rf"(?=[(0-9])(?<![0-9A-Za-z+./-])(?:(?:{_COMPLETE})(?![0-9A-Za-z@])(?![./-][0-9])"
+    r"|[(0-9](?:[ ()./-]{0,2}[0-9]){6,12}+(?![0-9A-Za-z@])(?![ ()./-]{1,2}[0-9]))"
+)
 CONTEXT_CHARS = 40
 
 #: Words that announce a person's number, and words that announce other numbers.
