@@ -11,13 +11,19 @@ with the hashes at all positions of all documents. Around every hit the two
 texts are laid side by side, and the overlap counts only if some stretch of 15
 words (or the whole item, if it is shorter) agrees in at least 80 %.
 
+Items of fewer than 15 words have masks of their own, as long as the item: cut into
+two blocks more than words may differ, at least two blocks stay as they were. An item
+of up to four words must occur exactly.
+
 Everything is an expression over one scan of the documents: no text is moved
 between executors. The benchmark side is broadcast in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +37,45 @@ OVERLAP_WORDS = 15
 MIN_AGREEMENT_PERCENT = 80
 #: What separates words: white space, and punctuation of the ASCII, Latin, general and CJK blocks.
 WORD_BREAK = r"[\x00-/:-@\[-`{-\xBF\u2000-\u206F\u3000-\u303F]+"
+#: Letters of scripts without spaces: each counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 #: Words of benchmark text broadcast at a time, at about 50 bytes each.
 BLOCK_WORDS = 1_000_000
 
 
+def split_words(text: Column) -> Column:
+    """A text's words in lower case; the first and the last may be empty."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.split(F.lower(spaced), WORD_BREAK)
+
+
 def word_hashes(text: Column) -> Column:
     """The hashes of a text's words in lower case."""
-    return F.transform(F.split(F.lower(text), WORD_BREAK), lambda w: F.xxhash64(w))
+    return F.transform(split_words(text), lambda w: F.xxhash64(w))
+
+
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """The places that each mask for items of ``length`` words looks at."""
+    blocks = length * (100 - MIN_AGREEMENT_PERCENT) // 100 + 2
+    cuts = [range(length * b // blocks, length * (b + 1) // blocks) for b in range(blocks)]
+    return [(*a, *b) for a, b in combinations(cuts, 2)]
+
+
+def _short_seeds(word: Callable[[int], Column], length: int) -> list[Column]:
+    """A seed for each mask of that length; ``word`` gives the word at a place."""
+    return [F.xxhash64(F.lit(length), F.lit(n), *map(word, places)) for n, places in enumerate(short_masks(length))]
+
+
+def with_short_seeds(table: DataFrame, words: str, lengths: list[int]) -> DataFrame:
+    """A row for every position and mask of items of the given lengths: ``table`` with ``at`` and ``seed``."""
+    shifted = [F.slice(words, i + 1, F.size(words)).alias(f"w{i}") for i in range(max(lengths))]
+    placed = table.where(F.size(words) >= min(lengths)).select(
+        "*", F.posexplode(F.arrays_zip(*shifted)).alias("at", "under"))
+    seeds = [
+        F.when(F.col(f"under.w{n - 1}").isNotNull(), seed)
+        for n in lengths for seed in _short_seeds(lambda i: F.col(f"under.w{i}"), n)
+    ]
+    return placed.select(*table.columns, "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def with_seeds(table: DataFrame, words: str) -> DataFrame:
@@ -82,29 +120,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_W
     """doc_id, item_id and matched_words for every benchmark item found in a document.
 
     ``matched_words`` is the number of agreeing words in the best stretch of
-    the overlap. Null and empty texts contain nothing, on either side, and
-    items of fewer than nine words are too short to tell a leak from chance.
+    the overlap. Null and empty texts contain nothing, on either side. Items of
+    any length are found; one of a few words may occur by chance, which
+    ``matched_words`` tells.
     Equal items are each reported; repeated rows give one result. Other columns
     are ignored, and an empty table on either side gives an empty result.
     """
-    words = F.filter(F.split(F.lower("text"), WORD_BREAK), lambda w: w != "")
+    words = F.filter(split_words(F.col("text")), lambda w: w != "")
     items = checkpointed(
         benchmark.select("item_id", F.transform(words, lambda w: F.xxhash64(w)).alias("item_words"))
-        .where(F.size("item_words") >= SPAN)
+        .where(F.size("item_words") > 0)
         .groupBy("item_words").agg(F.collect_set("item_id").alias("item_ids"))
         .withColumn("item", F.xxhash64("item_words"))
     )
     total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
     blocks = max(1, -(-total // block_words))
 
+    size = F.size("item_words")
+    lengths = sorted(r[0] for r in items.where(size < OVERLAP_WORDS).select(size).distinct().collect())
+
     scanned = docs.select("doc_id", word_hashes(F.col("text")).alias("doc_words"))
 
     def hits(block: int) -> DataFrame:
         chosen = items.where(F.pmod("item", F.lit(blocks)) == block).select("item", "item_words")
-        index = with_seeds(chosen, "item_words").select("item", "seed", F.col("at").alias("item_at"))
+        long_items = with_seeds(chosen.where(size >= OVERLAP_WORDS), "item_words")
+        seeded = with_seeds(scanned, "doc_words").join(
+            F.broadcast(long_items.select("item", "seed", F.col("at").alias("item_at"))), "seed")
+        if lengths:
+            short_items = reduce(DataFrame.unionByName, [
+                chosen.where(size == n).select("item", F.explode(F.array(
+                    *_short_seeds(lambda i: F.get("item_words", F.lit(i)), n))).alias("seed"), F.lit(0).alias("item_at"))
+                for n in lengths
+            ])
+            seeded = seeded.unionByName(
+                with_short_seeds(scanned, "doc_words", lengths).join(F.broadcast(short_items), "seed"))
         return (
-            with_seeds(scanned, "doc_words")
-            .join(F.broadcast(index), "seed").join(F.broadcast(chosen), "item")
+            seeded.join(F.broadcast(chosen), "item")
             .select("doc_id", "item", F.least(F.lit(OVERLAP_WORDS), F.size("item_words")).alias("needed"),
                     _agreeing_words(F.col("doc_words"), F.col("item_words"), F.col("at") - F.col("item_at"))
                     .alias("matched_words"))

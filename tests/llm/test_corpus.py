@@ -121,7 +121,7 @@ def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
         "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark, block_words=31).collect()}
     leaks = [1, 2, 3, *range(100, 100 + 455)]
-    assert got == {(d, i) for d in leaks for i in (1, 2)} - {(3, 1), (3, 2)} | {(6, 3)}
+    assert got == {(d, i) for d in leaks for i in (1, 2)} - {(3, 1), (3, 2)} | {(6, 3), (6, 5)}
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {3, 4, 5, 7}
     assert decontamination.find_leaks(odd_docs, benchmark).count() == 0
     assert decontamination.drop_leaks(odd_docs, benchmark).count() == odd_docs.count()
@@ -129,6 +129,26 @@ def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found(spark):
+    item = [f"q{i}" for i in range(14)]
+    around = ["z1", "z2", "z3"]
+    rows, items, expected = [], [], set()
+    for length in (1, 4, 5, 8, 10, 14):
+        items.append((length, " ".join(f"{w}of{length}" for w in item[:length])))
+        for n_gone in range(4):
+            for gone in combinations(range(length), n_gone):
+                words = ["no" if i in gone else f"{w}of{length}" for i, w in enumerate(item[:length])]
+                if 5 * n_gone <= length:
+                    expected.add((len(rows), length))
+                rows.append((len(rows), " ".join([*around, *words, *around])))
+    items.append((100, "水的沸点是多少度？"))
+    expected.add((len(rows), 100))
+    rows.append((len(rows), "问题：水的沸点是多少度？请回答。"))
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected
+
+
 def test_captures_see_the_list_of_their_day(spark):
     def day(n: int) -> dt.date:
         return dt.date(2024, 1, n)
