@@ -12,7 +12,9 @@ it:
 * a weak identifier needs a secret,
 * an endpoint needs both.
 
-Spans that are plain on their own count as parts as well.
+Spans that are plain on their own count as parts as well. An identifier whose value
+is such a span still counts as an identifier, but is not reported a second time.
+Hexadecimal digits inside an endpoint belong to its address and are no secret for it.
 """
 
 from __future__ import annotations
@@ -68,7 +70,11 @@ def looks_random(value: str) -> bool:
 
 
 def weak_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Candidates that need company, without those that overlap a plain span."""
+    """Candidates that need company.
+
+    Secrets that overlap a plain span are left out, and identifiers that do are
+    of the kind "named": they complete other parts only.
+    """
     found = [("secret", *m.span()) for m in RANDOM.finditer(text) if looks_random(m[0])]
     if ":" in text or "=" in text:
         found += [("identifier", *m.span()) for m in IDENTIFIER.finditer(text)]
@@ -79,8 +85,10 @@ def weak_spans(text: str, plain: list[Span]) -> list[Span]:
     for kind, start, end in sorted(found, key=lambda s: s[1]):
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if i == len(taken) or taken[i][0] >= end:
+        if i == len(taken) or taken[i][0] >= end or kind == "endpoint":
             free.append((kind, start, end))
+        elif kind == "identifier":
+            free.append(("named", start, end))
     return free
 
 
@@ -105,17 +113,24 @@ def scan(docs: DataFrame) -> DataFrame:
 def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
     """``parts`` that start within ``scope`` of one of ``others`` in the same document.
 
+    Hexadecimal digits inside an endpoint do not complete it.
+
     Both sides are cut into stretches of ``scope`` code points; a part looks
     into its own and the two next to it, so a document with very many parts
     is never compared with itself as a whole.
     """
     stretch = F.floor(F.col("start") / scope)
     left = parts.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-    right = others.select("row", F.col("start").alias("other_start"), stretch.alias("other_stretch"))
+    right = others.select("row", F.col("kind").alias("other_kind"), F.col("start").alias("other_start"),
+                          stretch.alias("other_stretch"))
+    own_address = (
+        (F.col("kind") == "endpoint") & (F.col("other_kind") == "hex")
+        & (F.col("other_start") >= F.col("start")) & (F.col("other_start") < F.col("end"))
+    )
     return left.join(
         right,
         (left["row"] == right["row"]) & (F.col("stretch") == F.col("other_stretch"))
-        & (F.abs(F.col("start") - F.col("other_start")) <= scope),
+        & (F.abs(F.col("start") - F.col("other_start")) <= scope) & ~own_address,
         "left_semi",
     ).drop("stretch").distinct()
 
@@ -133,7 +148,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     scanned = checkpointed(scan(docs).withColumn("row", F.monotonically_increasing_id()))
     plain = scanned.select("row", F.explode("plain").alias("s")).select("row", "s.*")
     weak = scanned.select("row", F.explode("weak").alias("s")).select("row", "s.*")
-    identifiers = plain.where("kind = 'access'").unionByName(weak.where("kind = 'identifier'"))
+    identifiers = plain.where("kind = 'access'").unionByName(weak.where("kind in ('identifier', 'named')"))
     secrets = plain.where("kind != 'access'").unionByName(weak.where("kind = 'secret'"))
     linked = (
         _near(weak.where("kind = 'secret'"), identifiers, scope)
