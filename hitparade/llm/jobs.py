@@ -20,7 +20,9 @@ from hitparade.llm import (
     line_dedup,
     packing,
     personal_data,
+    repeated_passages,
     simhash,
+    word_runs,
 )
 from hitparade.sources.tables import read_table
 
@@ -133,3 +135,28 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(plain, PERSONAL_KINDS, kind_first=True), 256).alias("base_sha256"),
         _listed(every, PERSONAL_KINDS, kind_first=True).alias("spans"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier one has: word counts and a checksum of the rest."""
+    found = repeated_passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """The repetitive stretches of every document.
+
+    Their number, the one that holds most periods (null without any), and
+    checksums of all of them and of the text that stays when each is cut down
+    to one period.
+    """
+    found = word_runs.collapse_runs(docs)
+    # Products compare the shares exactly; of equal ones the first run stays.
+    strongest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "text", strongest.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
