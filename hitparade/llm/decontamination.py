@@ -16,7 +16,10 @@ two blocks more than words may differ, at least two blocks stay as they were. An
 of up to four words must occur exactly.
 
 Everything is an expression over one scan of the documents: no text is moved
-between executors. The benchmark side is broadcast in blocks of bounded size.
+between executors. A text is split once, and its seeds are made in stretches of
+some hundred words, each with enough of its neighbours to verify a hit, so that a
+long text needs little more memory than its word hashes. The benchmark side is
+broadcast in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -32,15 +35,21 @@ from hitparade.plans.workspace import checkpointed
 
 #: 1: the word counts, 0: it is ignored. All masks have one length.
 MASKS = ("110100011", "111001001")
-SPAN = len(MASKS[0])
 OVERLAP_WORDS = 15
 MIN_AGREEMENT_PERCENT = 80
+#: Fewer agreeing words than these may be chance: such leaks are reported, but no reason to drop a document.
+MIN_DROP_WORDS = 8
 #: What separates words: white space, and punctuation of the ASCII, Latin, general and CJK blocks.
-WORD_BREAK = r"[\x00-/:-@\[-`{-\xBF\u2000-\u206F\u3000-\u303F]+"
-#: Letters of scripts without spaces: each counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_BREAKS = r"\x00-/:-@\[-`{-\xBF\u2000-\u206F\u3000-\u303F"
+WORD_BREAK = f"[{_BREAKS}]+"
+#: Thai, Lao, Myanmar and Khmer letters, kana and Han characters: scripts without spaces, where each counts as a word.
+UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+            r"\x{20000}-\x{3FFFF}])")
 #: Words of benchmark text broadcast at a time, at about 50 bytes each.
 BLOCK_WORDS = 1_000_000
+#: Words whose seeds are made at a time.
+STRETCH_WORDS = 256
+_PIECE_CHARS = 1 << 16
 
 
 def split_words(text: Column) -> Column:
@@ -50,8 +59,11 @@ def split_words(text: Column) -> Column:
 
 
 def word_hashes(text: Column) -> Column:
-    """The hashes of a text's words in lower case."""
-    return F.transform(split_words(text), lambda w: F.xxhash64(w))
+    """The hashes of a text's words in lower case. Long texts are split in pieces that end with a word."""
+    pieces = F.when(F.length(text) <= _PIECE_CHARS, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_PIECE_CHARS}}}+[^{_BREAKS}]*+"), F.lit(0)))
+    hashed = F.transform(pieces, lambda p: F.transform(F.filter(split_words(p), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.flatten(hashed)
 
 
 def short_masks(length: int) -> list[tuple[int, ...]]:
@@ -61,39 +73,43 @@ def short_masks(length: int) -> list[tuple[int, ...]]:
     return [(*a, *b) for a, b in combinations(cuts, 2)]
 
 
-def _short_seeds(word: Callable[[int], Column], length: int) -> list[Column]:
-    """A seed for each mask of that length; ``word`` gives the word at a place."""
-    return [F.xxhash64(F.lit(length), F.lit(n), *map(word, places)) for n, places in enumerate(short_masks(length))]
+def seeds(word: Callable[[int], Column], length: int = OVERLAP_WORDS) -> list[Column]:
+    """A seed for each mask for items of ``length`` words or more; null where the text ends before the mask.
 
-
-def with_short_seeds(table: DataFrame, words: str, lengths: list[int]) -> DataFrame:
-    """A row for every position and mask of items of the given lengths: ``table`` with ``at`` and ``seed``."""
-    shifted = [F.slice(words, i + 1, F.size(words)).alias(f"w{i}") for i in range(max(lengths))]
-    placed = table.where(F.size(words) >= min(lengths)).select(
-        "*", F.posexplode(F.arrays_zip(*shifted)).alias("at", "under"))
-    seeds = [
-        F.when(F.col(f"under.w{n - 1}").isNotNull(), seed)
-        for n in lengths for seed in _short_seeds(lambda i: F.col(f"under.w{i}"), n)
+    ``word`` gives the word hash at a distance from the position.
+    """
+    if length < OVERLAP_WORDS:
+        span, masks = length, short_masks(length)
+    else:
+        span, masks = len(MASKS[0]), [[i for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
+    return [
+        F.when(word(span - 1).isNotNull(), F.xxhash64(F.lit(length), F.lit(number), *map(word, places)))
+        for number, places in enumerate(masks)
     ]
-    return placed.select(*table.columns, "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
-def with_seeds(table: DataFrame, words: str) -> DataFrame:
-    """A row for every position and mask: ``table`` with ``at`` and ``seed``.
+def with_seeds(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """doc_id, near, at and seed for every position and mask.
 
-    The word array is zipped with itself, shifted by each distance that a mask
-    looks at, so that unpacking it gives the words under the masks as columns.
+    ``docs`` has doc_id and doc_words. ``near`` are the words around the position,
+    which is number ``at`` among them.
     """
-    shifts = sorted({i for mask in MASKS for i, bit in enumerate(mask) if bit == "1"})
-    shifted = [F.slice(words, i + 1, F.size(words)).alias(f"w{i}") for i in shifts]
-    placed = table.where(F.size(words) >= SPAN).select("*", F.posexplode(F.arrays_zip(*shifted)).alias("at", "under"))
-    seeds = [
-        F.xxhash64(F.lit(number), *[F.col(f"under.w{i}") for i in shifts if mask[i] == "1"])
-        for number, mask in enumerate(MASKS)
-    ]
+    side, size = OVERLAP_WORDS - 1, F.size("doc_words")
+
+    def stretch(start: Column) -> Column:
+        first = F.greatest(start - side, F.lit(0))
+        return F.struct(F.slice("doc_words", first + 1, F.lit(STRETCH_WORDS + 2 * side)).alias("near"),
+                        (start - first).alias("from"))
+
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(STRETCH_WORDS)))
+    # The outer form keeps Spark from testing the array for emptiness first, which would split every text twice.
+    cut = docs.select("doc_id", F.explode_outer(F.transform(starts, stretch)).alias("s")).select("doc_id", "s.*")
+    shifted = [F.slice("near", F.col("from") + i + 1, F.lit(STRETCH_WORDS)).alias(f"w{i}") for i in range(max(lengths))]
+    placed = cut.select("doc_id", "near", "from", F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "under"))
+    found = F.array(*[seed for n in lengths for seed in seeds(lambda i: F.col(f"under.w{i}"), n)])
     return (
-        placed.where(F.col(f"under.w{SPAN - 1}").isNotNull())
-        .select(*table.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
+        placed.select("doc_id", "near", (F.col("from") + F.col("place")).alias("at"), F.explode(found).alias("seed"))
+        .where("seed is not null")
     )
 
 
@@ -126,38 +142,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_W
     Equal items are each reported; repeated rows give one result. Other columns
     are ignored, and an empty table on either side gives an empty result.
     """
-    words = F.filter(split_words(F.col("text")), lambda w: w != "")
+    size = F.size("item_words")
     items = checkpointed(
-        benchmark.select("item_id", F.transform(words, lambda w: F.xxhash64(w)).alias("item_words"))
-        .where(F.size("item_words") > 0)
+        benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words")).where(size > 0)
         .groupBy("item_words").agg(F.collect_set("item_id").alias("item_ids"))
         .withColumn("item", F.xxhash64("item_words"))
     )
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    total = items.agg(F.sum(size)).first()[0] or 0
     blocks = max(1, -(-total // block_words))
-
-    size = F.size("item_words")
-    lengths = sorted(r[0] for r in items.where(size < OVERLAP_WORDS).select(size).distinct().collect())
-
-    scanned = docs.select("doc_id", word_hashes(F.col("text")).alias("doc_words"))
+    # One of the lengths up to OVERLAP_WORDS, which stands for all longer items.
+    length = F.least(size, F.lit(OVERLAP_WORDS))
+    lengths = sorted(r[0] for r in items.select(length).distinct().collect()) or [OVERLAP_WORDS]
+    seeded = with_seeds(docs.select("doc_id", word_hashes(F.col("text")).alias("doc_words")), lengths)
 
     def hits(block: int) -> DataFrame:
         chosen = items.where(F.pmod("item", F.lit(blocks)) == block).select("item", "item_words")
-        long_items = with_seeds(chosen.where(size >= OVERLAP_WORDS), "item_words")
-        seeded = with_seeds(scanned, "doc_words").join(
-            F.broadcast(long_items.select("item", "seed", F.col("at").alias("item_at"))), "seed")
-        if lengths:
-            short_items = reduce(DataFrame.unionByName, [
-                chosen.where(size == n).select("item", F.explode(F.array(
-                    *_short_seeds(lambda i: F.get("item_words", F.lit(i)), n))).alias("seed"), F.lit(0).alias("item_at"))
-                for n in lengths
-            ])
-            seeded = seeded.unionByName(
-                with_short_seeds(scanned, "doc_words", lengths).join(F.broadcast(short_items), "seed"))
+        # A short item has seeds at its start alone, as its masks cover it.
+        places = F.when(size < OVERLAP_WORDS, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), size - 1))
+        placed = chosen.select("item", "item_words", F.explode(places).alias("item_at"))
+        of_item = reduce(
+            lambda rest, n: F.when(length == n, F.array(*seeds(lambda i: F.get("item_words", F.col("item_at") + i), n)))
+            .otherwise(rest), lengths, F.array().cast("array<bigint>"))
+        index = placed.select("item", "item_at", F.explode(of_item).alias("seed")).where("seed is not null")
         return (
-            seeded.join(F.broadcast(chosen), "item")
-            .select("doc_id", "item", F.least(F.lit(OVERLAP_WORDS), F.size("item_words")).alias("needed"),
-                    _agreeing_words(F.col("doc_words"), F.col("item_words"), F.col("at") - F.col("item_at"))
+            seeded.join(F.broadcast(index), "seed").join(F.broadcast(chosen), "item")
+            .select("doc_id", "item", length.alias("needed"),
+                    _agreeing_words(F.col("near"), F.col("item_words"), F.col("at") - F.col("item_at"))
                     .alias("matched_words"))
         )
 
@@ -170,10 +180,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_W
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_DROP_WORDS) -> DataFrame:
     """``docs`` without the documents that contain a benchmark passage.
 
-    Documents without a doc_id stay, as results can't name them.
+    Matches of fewer than ``min_words`` agreeing words are no evidence, so an item
+    of a few common words drops nothing. Documents without a doc_id stay, as
+    results can't name them.
     """
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    leaks = find_leaks(docs, benchmark).where(F.col("matched_words") >= min_words)
+    named = leaks.select(F.col("doc_id").alias("leak_id")).distinct()
+    return docs.join(named, docs["doc_id"] == named["leak_id"], "left_anti")

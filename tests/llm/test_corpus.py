@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 from itertools import combinations
 
@@ -129,6 +130,49 @@ def test_leaks_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog"), (2, "a short exact item of nine words it is"), (3, None)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "the"), (2, "Short, exact item of nine words it is!")], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()} == {1, 2}
+    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {1, 3}
+
+
+def test_leaks_match_a_search_of_every_alignment(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(40)}" for _ in range(n)] for n in (2, 4, 6, 9, 14, 15, 22, 40)]
+    docs = []
+    for doc_id in range(150):
+        words = [f"w{rng.randrange(40)}" for _ in range(rng.choice([0, 5, 40, 600]))]
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        passage = [w if rng.random() > 0.12 else "other" for w in item[start : start + 15] if len(item) > 15 or not start]
+        at = rng.randint(0, len(words))
+        docs.append((doc_id, [*words[:at], *passage, *words[at:]]))
+    expected = {}
+    for doc_id, words in docs:
+        for item_id, item in enumerate(items):
+            width = min(15, len(item))
+            best = max((sum(a == b for a, b in zip(words[i : i + width], item[k : k + width]))
+                        for i in range(len(words) - width + 1) for k in range(len(item) - width + 1)), default=0)
+            if 100 * best >= 80 * width:
+                expected[doc_id, item_id] = best
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["matched_words"] for r in found.collect()} == expected
+
+
+def test_texts_are_split_once_and_long_ones_in_pieces(spark):
+    filler = " ".join(f"f{i}" for i in range(40_000))
+    passage = " ".join(f"q{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"{filler} {passage} {filler}"), (2, filler)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 15)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_short_items_are_found(spark):
     item = [f"q{i}" for i in range(14)]
     around = ["z1", "z2", "z3"]
