@@ -30,6 +30,7 @@ NGRAM = 3
 DOCS_PER_LANGUAGE = 10_000
 UNKNOWN = "und"
 _DENSE = 1 << 22  # n-gram codes up to here are counted in a plain array
+_BLOCK_GRAMS = 1 << 13  # n-gram vectors in memory at a time, of 4 KB each
 _SLICE_CHARS = 1 << 20
 _SLICE_DOCS = 256
 
@@ -40,7 +41,7 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-@lru_cache(maxsize=1 << 16)
+@lru_cache(maxsize=1 << 13)
 def _letter_vector(code_point: int) -> np.ndarray:
     return np.random.default_rng([11, code_point]).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
 
@@ -76,18 +77,24 @@ def profiles(texts: list[str]) -> np.ndarray:
         grams, column = np.flatnonzero(seen), (np.cumsum(seen) - 1)[codes]
     else:
         grams, column = np.unique(codes, return_inverse=True)
-    counts = np.bincount(doc * len(grams) + column, minlength=len(texts) * len(grams))
     letters = np.stack([_letter_vector(int(c)) for c in alphabet])
-    bound = np.ones((len(grams), DIMENSIONS), np.float32)
-    rest = grams
-    for i in range(NGRAM):
-        rest, last = np.divmod(rest, len(alphabet))
-        bound *= np.roll(letters, i, axis=1)[last]
-    return counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    rolled = [np.roll(letters, i, axis=1) for i in range(NGRAM)]
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(grams), _BLOCK_GRAMS):
+        rest = grams[first : first + _BLOCK_GRAMS]
+        size = len(rest)
+        here = slice(None) if size == len(grams) else (column >= first) & (column < first + size)
+        counts = np.bincount(doc[here] * size + column[here] - first, minlength=len(texts) * size)
+        bound = np.ones((size, DIMENSIONS), np.float32)
+        for turned in rolled:
+            rest, last = np.divmod(rest, len(alphabet))
+            bound *= turned[last]
+        total += counts.reshape(len(texts), -1).astype(np.float32) @ bound
+    return total
 
 
 def _slices(texts: list[str]) -> Iterator[slice]:
-    """Stretches of ``texts`` of limited size; a very long text is one of its own."""
+    """Stretches of ``texts`` of limited size."""
     start = size = 0
     for i, text in enumerate(texts):
         if i > start and (size + len(text) > _SLICE_CHARS or i - start >= _SLICE_DOCS):
@@ -99,8 +106,14 @@ def _slices(texts: list[str]) -> Iterator[slice]:
 
 
 def unit_profiles(texts: list[str]) -> np.ndarray:
-    """Profiles of length 1, or 0 for texts without a letter."""
-    found = np.concatenate([profiles(texts[s]) for s in _slices(texts)] or [np.zeros((0, DIMENSIONS), np.float32)])
+    """Profiles of length 1, or 0 for texts without a letter.
+
+    A text of more than a million characters is the sum of its pieces.
+    """
+    pieces = [(i, t[at : at + _SLICE_CHARS]) for i, t in enumerate(texts) for at in range(0, len(t) or 1, _SLICE_CHARS)]
+    found, parts = np.zeros((len(texts), DIMENSIONS), np.float32), [part for _, part in pieces]
+    for s in _slices(parts):
+        np.add.at(found, [i for i, _ in pieces[s]], profiles(parts[s]))
     size = np.linalg.norm(found, axis=1, keepdims=True)
     return found / np.where(size, size, 1)
 

@@ -165,3 +165,15 @@ def test_toxic_documents_are_found_by_category(spark, odd_docs, no_docs):
     assert toxicity.score(no_docs, chain).count() == 0
     empty = toxicity.fit_chain(docs, spark.createDataFrame([], "doc_id long, insult int"), ("insult",))
     assert max(r["insult"] for r in toxicity.score(docs, empty).collect()) < 0.01
+
+
+def test_profiles_of_large_alphabets_are_made_in_blocks(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Made-up texts of some thousand different characters.
+    texts = ["".join(map(chr, 0x4E00 + rng.integers(0, 3000, 2000))) for _ in range(8)]
+    monkeypatch.setattr(language_id, "_BLOCK_GRAMS", 1 << 20)
+    whole = language_id.unit_profiles(texts)
+    monkeypatch.setattr(language_id, "_BLOCK_GRAMS", 500)
+    assert np.array_equal(language_id.unit_profiles(texts), whole)
+    monkeypatch.setattr(language_id, "_SLICE_CHARS", 700)
+    assert (np.sum(language_id.unit_profiles(texts) * whole, axis=1) > 0.99).all()
