@@ -41,10 +41,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 IDENTIFIER = re.compile(
-    r"""(?i:client|account|tenant|user|access)[_-]?(?i:id|name|key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{4,64})""",
+    r"""(?i:client|account|tenant|user|access)[_-]?(?i:id|name|key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{4,}+)""",
     re.ASCII,
 )
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,88}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,}", re.ASCII)
 
 Span = tuple[str, int, int]
