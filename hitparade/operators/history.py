@@ -20,14 +20,13 @@ DELIVERY = [*SLOT, "artist", "title", "flag", "delivered_at", "source", "deliver
 LINES, ENTRIES = "lines", "entries"
 
 
-def place_lines(lines: DataFrame) -> DataFrame:
-    """Lines with the slot that their text names; ``chart_week`` is null if a line has none.
+def with_slots(lines: DataFrame) -> DataFrame:
+    """Tagged lines with the slot that their text names; ``chart_week`` is null if a line has none.
 
-    ``lines`` has line_id, value and arrived_at. A line has a slot if it parses
-    and names a week that its ISO year has; the chart week is that week's
-    Saturday. The columns of a delivery and ``value`` are returned.
+    A line has a slot if it parses and names a week that its ISO year has; the
+    chart week is that week's Saturday.
     """
-    tagged = tag_lines(lines.select("line_id", "arrived_at", "value"))
+    tagged = tag_lines(lines)
     place = F.when(F.col("status") == OK, F.substring_index("raw", "'", 1))
     parts = [F.regexp_extract("place", PLACE_PATTERN, i) for i in range(1, 5)]
     placed = tagged.withColumn("place", place).select(
@@ -39,9 +38,15 @@ def place_lines(lines: DataFrame) -> DataFrame:
     saturday = F.date_add(fourth, (F.col("week") - 1) * 7 + 5 - F.weekday(fourth))
     exists = (F.weekofyear("saturday") == F.col("week")) & (F.extract(F.lit("YEAROFWEEK"), "saturday") == F.col("year"))
     return placed.withColumn("saturday", saturday).select(
-        "chart_code", F.when(exists, F.col("saturday")).alias("chart_week"), "position", "artist", "title", "flag",
-        F.col("arrived_at").alias("delivered_at"), F.lit(LINES).alias("source"), F.col("line_id").alias("delivery_id"),
-        F.col("raw").alias("value"),
+        *tagged.columns, "chart_code", F.when(exists, F.col("saturday")).alias("chart_week"), "position"
+    )
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Lines with line_id, value and arrived_at as deliveries, with their slots and ``value``."""
+    return with_slots(lines.select("line_id", "arrived_at", "value")).select(
+        *SLOT, "artist", "title", "flag", F.col("arrived_at").alias("delivered_at"), F.lit(LINES).alias("source"),
+        F.col("line_id").alias("delivery_id"), F.col("raw").alias("value"),
     )
 
 

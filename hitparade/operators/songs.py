@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.text import STOP_WORDS, is_hit, is_stop_word, member_words
@@ -16,13 +16,10 @@ def spelling_form(text: str) -> Column:
     return F.trim(F.regexp_replace(letters, r"[\x00-\x20]+", " "))
 
 
-def song_catalogue(history: DataFrame) -> DataFrame:
-    """One row per song, with spellings joined that have equal forms.
+FORMS = ["artist_form", "title_form"]
 
-    ``history`` has artist, title, flag, chart_week and position. The most
-    frequent spelling names the song, ties going to the smallest. Rows without
-    an artist or title are left out.
-    """
+
+def _songs_with_forms(history: DataFrame) -> DataFrame:
     spellings = (
         history.where("artist is not null and title is not null")
         .groupBy("artist", "title")
@@ -32,12 +29,44 @@ def song_catalogue(history: DataFrame) -> DataFrame:
     # Forms are made once per spelling, and a song's rows are already counted when they meet.
     named = F.min(F.struct((-F.col("n")).alias("order"), "artist", "title"))
     return (
-        spellings.groupBy(spelling_form("artist").alias("artist_form"), spelling_form("title").alias("title_form"))
+        spellings.groupBy(*[spelling_form(c).alias(f) for c, f in zip(("artist", "title"), FORMS)])
         .agg(named.alias("name"), F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_entries"),
              F.sum("hits").alias("n_hits"), F.min("first").alias("first_week"), F.max("last").alias("last_week"),
              F.min("best").alias("peak"))
-        .select("name.artist", "name.title", "n_spellings", "n_entries", "n_hits", "first_week", "last_week", "peak")
+        .select(*FORMS, "name.artist", "name.title", "n_spellings", "n_entries", "n_hits", "first_week", "last_week",
+                "peak")
+    )
+
+
+def song_catalogue(history: DataFrame) -> DataFrame:
+    """One row per song, with spellings joined that have equal forms.
+
+    ``history`` has artist, title, flag, chart_week and position. The most
+    frequent spelling names the song, ties going to the smallest. Rows without
+    an artist or title are left out.
+    """
+    return _songs_with_forms(history).drop(*FORMS)
+
+
+def year_end_charts(history: DataFrame) -> DataFrame:
+    """Each chart's songs of a year, ranked by the points of their weekly positions.
+
+    Position 1 earns 40 points, position 40 one, and later ones none. Spellings of
+    one song share its points and the name it has in the catalogue. Songs with
+    equal points share a rank.
+    """
+    names = _songs_with_forms(history).select(*FORMS, "artist", "title")
+    earned = F.greatest(F.lit(0), 41 - F.col("position"))
+    totals = (
+        history.where("artist is not null and title is not null")
+        .groupBy("chart_code", F.year("chart_week").alias("year"),
+                 *[spelling_form(c).alias(f) for c, f in zip(("artist", "title"), FORMS)])
+        .agg(F.sum(F.when(F.col("position") >= 1, earned).otherwise(0)).alias("points"),
+             F.count_distinct("chart_week").alias("weeks"))
     )
+    by_points = Window.partitionBy("chart_code", "year").orderBy(F.desc("points"))
+    return totals.join(names, FORMS).select(
+        "chart_code", "year", F.rank().over(by_points).alias("rank"), "artist", "title", "points", "weeks")
 
 
 def word_hit_odds(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:

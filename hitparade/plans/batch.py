@@ -31,7 +31,7 @@ from hitparade.operators import slots as SL
 from hitparade.operators import stats as S
 from hitparade.operators import tokens as T
 from hitparade.operators.ranking import rank_all, top_k_per_group
-from hitparade.plans.chart_table import merge_into_chart
+from hitparade.plans.chart_table import YearlyTable
 from hitparade.plans.workspace import new_run_dir, write_table
 from hitparade.sources.text_files import scan_lines
 from hitparade.sources.tables import (
@@ -407,8 +407,8 @@ def latest_chart_positions(spark: SparkSession, data_dir: str, as_of=None,
     else:
         cutoff = F.lit(as_of).cast("timestamp_ntz")
     out = out_dir or new_run_dir(spark, "latest_chart_positions")
-    merge_into_chart(entries.where(F.col("loaded_at") < cutoff), f"{out}/chart", merge=1)
-    return merge_into_chart(entries.where(F.col("loaded_at") >= cutoff), f"{out}/chart", merge=2)
+    chart = YearlyTable(spark, f"{out}/chart", SL.latest_per_slot(entries.where(F.col("loaded_at") < cutoff)))
+    return chart.merge(entries.where(F.col("loaded_at") >= cutoff), SL.merge_latest)
 
 
 # ---------------------------------------------------------------- sketches

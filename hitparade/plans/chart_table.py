@@ -1,50 +1,49 @@
-"""The current chart as a table that later loads are merged into.
+"""Chart tables kept by year, so that a merge writes only the years it touches.
 
-Every merge writes the chart years that its rows touch into a new folder and
-leaves the files of all other years alone. Readers take each year from the
-last merge that wrote it. Nothing is overwritten, so a failed merge can be
-repeated, and readers of the table are never disturbed.
+The table is an ordinary Parquet folder partitioned by year. A merge reads the
+years of the later rows, combines both and puts the result in their place with
+Spark's dynamic partition overwrite; the files of all other years stay.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from hitparade.operators.slots import latest_per_slot, merge_latest
+YEAR = "chart_year"
 
-MERGE, YEAR = "merge", "chart_year"
 
+class YearlyTable:
+    """A table of rows with a ``chart_week``, made and merged into by one run.
 
-def read_chart(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The current chart, with the columns of ``schema``."""
-    stored = StructType([*schema.fields, *[StructField(c, IntegerType()) for c in (MERGE, YEAR)]])
-    rows = spark.read.schema(stored).parquet(table)
-    newest: dict[int, int] = {}
-    for name in rows.inputFiles():
-        merge, year = map(int, re.search(rf"{MERGE}=(\d+)/{YEAR}=(\d+)", name).groups())
-        newest[year] = max(merge, newest.get(year, 0))
-    # A filter on folder names alone, so that Spark skips older versions unread.
-    is_newest = F.create_map(*[F.lit(x) for pair in newest.items() for x in pair])[F.col(YEAR)] == F.col(MERGE)
-    return rows.where(is_newest if newest else F.lit(False)).select(*schema.names)
+    A folder that exists already is an error, so that a merge never replaces
+    files of another run.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, rows: DataFrame):
+        self._spark, self._path, self._schema = spark, path, rows.schema
+        self._write(rows, "errorifexists")
 
-def merge_into_chart(rows: DataFrame, table: str, merge: int) -> DataFrame:
-    """Merge delivered rows into the chart at ``table`` and return the new chart.
+    def read(self) -> DataFrame:
+        stored = StructType([*self._schema.fields]).add(YEAR, IntegerType())
+        return self._spark.read.schema(stored).parquet(self._path)
 
-    ``merge`` numbers the merges, from 1 for the one that creates the table.
-    """
-    year = F.year("chart_week")
-    if merge == 1:
-        chart = latest_per_slot(rows)
-    else:
+    def rows(self) -> DataFrame:
+        """The whole table."""
+        return self.read().select(*self._schema.names)
+
+    def merge(self, later: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Put ``combine(rows so far, later)`` in place of the years of ``later``; returns the whole table."""
         # One row per year of chart history.
-        touched = [r[0] for r in rows.select(year).distinct().collect()]
-        chart = merge_latest(read_chart(rows.sparkSession, table, rows.schema).where(year.isin(touched)), rows)
-    # Few files a year, and several for a year that is too large for one.
-    dated = chart.withColumn(YEAR, year).hint("rebalance", YEAR)
-    dated.write.partitionBy(YEAR).parquet(f"{table}/{MERGE}={merge}")
-    return read_chart(rows.sparkSession, table, rows.schema)
+        touched = [r[0] for r in later.select(F.year("chart_week")).distinct().collect()]
+        so_far = self.read().where(F.col(YEAR).isin(touched)).select(*self._schema.names)
+        self._write(combine(so_far, later).select(*self._schema.names), "overwrite")
+        return self.rows()
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Few files a year, and several for a year that is too large for one.
+        dated = rows.withColumn(YEAR, F.year("chart_week")).hint("rebalance", YEAR)
+        dated.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(YEAR).parquet(self._path)

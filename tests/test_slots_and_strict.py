@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitparade.operators.slots import latest_per_slot, merge_latest, quality_check
-from hitparade.plans import batch
-from hitparade.plans.chart_table import merge_into_chart
+from hitparade.plans import batch, history
+from hitparade.plans.chart_table import YearlyTable
 from hitparade.sources.tables import read_entries
 
 from helpers import rows, same_rows
@@ -68,20 +68,44 @@ def test_strict_parse_fails_and_writes_nothing(spark, sf0001, scratch_dir):
     assert glob.glob(os.path.join(out, "**", "*.parquet"), recursive=True) == []
 
 
+def years_of(table: str) -> dict[str, list[str]]:
+    return {os.path.basename(y): sorted(os.listdir(y)) for y in glob.glob(f"{table}/chart_year=*")}
+
+
 def test_a_merge_writes_only_the_years_it_touches(spark, sf0001, scratch_dir):
     entries = read_entries(spark, sf0001)
     correction = entries.where("year(chart_week) = 2015").limit(1).withColumns(
         {"title": F.lit("CORRECTED"), "loaded_at": F.lit("2030-01-01").cast("timestamp_ntz")})
-    merge_into_chart(entries, scratch_dir + "/chart", merge=1)
-    merged = merge_into_chart(correction, scratch_dir + "/chart", merge=2)
+    chart = YearlyTable(spark, scratch_dir + "/chart", latest_per_slot(entries))
+    before = years_of(scratch_dir + "/chart")
+    merged = chart.merge(correction, merge_latest)
     assert same_rows(rows(merged), rows(latest_per_slot(entries.unionByName(correction))))
-    written = [name for name in os.listdir(scratch_dir + "/chart/merge=2") if name.startswith("chart_year")]
-    assert written == ["chart_year=2015"]
+    after = years_of(scratch_dir + "/chart")
+    assert [year for year in after if after[year] != before[year]] == ["chart_year=2015"]
     assert merged.where("title = 'CORRECTED'").count() == 1
 
 
+def test_history_and_versions_keep_untouched_years(spark, sf0001, scratch_dir, monkeypatch):
+    seen = []
+    merge = YearlyTable.merge
+
+    def watched(self, later, combine):
+        seen.append(years_of(self._path))
+        return merge(self, later, combine)
+
+    monkeypatch.setattr(YearlyTable, "merge", watched)
+    history.merged_chart_history(spark, sf0001, scratch_dir + "/a")
+    history.chart_slot_versions(spark, sf0001, as_of="2024-01-01", out_dir=scratch_dir + "/b")
+    for before, table, first_touched in zip(seen, ("/a/history", "/b/versions"), ("2012", "2023")):
+        after = years_of(scratch_dir + table)
+        untouched = [y for y in before if y < f"chart_year={first_touched}"]
+        assert untouched and all(before[y] == after[y] for y in untouched)
+        assert any(before.get(y) != after[y] for y in after)
+
+
 def test_a_chart_can_start_empty(spark, sf0001, scratch_dir):
     entries = read_entries(spark, sf0001)
-    assert merge_into_chart(entries.where("false"), scratch_dir + "/chart", merge=1).count() == 0
-    merged = merge_into_chart(entries, scratch_dir + "/chart", merge=2)
-    assert merged.count() == latest_per_slot(entries).count()
+    chart = YearlyTable(spark, scratch_dir + "/chart", latest_per_slot(entries.where("false")))
+    assert chart.rows().count() == 0
+    assert chart.merge(entries.where("false"), merge_latest).count() == 0
+    assert chart.merge(entries, merge_latest).count() == latest_per_slot(entries).count()
