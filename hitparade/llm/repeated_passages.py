@@ -12,8 +12,11 @@ Below the full length one short window speaks for each long one: the one with th
 least hash inside it. Equal windows have equal speakers, and neighbours mostly
 share theirs, so a quarter of the positions is enough to lose none.
 
-Only hashes and doc_ids meet. They are counted on every side before they are
-moved, and a window that very many documents hold is joined to one row.
+Only hashes and doc_ids meet, and each level moves them once. Windows that very many
+documents hold, such as those of a licence, would fill a partition. A bounded sample
+tells which these are; they stay spread out, and their first documents are found
+with a small aggregate instead. A window that the sample missed only takes longer.
+Exact copies of an earlier text lose everything, so their windows are not compared.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitparade.llm.words import kept_text, word_hashes
@@ -31,6 +34,11 @@ from hitparade.plans.workspace import checkpointed
 WINDOW_WORDS = 13
 #: Shorter windows repeat by chance too often to rule anything out.
 SHORTEST = 7
+#: About how many documents are searched for common windows, and in how many of them one must be.
+SAMPLE_DOCS = 10_000
+COMMON_DOCS = 100
+#: Common windows at most. Any others are treated like rare ones.
+MAX_COMMON = 50_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SENT_ROWS = 1 << 18
 
@@ -62,11 +70,12 @@ def speakers(words: np.ndarray, window: int, length: int) -> np.ndarray:
     return least.view(np.int64)
 
 
-def _candidates(texts: DataFrame, window: int, length: int, shorter: int | None) -> DataFrame:
-    """doc_id and window: the hashes to compare at this level.
+def _candidates(texts: DataFrame, window: int, length: int, shorter: int | None, common: np.ndarray) -> DataFrame:
+    """doc_id, window and apart: the hashes to compare at this level.
 
     After the first level ``texts`` has ``repeated``, the document's hashes of
-    ``shorter`` windows that other documents have too.
+    ``shorter`` windows that other documents have too. ``apart`` differs between
+    the documents of a common window and is 0 for all others.
     """
 
     def found(row) -> np.ndarray:
@@ -76,29 +85,48 @@ def _candidates(texts: DataFrame, window: int, length: int, shorter: int | None)
             here = here[np.isin(speakers(words, window, shorter), row.repeated)]
         return np.unique(here)
 
+    def frame(ids: list, hashes: list[np.ndarray]) -> pd.DataFrame:
+        row = np.repeat(np.arange(len(ids)), list(map(len, hashes)))
+        windows = np.concatenate(hashes)
+        apart = np.where(np.isin(windows, common), np.random.default_rng(len(windows)).integers(1, 1 << 62, len(ids))[row], 0)
+        return pd.DataFrame({"doc_id": pd.Series(ids).to_numpy()[row], "window": windows, "apart": apart})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, hashes, size = [], [], 0
-
-        def frame() -> pd.DataFrame:
-            of = pd.Series(ids, dtype=object).repeat(list(map(len, hashes)))
-            return pd.DataFrame({"doc_id": of.to_numpy(), "window": np.concatenate(hashes)})
-
         for batch in batches:
             for row in batch.itertuples():
                 ids.append(row.doc_id)
                 hashes.append(found(row))
                 size += len(hashes[-1])
                 if size >= _SENT_ROWS:
-                    yield frame()
+                    yield frame(ids, hashes)
                     ids, hashes, size = [], [], 0
         if ids:
-            yield frame()
+            yield frame(ids, hashes)
 
-    return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, window long")
+    return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, window long, apart long")
 
 
-def _per_document(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("window").alias("repeated"))
+def _common_windows(known: DataFrame, window: int, length: int) -> np.ndarray:
+    """The windows that at least one in a hundred documents of a sample have."""
+    share = SAMPLE_DOCS / max(1, known.count())
+    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("common")), F.lit(1_000_000)) < share * 1_000_000)
+    counted = (
+        _candidates(sample, window, length, None, np.zeros(0, np.int64)).groupBy("window")
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= COMMON_DOCS).orderBy(F.desc("n")).limit(MAX_COMMON)
+    )
+    return np.array([r["window"] for r in counted.collect()], np.int64)
+
+
+def _copies(known: DataFrame) -> DataFrame:
+    """``copy``: the doc_ids of which every text is also that of a smaller doc_id."""
+    code = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")]
+    codes = known.select("doc_id", *code)
+    first = codes.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
+    return (
+        codes.join(first, ["a", "b"]).groupBy(F.col("doc_id").alias("copy"))
+        .agg(F.bool_and(F.col("doc_id") > F.col("first")).alias("all_later")).where("all_later").select("copy")
+    )
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -112,27 +140,41 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     lose nothing and take nothing from others. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    every = docs.select("doc_id", "text")
-    known = every.where("doc_id is not null and text is not null")
+    usable = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    known, others = (docs.where(x).select("doc_id", "text") for x in (usable, ~usable))
+
+    copies = checkpointed(_copies(known))
+    same = Window.partitionBy("window", "apart")
+    documents = F.collect_list("window").alias("repeated")
 
     texts, shorter = known, None
     for length in levels(window)[:-1]:
-        windows = _candidates(texts, window, length, shorter)
-        shared = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-        repeated = checkpointed(_per_document(windows.join(shared, "window")))
+        windows = _candidates(texts, window, length, shorter, _common_windows(known, window, length))
+        several = (F.col("apart") != 0) | (F.min("doc_id").over(same) < F.max("doc_id").over(same))
+        repeated = checkpointed(
+            windows.select("doc_id", "window", several.alias("several")).where("several")
+            .join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+            .groupBy(F.col("doc_id").alias("of")).agg(documents))
         texts, shorter = known.join(repeated.hint("shuffle_hash"), F.col("doc_id") == F.col("of")), length
 
-    windows = _candidates(texts, window, window, shorter)
-    earliest = (
-        windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("window", "first")
+    windows = _candidates(texts, window, window, shorter, _common_windows(known, window, window))
+    # At most MAX_COMMON rows.
+    first_of_common = windows.where("apart != 0").groupBy("window").agg(F.min("doc_id").alias("first_of_common"))
+    later = (
+        windows.select("*", F.min("doc_id").over(same).alias("first"))
+        .join(F.broadcast(first_of_common), "window", "left")
+        .where(F.col("doc_id") > F.coalesce("first_of_common", "first"))
+        .select(F.col("doc_id").alias("of"), "window")
+        # A copy has an empty list.
+        .unionByName(copies.select(F.col("copy").alias("of"), F.lit(None).cast("long").alias("window")))
+        .groupBy("of").agg(documents)
     )
-    later = _per_document(windows.join(earliest, "window").where("doc_id > first"))
 
     def shortened(text: str | None, repeated: np.ndarray | None) -> tuple[int, int, str]:
-        if repeated is None:
+        if repeated is None or not len(repeated):
             kept = kept_text(text)
-            return (kept.count(" ") + 1 if kept else 0), 0, kept
+            size = kept.count(" ") + 1 if kept else 0
+            return (size, 0, kept) if repeated is None or size < window else (size, size, "")
         words = word_hashes(text)
         starts = np.flatnonzero(np.isin(speakers(words, window, window), repeated))
         edges = np.zeros(len(words) + 1, np.int64)
@@ -151,8 +193,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                 yield found
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # Both joins with the texts take the same rows and columns, so Spark moves the texts once.
+    marked = known.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("of"), "left").drop("of")
     return (
-        every.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("of"), "left")
-        .select("doc_id", "text", "repeated")
+        marked.unionByName(others, allowMissingColumns=True)
         .mapInPandas(run, f"doc_id {kind}, n_words long, n_removed long, text string")
     )

@@ -75,8 +75,9 @@ def passages_removed(docs: list[tuple], window: int) -> dict:
     return kept
 
 
-@pytest.mark.parametrize("window", [3, 13, 30])
-def test_passages_are_those_of_a_full_comparison(spark, window):
+@pytest.mark.parametrize("window, common", [(3, 100), (13, 100), (13, 2), (30, 4)])
+def test_passages_are_those_of_a_full_comparison(spark, monkeypatch, window, common):
+    monkeypatch.setattr(repeated_passages, "COMMON_DOCS", common)
     rng = random.Random(window)
     docs = []
     for doc_id in range(50):
@@ -85,7 +86,7 @@ def test_passages_are_those_of_a_full_comparison(spark, window):
             source = rng.choice(docs)[1].split()
             start = rng.randint(0, len(source))
             words[len(words) // 2 : len(words) // 2] = source[start : start + rng.choice([12, 13, 20, 60])]
-        docs.append((doc_id, " ".join(words)))
+        docs.append((doc_id, rng.choice(docs)[1] if docs and rng.random() < 0.1 else " ".join(words)))
     rng.shuffle(docs)
     found = repeated_passages.drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), window)
     assert {r["doc_id"]: tuple(r)[1:] for r in found.collect()} == passages_removed(docs, window)
