@@ -8,6 +8,10 @@ domains.
 
 The verdict depends on host and day alone, so captures are first reduced to the
 distinct pairs of those. A host with a third of all captures costs one pair a day.
+A list of up to half a million intervals goes to the captures, so that parents such
+as "com", which nearly all hosts share, are compared where they arise and never
+gathered. With a longer list both sides are moved, and Spark splits the parents
+that are too frequent.
 """
 
 from __future__ import annotations
@@ -15,8 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.plans.workspace import checkpointed
+
 #: No domain name has more parts.
 MAX_LABELS = 127
+#: Intervals that are sent to every executor at most, at about 100 bytes each.
+SENT_INTERVALS = 500_000
 
 
 def host_of(url: Column) -> Column:
@@ -52,7 +60,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+def check_captures(captures: DataFrame, entries: DataFrame, sent_intervals: int = SENT_INTERVALS) -> DataFrame:
     """page_id, host, fetched_on, blocked, domain, category and listed_since per capture.
 
     ``captures`` has page_id, url and fetched_on. Of several active entries the
@@ -63,7 +71,9 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     pages = captures.select("page_id", host_of(F.col("url")).alias("host"), F.col("fetched_on").cast("date"))
     days = pages.select("host", "fetched_on").dropna().distinct()
-    intervals = validity_intervals(entries)
+    intervals = checkpointed(validity_intervals(entries))
+    if intervals.count() <= sent_intervals:
+        intervals = F.broadcast(intervals)
     active = (
         days.withColumn("domain", F.explode(domains_of(F.col("host"))))
         .join(intervals, "domain")

@@ -7,6 +7,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 import xxhash
 
 from hitparade.llm import decontamination, line_dedup, simhash, url_lists
@@ -212,3 +213,28 @@ def test_captures_see_the_list_of_their_day(spark):
     assert len(got) == len(urls)
     assert not any(r["blocked"] for r in url_lists.check_captures(captures, listed.limit(0)).collect())
     assert url_lists.check_captures(captures.limit(0), listed).count() == 0
+
+
+@pytest.mark.parametrize("sent_intervals", [500_000, 0])
+def test_captures_match_a_search_of_the_whole_list(spark, sent_intervals):
+    rng = random.Random(6)
+    domains = ["com", "a.com", "b.com", "x.a.com", "y.x.a.com", "org"]
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(20)]
+    entries = [(rng.choice(domains[1:]), rng.choice(["spam", "adult"]), rng.choice(days), rng.random() < 0.6, "x") for _ in range(60)]
+    urls = [(n, f"https://{rng.choice(domains)}/{n}", rng.choice(days), n) for n in range(300)]
+    got = url_lists.check_captures(
+        spark.createDataFrame(urls, "page_id long, url string, fetched_on date, domain int"),
+        spark.createDataFrame(entries, "domain string, category string, entry_date date, listed boolean, host string"), sent_intervals)
+
+    def active(host: str, day: dt.date) -> tuple:
+        found = []
+        for domain, category in {e[:2] for e in entries}:
+            events = {}
+            for *_, when, listed, _ in (e for e in entries if e[:2] == (domain, category) and e[2] <= day):
+                events[when] = events.get(when, False) or listed
+            if events and events[max(events)] and f".{host}".endswith(f".{domain}"):
+                found.append((-len(domain), category, domain, max(events)))
+        return (True, min(found)[2], min(found)[1], min(found)[3]) if found else (False, None, None, None)
+
+    expected = {n: active(url.split("/")[2], day) for n, url, day, _ in urls}
+    assert {r["page_id"]: tuple(r)[3:] for r in got.collect()} == expected
