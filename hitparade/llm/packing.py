@@ -158,7 +158,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_T
 
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_TOKENS,
                      group_docs: int = GROUP_DOCUMENTS) -> DataFrame:
-    """The sequences themselves: sequence_id, doc_ids and ids, ready to be written as training rows."""
+    """The sequences themselves: sequence_id, doc_ids and ids, ready to be written as training rows.
+
+    Every row of ``docs`` is in them, repeated ones as often as they occur; a null
+    or empty text gives its end token alone. An empty table gives no sequences.
+    """
     placed = pack(token_pieces(docs, tokenizer_dir, length, with_ids=True), docs.count(), length, group_docs)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (

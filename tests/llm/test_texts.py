@@ -177,3 +177,14 @@ def test_profiles_of_large_alphabets_are_made_in_blocks(monkeypatch):
     assert np.array_equal(language_id.unit_profiles(texts), whole)
     monkeypatch.setattr(language_id, "_SLICE_CHARS", 700)
     assert (np.sum(language_id.unit_profiles(texts) * whole, axis=1) > 0.99).all()
+
+
+def test_quality_rules_and_packing_take_odd_and_no_rows(spark, odd_docs, no_docs):
+    kept = compression_rules.keep_good(odd_docs)
+    judged = {r["doc_id"] for r in compression_rules.measure(odd_docs).where("kept").collect()}
+    assert kept.columns == odd_docs.columns and {r["doc_id"] for r in kept.collect()} == judged
+    assert compression_rules.keep_good(no_docs).count() == 0 and compression_rules.measure(no_docs).count() == 0
+    assert packing.pack_documents(no_docs, jobs.tokenizer_dir()).count() == 0
+    assert packing.packed_sequences(no_docs, jobs.tokenizer_dir()).count() == 0
+    packed = packing.packed_sequences(odd_docs, jobs.tokenizer_dir()).collect()
+    assert {i for r in packed for i in r["doc_ids"]} == {r["doc_id"] for r in odd_docs.collect()}
