@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hitparade.plans.workspace import checkpointed
+from hitparade.plans.workspace import checkpointed, new_run_dir
 
-#: Far below the differences that matter; the solver stops earlier when nothing changes any more.
+#: Relative change of the likelihood at which the solver stops, far below what shows in the strengths.
 _TOLERANCE = 1e-12
 _ROUNDS = 1000
 
@@ -55,18 +56,24 @@ def artist_strengths(chart: DataFrame) -> DataFrame:
     numbered = checkpointed(compared.rdd.map(lambda r: r[0]).zipWithIndex().toDF("artist string, number long"))
     size = numbered.count()
 
-    @F.udf(VectorUDT())
-    def versus(a, b):
-        return SparseVector(size, {a: 1.0, b: -1.0})
-
     known = pairs.join(numbered.select(F.col("artist").alias("winner"), F.col("number").alias("a")), "winner").join(
         numbered.select(F.col("artist").alias("loser"), F.col("number").alias("b")), "loser")
     # Each comparison is told from both sides with half its weight, so that both outcomes occur.
     told = known.select("a", "b", F.lit(1.0).alias("label"), (F.col("n") / 2).alias("weight")).unionByName(
         known.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0).alias("label"), (F.col("n") / 2).alias("weight")))
+    # Written as the parts of a sparse vector and read as one, which takes no Python per row.
+    first_won = F.col("a") < F.col("b")
+    parts = {"type": F.lit(0).cast("byte"), "size": F.lit(size),
+             "indices": F.array(F.least("a", "b").cast("int"), F.greatest("a", "b").cast("int")),
+             "values": F.when(first_won, F.array(F.lit(1.0), F.lit(-1.0))).otherwise(F.array(F.lit(-1.0), F.lit(1.0)))}
+    features = F.struct(*[value.alias(name) for name, value in parts.items()])
+    path = new_run_dir(chart.sparkSession, "comparisons")
+    told.select(features.alias("features"), "label", "weight").write.parquet(path)
+    vectors = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()),
+                          StructField("weight", DoubleType())])
     solver = LogisticRegression(
         fitIntercept=False, standardization=False, regParam=1 / total, tol=_TOLERANCE, maxIter=_ROUNDS, weightCol="weight")
-    logs = solver.fit(checkpointed(told.select(versus("a", "b").alias("features"), "label", "weight"))).coefficients.toArray()
+    logs = solver.fit(chart.sparkSession.read.schema(vectors).parquet(path)).coefficients.toArray()
     sent = chart.sparkSession.sparkContext.broadcast(logs)
 
     @pandas_udf("double")
