@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hitparade.llm.batches import slices
+from hitparade.plans.workspace import checkpointed
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -59,9 +60,10 @@ WIDE_LIMITS = Limits(
     ),
     Band(CHUNK_BYTES, 1.5, 4.0),
 )
-#: Good documents that limits are learnt from, about, and how many a length class needs.
-SAMPLE_DOCS = 20_000
+#: Good documents that a length class needs before limits are learnt for it.
 MIN_CLASS_DOCS = 20
+#: Decimals of the ratios and lengths that quantiles are taken of, so that equal ones are counted together.
+DECIMALS = 4
 #: The shares of good documents at the limits. Noise lies far below prose, filler close above it.
 LOWEST_SHARE, HIGHEST_SHARE, HIGHEST_CHUNK_SHARE = 0.002, 0.99, 0.998
 #: Learnt bands for each doubling of the length, as ratios rise steadily with it.
@@ -99,6 +101,11 @@ def text_counts(text: str, data: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
+def base_failed(counts: tuple[int, int, int, int, int]) -> bool:
+    """Whether a text with these counts has too few words, or too many of them repeated."""
+    return counts[0] < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * counts[0]
+
+
 def in_band(size: int, compressed: int, bands: tuple[Band, ...]) -> bool:
     """Whether the ratio lies in the band of the greatest length that ``size`` reaches."""
     band = next(b for b in reversed(bands) if size >= b.min_bytes)
@@ -131,27 +138,36 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor, limits: Limits
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     counts = text_counts(text, data)
-    failed = counts[0] < MIN_WORDS or 100 * counts[4] > MAX_REPEATED_PERCENT * counts[0]
+    failed = base_failed(counts)
     ratio, bad, passes = compression_verdict(data, compressor, limits)
     return (*counts, failed, ratio, bad, passes and not failed)
 
 
-def bands_of(sizes: np.ndarray, ratios: np.ndarray) -> tuple[Band, ...]:
+def bands_of(figures: DataFrame) -> tuple[Band, ...]:
     """Bands for the lengths of good documents, and the wide ones for all other lengths.
 
-    Every length class (a doubling) with enough documents gives its median length
-    and ratio; between those the expected ratio is read off a line. The limits lie
-    around that line, as far away as the documents of the class reach.
+    ``figures`` has octave (the length's logarithm to base 2) and ratio of every good
+    document. Every length class (a doubling) with enough documents gives its median
+    length and ratio; between those the expected ratio is read off a line. The limits
+    lie around that line, as far away as the documents of the class reach.
     """
-    octave = np.log2(np.maximum(sizes, 1))
-    classes = np.floor(octave).astype(int)
-    known = [c for c in np.unique(classes) if (classes == c).sum() >= MIN_CLASS_DOCS]
-    if not known:
+    classed = figures.withColumn("class", F.floor("octave"))
+    # One row for each doubling of the length.
+    medians = classed.groupBy("class").agg(
+        F.count(F.lit(1)).alias("n"), *[F.percentile(F.round(c, DECIMALS), 0.5).alias(c) for c in ("octave", "ratio")]
+    ).where(F.col("n") >= MIN_CLASS_DOCS).orderBy("class").collect()
+    if not medians:
         return WIDE_LIMITS.documents
-    at = [np.median(octave[classes == c]) for c in known]
-    middle = [np.median(ratios[classes == c]) for c in known]
-    off = ratios - np.interp(octave, at, middle)
-    low, high = np.transpose([np.quantile(off[classes == c], (LOWEST_SHARE, HIGHEST_SHARE)) for c in known])
+    known, at, middle = ([r[c] for r in medians] for c in ("class", "octave", "ratio"))
+
+    @pandas_udf("double")
+    def expected_ratio(octave: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(octave, at, middle))
+
+    off = F.round(F.col("ratio") - expected_ratio("octave"), DECIMALS)
+    reach = classed.where(F.col("class").isin(known)).select("class", off.alias("off")).groupBy("class").agg(
+        F.percentile("off", F.array(F.lit(LOWEST_SHARE), F.lit(HIGHEST_SHARE))).alias("reach")).orderBy("class").collect()
+    low, high = np.transpose([r["reach"] for r in reach])
     start, end = known[0], known[-1] + 1
     learnt = []
     for step in range((end - start) * STEPS):
@@ -167,36 +183,34 @@ def bands_of(sizes: np.ndarray, ratios: np.ndarray) -> tuple[Band, ...]:
     )
 
 
-def fit_limits(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> Limits:
-    """Limits learnt from the documents that ``labels`` (doc_id, quality) calls good, with quality 1.
+def fit_limits(docs: DataFrame, labels: DataFrame) -> Limits:
+    """Limits learnt from all documents that ``labels`` (doc_id, quality) calls good, with quality 1.
 
-    About ``size`` of them at most are read, chosen by a hash of doc_id. Lengths
-    with too few good documents keep the wide limits.
+    Lengths with too few good documents keep the wide limits. Texts are measured
+    where they lie, and only their figures are matched with the labels.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=3)
         for batch in slices(batches):
             rows = []
-            for text in batch["text"]:
-                if not judge(text, compressor)[5]:
-                    data = text.encode("utf-8", "surrogatepass")
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                data = (text or "").encode("utf-8", "surrogatepass")
+                if not base_failed(text_counts(text or "", data)):
                     chunk = data[:CHUNK_BYTES]
-                    rows.append((len(data), len(data) / len(compressor.compress(data)),
-                                 len(chunk) / len(compressor.compress(chunk))))
-            yield pd.DataFrame(rows, columns=["size", "ratio", "chunk_ratio"])
+                    rows.append((doc_id, np.log2(len(data)), len(data) / len(compressor.compress(data)),
+                                 len(chunk) / len(compressor.compress(chunk)) if len(chunk) == CHUNK_BYTES else None))
+            yield pd.DataFrame(rows, columns=["doc_id", "octave", "ratio", "chunk_ratio"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     good = labels.where("quality = 1").select("doc_id").distinct()
-    share = size / max(1, good.count())
-    chosen = good.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), 1_000_000) < share * 1_000_000)
-    # The sample has a fixed size, so it can be sent to wherever the texts are.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInPandas(
-        run, "size long, ratio double, chunk_ratio double").toPandas()
-    chunks = rows["chunk_ratio"][rows["size"] >= CHUNK_BYTES]
-    chunk = WIDE_LIMITS.chunk
-    if len(chunks) >= MIN_CLASS_DOCS:
-        chunk = Band(CHUNK_BYTES, *map(float, np.quantile(chunks, (LOWEST_SHARE, HIGHEST_CHUNK_SHARE))))
-    return Limits(bands_of(rows["size"].to_numpy(), rows["ratio"].to_numpy()), chunk)
+    figures = checkpointed(
+        docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, octave double, ratio double, chunk_ratio double")
+        .join(good, "doc_id", "left_semi").drop("doc_id"))
+    shares = F.array(F.lit(LOWEST_SHARE), F.lit(HIGHEST_CHUNK_SHARE))
+    n, reach = figures.agg(F.count("chunk_ratio"), F.percentile(F.round("chunk_ratio", DECIMALS), shares)).first()
+    chunk = Band(CHUNK_BYTES, *reach) if n >= MIN_CLASS_DOCS else WIDE_LIMITS.chunk
+    return Limits(bands_of(figures), chunk)
 
 
 def measure(docs: DataFrame, limits: Limits = WIDE_LIMITS) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -123,6 +124,32 @@ def test_learnt_limits_reject_junk_and_keep_clean_text(spark, data_root):
     assert compression_rules.fit_limits(docs, labels.limit(0)) == compression_rules.WIDE_LIMITS
 
 
+def test_limits_are_learnt_from_every_good_document(spark):
+    # Words are made up for the test.
+    rng = np.random.default_rng(8)
+    lexicon = np.array(["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(800)])
+    texts = [" ".join(lexicon[rng.integers(0, 800, 700)])[:4096] for _ in range(300)]
+    texts += [" ".join(lexicon[rng.integers(0, 800, 60)]) for _ in range(40_000)]
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": texts}))
+    limits = compression_rules.fit_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+
+    compressor = zstandard.ZstdCompressor(level=3)
+    judged = [t for t in texts if not compression_rules.judge(t, compressor)[5]]
+    ratios = np.array([len(t) / len(compressor.compress(t.encode())) for t in judged])
+    octaves = np.log2([len(t) for t in judged])
+    whole = ratios[[len(t) == 4096 for t in judged]]
+    assert np.allclose((limits.chunk.lowest, limits.chunk.highest), np.quantile(whole, (0.002, 0.998)), atol=2e-4)
+    known = [c for c in np.unique(np.floor(octaves)) if (np.floor(octaves) == c).sum() >= 20]
+    at, middle = ([np.median(x[np.floor(octaves) == c]) for c in known] for x in (octaves, ratios))
+    off = ratios - np.interp(octaves, at, middle)
+    low, high = np.transpose([np.quantile(off[np.floor(octaves) == c], (0.002, 0.99)) for c in known])
+    first = next(b for b in limits.documents if b.min_bytes == 2 ** known[0])
+    # The first learnt band is that of the sixteenth of a doubling in its middle.
+    place = known[0] + 1 / 16
+    expected = [np.interp(place, at, middle) + np.interp(place, at, x) for x in (low, high)]
+    assert np.allclose((first.lowest, first.highest), expected, atol=4e-4)
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     got = {r["doc_id"]: r for r in jobs.predict_languages(spark, sf001).collect()}
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(sf001 + "/documents.parquet").collect()}
