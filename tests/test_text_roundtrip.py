@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hitparade.functions.text import words
 from hitparade.operators.lines import parse_entries, tag_lines
 from hitparade.sources.tables import read_entries
-from hitparade.sources.text_files import scan_lines
+from hitparade.sources.text_files import scan_lines, write_text_files
 
 from helpers import rows, same_rows
 
@@ -101,3 +102,17 @@ def test_round_trip_with_broken_lines(spark, sf001, scratch_dir):
     ok = entries.where(m > 1).select("artist", "title", "flag")
     assert same_rows(rows(parse_entries(scan_lines(spark, folder)).select("artist", "title", "flag")),
                      rows(ok))
+
+
+def test_many_text_files_share_few_folders(spark, scratch_dir):
+    # File names are made up for the test.
+    names = [f"feeds/T/{i}.txt" for i in range(600)] + ["", "../up.txt", "_hidden", "." * 3, "long/" * 100, "ü b", None]
+    data = [(name, n, f"{n} of {name}") for name in names for n in (2, 1, 10)]
+    lines = spark.createDataFrame(data, "source_file string, line_no int, value string")
+    write_text_files(lines, f"{scratch_dir}/files")
+    written = [open(name, encoding="utf-8").read() for name in glob.glob(f"{scratch_dir}/files/*/*.txt")]
+    assert sorted(written) == sorted("".join(f"{n} of {name}\n" for n in (1, 2, 10)) for name in names)
+    assert len(os.listdir(f"{scratch_dir}/files")) <= 256
+    read = scan_lines(spark, f"{scratch_dir}/files")
+    assert sorted(r.value for r in read.collect()) == sorted(v for *_, v in data)
+    assert read.select("source_file").distinct().count() == len(names)
