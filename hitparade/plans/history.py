@@ -25,6 +25,7 @@ from hitparade.operators import history as H
 from hitparade.plans.chart_table import YearlyTable
 from hitparade.plans.workspace import new_run_dir, write_table
 from hitparade.sources.tables import read_entries, read_lines
+from hitparade.sources.text_files import write_text_files
 
 
 def merged_chart_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,9 +99,7 @@ def export_chart_text_files(spark: SparkSession, data_dir: str, out_dir: str | N
     lines = write_table(exports.chart_lines_of(chart), f"{out}/entries")
     write_table(lines.where("value is null").drop("value", "source_file"), f"{out}/left_out")
     numbered = write_table(exports.numbered_lines(lines.where("value is not null")), f"{out}/lines")
-    # All lines of a file are in one partition, in order, so each file is written once and whole.
-    (numbered.repartition("source_file").sortWithinPartitions("source_file", "line_no")
-     .select("source_file", "value").write.partitionBy("source_file").text(f"{out}/files"))
+    write_text_files(numbered, f"{out}/files")
     return numbered
 
 
