@@ -46,33 +46,32 @@ def artist_strengths(chart: DataFrame) -> DataFrame:
 
     Strengths multiply to 1. Only the order of positions counts, not their distance.
     """
-    pairs = checkpointed(comparisons(chart))
     artists = chart.where("artist is not null").select("artist").distinct()
+    # Numbers from 0 on; Spark gives them without gathering the artists. Pairs of numbers are far smaller than pairs of names.
+    numbered = checkpointed(artists.rdd.map(lambda r: r[0]).zipWithIndex().toDF("artist string, number long"))
+    pairs = checkpointed(comparisons(chart.join(numbered, "artist").drop("artist").withColumnRenamed("number", "artist")))
     total = pairs.agg(F.sum("n")).first()[0]
     if not total:
         return artists.select("artist", F.lit(1.0).alias("strength"))
-    # Numbers from 0 on; Spark gives them without gathering the artists.
-    compared = pairs.select(F.col("winner").alias("artist")).unionByName(pairs.select(F.col("loser").alias("artist"))).distinct()
-    numbered = checkpointed(compared.rdd.map(lambda r: r[0]).zipWithIndex().toDF("artist string, number long"))
     size = numbered.count()
 
-    known = pairs.join(numbered.select(F.col("artist").alias("winner"), F.col("number").alias("a")), "winner").join(
-        numbered.select(F.col("artist").alias("loser"), F.col("number").alias("b")), "loser")
-    # Each comparison is told from both sides with half its weight, so that both outcomes occur.
-    told = known.select("a", "b", F.lit(1.0).alias("label"), (F.col("n") / 2).alias("weight")).unionByName(
-        known.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0).alias("label"), (F.col("n") / 2).alias("weight")))
+    # Every comparison is told once, from its winner's side. One of nobody with nobody joins them: it pulls at no
+    # strength, but the solver leaves out features that are the same in all rows.
     # Written as the parts of a sparse vector and read as one, which takes no Python per row.
-    first_won = F.col("a") < F.col("b")
-    parts = {"type": F.lit(0).cast("byte"), "size": F.lit(size),
-             "indices": F.array(F.least("a", "b").cast("int"), F.greatest("a", "b").cast("int")),
-             "values": F.when(first_won, F.array(F.lit(1.0), F.lit(-1.0))).otherwise(F.array(F.lit(-1.0), F.lit(1.0)))}
-    features = F.struct(*[value.alias(name) for name, value in parts.items()])
+    parts = {"type": F.lit(0).cast("byte"), "size": F.lit(size).cast("int"),
+             "indices": F.array(F.least("winner", "loser").cast("int"), F.greatest("winner", "loser").cast("int")),
+             "values": F.when(F.col("winner") < F.col("loser"), F.array(F.lit(1.0), F.lit(-1.0))).otherwise(
+                 F.array(F.lit(-1.0), F.lit(1.0)))}
+    nobody = {**parts, "indices": F.array().cast("array<int>"), "values": F.array().cast("array<double>")}
+    features, none = (F.struct(*[v.alias(k) for k, v in p.items()]).alias("features") for p in (parts, nobody))
+    told = pairs.select(features, F.lit(1.0).alias("label"), F.col("n").cast("double").alias("weight")).unionByName(
+        chart.sparkSession.range(1).select(none, F.lit(0.0).alias("label"), F.lit(1.0).alias("weight")))
     path = new_run_dir(chart.sparkSession, "comparisons")
-    told.select(features.alias("features"), "label", "weight").write.parquet(path)
+    told.write.parquet(path)
     vectors = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()),
                           StructField("weight", DoubleType())])
     solver = LogisticRegression(
-        fitIntercept=False, standardization=False, regParam=1 / total, tol=_TOLERANCE, maxIter=_ROUNDS, weightCol="weight")
+        fitIntercept=False, standardization=False, regParam=1 / (total + 1), tol=_TOLERANCE, maxIter=_ROUNDS, weightCol="weight")
     logs = solver.fit(chart.sparkSession.read.schema(vectors).parquet(path)).coefficients.toArray()
     sent = chart.sparkSession.sparkContext.broadcast(logs)
 
@@ -80,5 +79,4 @@ def artist_strengths(chart: DataFrame) -> DataFrame:
     def log_strength(number: pd.Series) -> pd.Series:
         return number.map(lambda i: float(sent.value[int(i)]))
 
-    found = numbered.select("artist", F.exp(log_strength("number")).alias("strength"))
-    return artists.join(found, "artist", "left").select("artist", F.coalesce("strength", F.lit(1.0)).alias("strength"))
+    return numbered.select("artist", F.exp(log_strength("number")).alias("strength"))

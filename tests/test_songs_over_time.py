@@ -21,6 +21,7 @@ from hitparade.operators import bursts, forecast, longevity, phrases, similar_na
 from hitparade.operators.history import with_slots
 from hitparade.operators.slots import latest_per_slot
 from hitparade.plans import batch, history
+from hitparade.plans.workspace import shared_dir
 from hitparade.sources.tables import read_entries
 
 from helpers import rows, same_rows
@@ -262,3 +263,29 @@ def test_forecasts_beat_repeating_the_position(spark, sf001):
     assert len(errors) >= 100 and model <= repeated and model <= 1.1 * mean
     early = chart.where("chart_week < '2022-06-01'")
     assert all(found[tuple(r)[:4]] == r.forecast for r in forecast.next_week_positions(early).collect())
+
+
+def test_a_sole_winner_and_each_pair_told_once(spark):
+    week = dt.date(2020, 1, 4)
+    data = [("X", week + dt.timedelta(7 * n), p, a) for n in range(3) for p, a in enumerate(["first", "second", "third"], 1)]
+    before = set(glob.glob(f"{shared_dir(spark)}/hitparade/comparisons/*"))
+    found = dict(map(tuple, strength.artist_strengths(spark.createDataFrame(
+        data, "chart_code string, chart_week date, position int, artist string")).collect()))
+    logs = np.zeros(3)
+    for _ in range(5000):  # steps along the gradient
+        chance = 1 / (1 + np.exp(logs[None, :] - logs[:, None]))
+        wins = 3 * np.triu(np.ones((3, 3)), 1)
+        logs += 0.05 * ((wins - (wins + wins.T) * chance).sum(axis=1) - logs)
+    assert np.allclose([found[a] for a in ("first", "second", "third")], np.exp(logs), rtol=1e-3)
+    written, = set(glob.glob(f"{shared_dir(spark)}/hitparade/comparisons/*")) - before
+    assert spark.read.parquet(written).where("label = 1").count() == 3 and spark.read.parquet(written).count() == 4
+
+
+def test_weeks_of_a_year_are_counted_without_another_exchange(spark, capsys):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(n) for n in (0, 1, 62, 63, 64, 127, 128, 300, 365, 366)]
+    data = [("X", day, p, "an artist", "a title", 0) for day in days for p in (1, 50)]
+    charts = songs.year_end_charts(spark.createDataFrame(
+        data, "chart_code string, chart_week date, position int, artist string, title string, flag int"))
+    assert sorted((r.year, r.weeks, r.points) for r in charts.collect()) == [(2020, 9, 360), (2021, 1, 40)]
+    charts.explain()
+    assert "distinct" not in capsys.readouterr().out
