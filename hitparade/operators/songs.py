@@ -57,12 +57,16 @@ def year_end_charts(history: DataFrame) -> DataFrame:
     """
     names = _songs_with_forms(history).select(*FORMS, "artist", "title")
     earned = F.greatest(F.lit(0), 41 - F.col("position"))
+    # Every day of the year is a bit in one of six numbers, so that distinct weeks take no exchange of their own.
+    day = F.dayofyear("chart_week")
+    bit = F.expr("shiftleft(1L, dayofyear(chart_week) % 64)")
+    weeks = sum(F.bit_count(F.coalesce(F.bit_or(F.when(F.floor(day / 64) == i, bit)), F.lit(0))) for i in range(6))
     totals = (
         history.where("artist is not null and title is not null")
         .groupBy("chart_code", F.year("chart_week").alias("year"),
                  *[spelling_form(c).alias(f) for c, f in zip(("artist", "title"), FORMS)])
         .agg(F.sum(F.when(F.col("position") >= 1, earned).otherwise(0)).alias("points"),
-             F.count_distinct("chart_week").alias("weeks"))
+             weeks.cast("bigint").alias("weeks"))
     )
     by_points = Window.partitionBy("chart_code", "year").orderBy(F.desc("points"))
     return totals.join(names, FORMS).select(
