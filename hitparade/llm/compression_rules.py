@@ -112,23 +112,26 @@ def in_band(size: int, compressed: int, bands: tuple[Band, ...]) -> bool:
     return band.lowest <= size / compressed <= band.highest
 
 
-def compression_verdict(
-    data: bytes, compressor: zstandard.ZstdCompressor, limits: Limits = WIDE_LIMITS
-) -> tuple[float, int, bool]:
-    """The whole text's ratio, its chunks outside their band, and whether it passes.
+def chunks_of(data: bytes) -> list[bytes]:
+    """Chunks of ``CHUNK_BYTES`` that cover the text; a shorter text has none.
 
     The last chunk is the text's final bytes, so that its end is judged too.
     """
+    starts = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(data) % CHUNK_BYTES:
+        starts.append(len(data) - CHUNK_BYTES)
+    return [data[i : i + CHUNK_BYTES] for i in starts]
+
+
+def compression_verdict(
+    data: bytes, compressor: zstandard.ZstdCompressor, limits: Limits = WIDE_LIMITS
+) -> tuple[float, int, bool]:
+    """The whole text's ratio, its chunks outside their band, and whether it passes."""
     if not data:
         return 0.0, 0, False
     compressed = len(compressor.compress(data))
-    chunks = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
-    if chunks and len(data) % CHUNK_BYTES:
-        chunks.append(len(data) - CHUNK_BYTES)
-    bad = sum(
-        not in_band(CHUNK_BYTES, len(compressor.compress(data[i : i + CHUNK_BYTES])), (limits.chunk,))
-        for i in chunks
-    )
+    chunks = chunks_of(data)
+    bad = sum(not in_band(CHUNK_BYTES, len(compressor.compress(chunk)), (limits.chunk,)) for chunk in chunks)
     passes = in_band(len(data), compressed, limits.documents) and bad <= MAX_BAD_CHUNKS * len(chunks)
     return len(data) / compressed, bad, passes
 
@@ -186,8 +189,9 @@ def bands_of(figures: DataFrame) -> tuple[Band, ...]:
 def fit_limits(docs: DataFrame, labels: DataFrame) -> Limits:
     """Limits learnt from all documents that ``labels`` (doc_id, quality) calls good, with quality 1.
 
-    Lengths with too few good documents keep the wide limits. Texts are measured
-    where they lie, and only their figures are matched with the labels.
+    Lengths with too few good documents keep the wide limits. The band for a chunk
+    comes from every chunk of the good documents, as every chunk is judged by it.
+    Texts are measured where they lie, and only their figures are matched with the labels.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,18 +201,19 @@ def fit_limits(docs: DataFrame, labels: DataFrame) -> Limits:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 if not base_failed(text_counts(text or "", data)):
-                    chunk = data[:CHUNK_BYTES]
                     rows.append((doc_id, np.log2(len(data)), len(data) / len(compressor.compress(data)),
-                                 len(chunk) / len(compressor.compress(chunk)) if len(chunk) == CHUNK_BYTES else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "octave", "ratio", "chunk_ratio"])
+                                 [CHUNK_BYTES / len(compressor.compress(chunk)) for chunk in chunks_of(data)]))
+            yield pd.DataFrame(rows, columns=["doc_id", "octave", "ratio", "chunk_ratios"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     good = labels.where("quality = 1").select("doc_id").distinct()
     figures = checkpointed(
-        docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, octave double, ratio double, chunk_ratio double")
+        docs.select("doc_id", "text")
+        .mapInPandas(run, f"doc_id {kind}, octave double, ratio double, chunk_ratios array<double>")
         .join(good, "doc_id", "left_semi").drop("doc_id"))
     shares = F.array(F.lit(LOWEST_SHARE), F.lit(HIGHEST_CHUNK_SHARE))
-    n, reach = figures.agg(F.count("chunk_ratio"), F.percentile(F.round("chunk_ratio", DECIMALS), shares)).first()
+    chunks = figures.select(F.explode("chunk_ratios").alias("ratio"))
+    n, reach = chunks.agg(F.count("ratio"), F.percentile(F.round("ratio", DECIMALS), shares)).first()
     chunk = Band(CHUNK_BYTES, *reach) if n >= MIN_CLASS_DOCS else WIDE_LIMITS.chunk
     return Limits(bands_of(figures), chunk)
 

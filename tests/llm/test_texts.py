@@ -150,6 +150,21 @@ def test_limits_are_learnt_from_every_good_document(spark):
     assert np.allclose((first.lowest, first.highest), expected, atol=4e-4)
 
 
+def test_the_chunk_band_comes_from_every_chunk(spark):
+    # Words are made up for the test. Later chunks use fewer of them, so they compress better.
+    rng = np.random.default_rng(9)
+    lexicon = np.array(["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(800)])
+    texts = [" ".join(lexicon[rng.integers(0, 800, 900)])[:4096] + " ".join(lexicon[rng.integers(0, 200, 1500)])
+             for _ in range(60)]
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(len(texts)), "text": texts}))
+    limits = compression_rules.fit_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+
+    compressor = zstandard.ZstdCompressor(level=3)
+    chunks = [t[i : i + 4096] for t in texts for i in (*range(0, len(t) - 4095, 4096), len(t) - 4096)]
+    ratios = [4096 / len(compressor.compress(c.encode())) for c in chunks]
+    assert np.allclose((limits.chunk.lowest, limits.chunk.highest), np.quantile(ratios, (0.002, 0.998)), atol=2e-4)
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     got = {r["doc_id"]: r for r in jobs.predict_languages(spark, sf001).collect()}
     lang = {r["doc_id"]: r["lang"] for r in spark.read.parquet(sf001 + "/documents.parquet").collect()}
