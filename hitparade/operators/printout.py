@@ -20,9 +20,9 @@ from hitparade.functions.grammar import BAD_FLAG, FAILURE_ARTIST, MALFORMED, OK
 from hitparade.functions.text import is_stop_word
 from hitparade.operators import stats as S
 from hitparade.operators.lines import tag_lines
-from hitparade.operators.ranking import rank_all
+from hitparade.operators.ranking import rank_all_per_group
 from hitparade.operators.reports import chart_report_from_stats
-from hitparade.plans.workspace import checkpointed
+from hitparade.plans.workspace import new_run_dir, write_table
 
 # The parts of a line in order: what matches each, and what the parser's message calls it.
 PREFIX = (r"(?>[^']*[^\\D],)", r"string matching regex `([^']*)([^\\D])(,)'")
@@ -77,10 +77,12 @@ def printed_rankings(lines: DataFrame, k: int = 15) -> DataFrame:
     file = ("source_file",)
     entries = legacy_entries(lines.select(*file, "value"))
     ended = entries.where(F.col("status") == BAD_FLAG).select(*file).distinct()
-    stats = checkpointed(S.key_stats(entries.join(ended, list(file), "left_anti"), by=file))
+    # Parquet packs the repeated file names, which a checkpoint would write out for every key.
+    stats = write_table(S.key_stats(entries.join(ended, list(file), "left_anti"), by=file),
+                        new_run_dir(lines.sparkSession, "printed_rankings"))
 
-    words = S.of_kind(stats, S.TOKEN, "key", file).where(~is_stop_word("key"))
-    word_list = rank_all(words, "key", group="source_file").select(
+    words = S.of_kind(stats, S.TOKEN, "key", file).where(~is_stop_word("key")).drop("n_hits")
+    word_list = rank_all_per_group(words, "source_file", "key").select(
         *file, F.lit("R0").alias("section"), "rank", "key", F.col("n").cast("double").alias("value"))
     value = F.when(F.col("section").isin("R1", "R2", "R3"), F.col("n").cast("double")).otherwise(
         F.coalesce("pct", F.lit(float("nan"))))

@@ -7,10 +7,16 @@ and ranks are 1, 2, 3, ... with no gaps or shared ranks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from hitparade.plans.workspace import checkpointed
+from hitparade.plans.workspace import checkpointed, new_run_dir, write_table
 
 
 def _order(key: str, by: str):
@@ -44,13 +50,9 @@ def top_k_per_group(counts: DataFrame, group: str, key: str, k: int = 15, by: st
     )
 
 
-def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None = None,
-             group: str | None = None) -> DataFrame:
+def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None = None) -> DataFrame:
     """Rank every row (1..N, no gaps) without moving all rows into one task.
 
-    With ``group`` every value of that column has a ranking of its own, which
-    may still spread over many tasks.
-
     The rows are range-partitioned on the ranking order, so partition ``i``
     holds only rows that rank before those of partition ``i + 1``, and sorted
     inside each partition. A row's rank is its index inside its partition plus
@@ -61,7 +63,7 @@ def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ([F.col(group).asc()] if group else []) + _order(key, by)
+    order = _order(key, by)
     ordered = (
         counts.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
@@ -78,12 +80,51 @@ def rank_all(counts: DataFrame, key: str, by: str = "n", partitions: int | None
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     # One row per partition: a size bound that does not grow with the data.
-    ranked = ordered.join(F.broadcast(offsets), "_part").select(
+    return ordered.join(F.broadcast(offsets), "_part").select(
         *[c for c in counts.columns],
         (F.col("_offset") + local_index + 1).cast("bigint").alias("rank"),
     )
-    if not group:
-        return ranked
-    first = ranked.groupBy(group).agg(F.min("rank").alias("_first"))
-    return ranked.join(first, group).select(
-        *counts.columns, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+
+
+def rank_all_per_group(counts: DataFrame, group: str, key: str, by: str = "n") -> DataFrame:
+    """Rank every row within its group (1..N, no gaps); a group may spread over many tasks.
+
+    The rows move once, range-partitioned by group and ranking order, and are numbered
+    as they lie. Only the first group of a partition can have begun in an earlier one,
+    so what must be added is a table with at most one row per partition. Rows
+    without a group have no ranking.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, so_far = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = batch.column(group)
+            changes = pc.not_equal(names.slice(1), names.slice(0, len(names) - 1)).to_numpy(zero_copy_only=False)
+            places = np.arange(len(names))
+            starts = np.maximum.accumulate(np.where(np.append(False, changes), places, 0))
+            ranks = places - starts + 1
+            if names[0].as_py() == last:
+                ranks[starts == 0] += so_far
+            last, so_far = names[-1].as_py(), int(ranks[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks, pa.int64())], [*batch.schema.names, "rank"])
+
+    spark = counts.sparkSession
+    order = [F.col(group).asc(), *_order(key, by)]
+    ordered = (
+        counts.where(F.col(group).isNotNull())
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    schema = StructType([*ordered.schema.fields]).add("rank", LongType())
+    numbered = write_table(ordered.mapInArrow(number, schema), new_run_dir(spark, "ranking"))
+    ends = numbered.groupBy("_part").agg(F.min(group).alias("first"), F.max(F.struct(group, "rank")).alias("last"))
+    earlier = ends.select(F.col("_part").alias("_before"), F.col(f"last.{group}").alias("first"), F.col("last.rank").alias("_n"))
+    begun = (
+        ends.select("_part", "first").join(F.broadcast(earlier), "first").where("_before < _part")
+        .groupBy("_part", F.col("first").alias(group)).agg(F.sum("_n").alias("_offset"))
+    )
+    return numbered.join(F.broadcast(begun), ["_part", group], "left").select(
+        *counts.columns, (F.col("rank") + F.coalesce("_offset", F.lit(0))).alias("rank"))

@@ -55,3 +55,17 @@ def test_rank_all_numbers_without_gaps(spark):
     assert [r[2] for r in ranked] == list(range(1, 501))
     expected = sorted([(f"w{i:04d}", i % 7) for i in range(500)], key=lambda r: (-r[1], r[0]))
     assert [(r[0], r[1]) for r in ranked] == expected
+
+
+def test_groups_are_ranked_across_partitions_in_one_exchange(spark):
+    from hitparade.operators.ranking import rank_all_per_group
+
+    # The large group spreads over many partitions, the small ones share theirs.
+    counts = [("b", f"w{i}", i % 5) for i in range(3000)] + [(g, f"w{i}", i % 3) for g in "acde" for i in range(g == "d" or 7)]
+    ranked = rank_all_per_group(spark.createDataFrame(counts, "file string, word string, n long"), "file", "word")
+    expected = set()
+    for g in "abcde":
+        group = sorted((c for c in counts if c[0] == g), key=lambda c: (-c[2], c[1]))
+        expected |= {(*c, rank) for rank, c in enumerate(group, 1)}
+    assert {tuple(r) for r in ranked.collect()} == expected and ranked.count() == len(counts)
+    assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
