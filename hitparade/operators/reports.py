reference_faithful_report: keep a word's membership counts in its own row

Symptom: reference_faithful_report spilled to disk while it sorted the candidates for each file's rankings.
Evidence: On 1.8 million lines (72 MB) with a 2.4 GB heap for 6 cores, that sort spilled 805 MB of memory (131 MB on disk). Each word was sorted twice, for the word and the token ranking, and the word ranking was computed three times to look up its membership counts.
Fix: The key statistics hold a word's occurrences and its membership counts in one row, and one window over the tokens ranks both words and tokens. The join for the membership counts is gone.
Effect: at 1 GB of input CPU 1851 -> 1582 s, shuffle 4.22 -> 2.42 GB, spill 5.35 -> 0.00 GB, read 5.65 -> 3.66 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 2252 -> 1514 MB; at 6 GB of input CPU 9044 -> 6448 s, shuffle 24.71 -> 13.36 GB, spill 40.95 -> 5.99 GB, read 32.03 -> 19.14 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 2248 -> 1745 MB; with hot keys, at 1 GB of input CPU 1894 -> 1437 s, shuffle 4.27 -> 2.42 GB, spill 4.79 -> 0.00 GB, read 5.83 -> 3.66 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 2252 -> 1514 MB.

@@ -97,12 +97,11 @@ def ranked_word_counts(entries: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return rank_all(C.word_counts(entries, stop_words), "word").select("word", "n", "rank")
 
 
-def _section_candidates(stats: DataFrame, stop_words, by: tuple[str, ...] = ()) -> DataFrame:
-    """(section, key, n) rows that R1, R2, R3, R6 and R7 rank, in one scan.
+def _section_candidates(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The rows that R2, R3, R6 and R7 rank by ``n``, in one scan.
 
-    A token is a candidate for R6 and, unless it is a stop word, for R1; an
-    artist for R2 and, with hits, for R3 (ranked by hits); a title with hits
-    for R7 (ranked by hits).
+    A token is a candidate for R6, an artist for R2 and, with hits, for R3
+    (ranked by hits), a title with hits for R7 (ranked by hits).
     """
     kind, n, hits = F.col("kind"), F.col("n"), F.col("n_hits")
 
@@ -111,16 +110,15 @@ def _section_candidates(stats: DataFrame, stop_words, by: tuple[str, ...] = ())
 
     none = F.array().cast("array<struct<section:string,n:bigint>>")
     per_row = (
-        F.when(kind == S.TOKEN,
-               F.when(~is_stop_word("key", stop_words), F.array(item("R1", n), item("R6", n)))
-               .otherwise(F.array(item("R6", n))))
+        F.when((kind == S.TOKEN) & (n > 0), F.array(item("R6", n)))
         .when(kind == S.ARTIST,
               F.when(hits > 0, F.array(item("R2", n), item("R3", hits)))
               .otherwise(F.array(item("R2", n))))
         .when((kind == S.TITLE) & (hits > 0), F.array(item("R7", hits)))
         .otherwise(none)
     )
-    return stats.select(*by, "key", F.explode(per_row).alias("s")).select(*by, "s.section", "key", "s.n")
+    return stats.select(*by, "key", "held", "held_hits", F.explode(per_row).alias("s")).select(
+        *by, "s.section", "key", "s.n", "held", "held_hits")
 
 
 def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS,
@@ -128,62 +126,53 @@ def chart_report_from_stats(stats: DataFrame, k: int = 15, stop_words=STOP_WORDS
     """R1 to R7 as one table from :func:`hitparade.operators.stats.key_stats`.
 
     ``stats`` should be materialised (checkpointed or written) since it is read
-    more than once. The five ranked sections are cut in one window: the filter
-    on the row number lets Spark keep only k rows per section in each
-    partition before the shuffle, so a section as large as the vocabulary
-    never meets in one task. The membership counts of R1's words come from the
-    ``held`` rows of ``stats``, narrowed to those k words by a semi join, so
-    the entries are read only once for all seven sections. With ``by`` (the
-    grouping of ``stats``) every group gets its own seven sections.
+    twice: for the totals, and for the ranked sections, which are cut in one
+    window. The filter on the row number lets Spark keep only the first rows of
+    each section in each partition before the shuffle, so a section as large as
+    the vocabulary never meets in one task. Every token is sorted once for R1
+    and R6: the top k words are among the first k tokens and as many more as
+    there are stop words. Their rows also hold the membership counts for R4 and
+    R5. With ``by`` (the grouping of ``stats``) every group gets its own seven
+    sections; rows without a group have no totals, and so no percentages.
     """
-    section = F.col("section")
+    section, rank = F.col("section"), F.col("rank")
     order = Window.partitionBy(*by, "section").orderBy(F.col("n").desc(), F.col("key").asc())
+    is_word = ~is_stop_word("key", stop_words)
+    words_so_far = F.count_if(is_word).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = (
-        _section_candidates(stats, stop_words, by)
-        .withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
+        _section_candidates(stats, by)
+        .select("*", F.row_number().over(order).alias("rank"), words_so_far.alias("words_so_far"))
+        .where(rank <= k + len(stop_words))
     )
-    r1 = ranked.where(section == "R1").select(*by, "rank", F.col("key").alias("word"), "n")
-    held = S.of_kind(stats, S.HELD, "word", by).select(
-        *by, "word", F.col("n").alias("n_entries"), "n_hits")
 
     if by:
-        # One totals row per group; the groups' top words are at most k per
-        # group, so both joins stay small next to the statistics.
-        sizes = S.totals(stats, by).select(*by, "n_titles", "n_hit_titles", "n_vocabulary")
-        ranked = ranked.join(sizes, list(by), "left")
-        held_top = held.join(r1.select(*by, "word"), [*by, "word"], "left_semi")
-        r1_held = r1.join(held_top, [*by, "word"], "left").join(sizes, list(by), "left")
+        # One row per group and section that needs them: joined as the sections already lie.
+        sizes = S.totals(stats, by).select(
+            *by, F.explode(F.array(F.lit("R6"), F.lit("R7"))).alias("section"),
+            "n_titles", "n_hit_titles", "n_vocabulary")
+        ranked = ranked.join(sizes, [*by, "section"], "left")
         vocabulary, titles, hit_titles = F.col("n_vocabulary"), F.col("n_titles"), F.col("n_hit_titles")
     else:
         t = S.totals(stats).select(F.struct("n_titles", "n_hit_titles", "n_vocabulary")).scalar()
-        # R1 has at most k rows, so the membership rows it keeps are bounded too.
-        held_top = held.join(F.broadcast(r1.select("word")), "word", "left_semi")
-        r1_held = r1.join(F.broadcast(held_top), "word", "left")
         vocabulary, titles, hit_titles = (
             t.getField("n_vocabulary"), t.getField("n_titles"), t.getField("n_hit_titles"))
 
-    ranked_out = ranked.select(
-        *by, "section", "rank", "key", "n",
-        F.when(section == "R6", C.percent("n", vocabulary))
-        .when(section == "R7", C.percent("n", titles))
-        .otherwise(F.lit(None).cast("double")).alias("pct"),
-    )
-    n_entries = F.coalesce("n_entries", F.lit(0))
-    n_hits = F.coalesce("n_hits", F.lit(0))
-    rates = r1_held.select(
-        *by,
-        F.explode(F.array(
-            F.struct(F.lit("R4").alias("section"), C.percent(n_hits, n_entries).alias("pct")),
-            F.struct(F.lit("R5").alias("section"), C.percent(n_hits, hit_titles).alias("pct")),
-        )).alias("r"),
-        "rank", "word", "n",
-    ).select(*by, F.col("r.section").alias("section"), "rank", F.col("word").alias("key"), "n",
-             F.col("r.pct").alias("pct"))
-
-    return ranked_out.unionByName(rates).select(
-        *by, "section", F.col("rank").cast("int").alias("rank"), "key",
-        F.col("n").cast("bigint").alias("n"), "pct",
+    def place(name, at, pct):
+        return F.struct(name.alias("section"), at.cast("int").alias("rank"), pct.cast("double").alias("pct"))
+
+    none = F.lit(None)
+    word_rank = F.when(is_word, F.col("words_so_far"))
+    held = F.when(vocabulary.isNotNull(), F.col("held"))
+    places = F.when(section == "R6", F.array(
+        place(F.lit("R1"), word_rank, none),
+        place(F.lit("R4"), word_rank, C.percent("held_hits", held)),
+        place(F.lit("R5"), word_rank, C.percent("held_hits", hit_titles)),
+        place(F.lit("R6"), rank, C.percent("n", vocabulary)),
+    )).otherwise(F.array(place(section, rank, F.when(section == "R7", C.percent("n", titles)))))
+    return (
+        ranked.select(*by, "key", "n", F.explode(places).alias("p"))
+        .select(*by, "p.section", "p.rank", "key", "n", "p.pct")
+        .where(rank <= k)
     )
 
 

@@ -142,6 +142,27 @@ def test_nulls_follow_sql_rules(spark):
     assert sorted(rows(C.artist_hit_counts(df))) == [("A", 1)]
 
 
+def test_a_token_has_its_membership_counts_beside_it(golden):
+    stats = {(r.kind, r.key): (r.n, r.held, r.held_hits) for r in S.key_stats(golden).collect()}
+    assert stats[S.TOKEN, "LOVE"] == (4, 3, 2) and stats[S.TOKEN, "NIGHT"] == (3, 3, 2)
+
+
+@pytest.mark.parametrize("stop_words", [("LOVE", "NIGHT", "BABY", ""), ("LOVE", "LOVE"), ()])
+def test_stop_words_leave_room_for_k_words(golden, stop_words):
+    report = [r[1:4] for r in rows(R.chart_report(golden, 2, stop_words)) if r[0] == "R1"]
+    assert sorted(report) == sorted(rows(R.top_words(golden, 2, stop_words))) and len(report) == 2
+
+
+def test_rows_without_a_chart_are_counted_but_have_no_percentages(spark):
+    from pyspark.sql import functions as F
+
+    entries = entries_df(spark, GOLDEN).select(F.lit(None).cast("string").alias("chart_code"), "artist", "title", "flag")
+    got = rows(R.chart_report_by(entries))
+    expected = rows(R.chart_report(entries))
+    assert sorted(r[1:5] for r in got) == sorted(r[:4] for r in expected)
+    assert {r[5] for r in got} == {None}
+
+
 def test_report_by_chart_equals_report_of_each_chart(spark, sf0001):
     from pyspark.sql import functions as F
 
