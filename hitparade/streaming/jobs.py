@@ -370,22 +370,24 @@ def _write_report_batch(spark: SparkSession, changed: DataFrame, batch_id: int,
             "section string, key string, n bigint, held bigint, held_hits bigint, rank int")
         _write_batch(ranked.unionByName(totals_row).coalesce(1), state_dir, batch_id)
 
+        # One pass over the ranked rows: Spark doesn't recognise the cached rows in both sides
+        # of a union, and would restore and save the running state a second time.
         section = F.col("section")
-        main = ranked.select(
-            "section", "rank", "key", "n",
+
+        def place(name: Column, pct: Column) -> Column:
+            return F.struct(name.alias("section"), pct.cast("double").alias("pct"))
+
+        places = F.when(section == "R1", F.array(
+            place(F.lit("R1"), F.lit(None)),
+            place(F.lit("R4"), C.percent("held_hits", "held")),
+            place(F.lit("R5"), C.percent("held_hits", F.lit(totals.hit_titles))),
+        )).otherwise(F.array(place(
+            section,
             F.when(section == "R6", C.percent("n", F.lit(totals.vocabulary)))
-            .when(section == "R7", C.percent("n", F.lit(totals.titles)))
-            .otherwise(F.lit(None).cast("double")).alias("pct"))
-        rates = ranked.where(section == "R1").select(
-            F.explode(F.array(
-                F.struct(F.lit("R4").alias("section"), C.percent("held_hits", "held").alias("pct")),
-                F.struct(F.lit("R5").alias("section"),
-                         C.percent("held_hits", F.lit(totals.hit_titles)).alias("pct")),
-            )).alias("r"), "rank", "key", "n",
-        ).select(F.col("r.section").alias("section"), "rank", "key", "n", F.col("r.pct").alias("pct"))
-        report = main.unionByName(rates).select(
-            "section", F.col("rank").cast("int").alias("rank"), "key",
-            F.col("n").cast("bigint").alias("n"), "pct")
+            .when(section == "R7", C.percent("n", F.lit(totals.titles))),
+        )))
+        report = ranked.select("rank", "key", "n", F.explode(places).alias("p")).select(
+            "p.section", "rank", "key", "n", "p.pct")
         _write_batch(report.coalesce(1), report_dir, batch_id)
     finally:
         ranked.unpersist()

@@ -104,6 +104,22 @@ def test_top_words_and_chart_report(spark, scratch_dir, lines_setup):
     assert spark.read.parquet(q_out).count() == 4
 
 
+def test_chart_report_reads_nothing_but_its_cached_rows_again(spark, scratch_dir, lines_setup, monkeypatch):
+    landing, first, *_ = lines_setup
+    first.coalesce(1).write.parquet(landing)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    sources, write = {}, jobs._write_batch
+
+    def noted(df, folder, batch_id):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources[os.path.basename(folder)] = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+        write(df, folder, batch_id)
+
+    monkeypatch.setattr(jobs, "_write_batch", noted)
+    _run(jobs.chart_report(line_stream(spark, landing), out, ck, available_now=True))
+    assert sources["report"] == ["InMemoryRelation"]
+
+
 def test_weekly_hits_set_late_rows_aside(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     week = dt.date(2020, 1, 4)
